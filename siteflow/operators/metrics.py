@@ -167,3 +167,28 @@ click_through_rates AS (
 CLICK_THROUGH_RATES_SQL = (
     "WITH " + CANONICAL_EVENTS_SQL + ", " + _EVENTS_ROUTE + ", " + _CLICK_THROUGH_RATES + "SELECT * FROM click_through_rates"
 )
+
+# Reference SQL (DuckDB): CTEs `page_engagement`, `session_metrics` and `click_through_rates`
+# over `events`, for SQL that builds on the daily tables.
+DAILY_TABLES_SQL = (
+    CANONICAL_EVENTS_SQL
+    + ", "
+    + _EVENTS_ROUTE
+    + """
+, page_engagement AS (
+  SELECT date, page_path, count(*) AS total_visits, count(DISTINCT user_id) AS unique_users,
+         count(DISTINCT session_id) AS unique_sessions, CAST(count(*) * 30 AS BIGINT) AS total_time_seconds,
+         30.0::DOUBLE AS avg_time_seconds
+  FROM events_route WHERE event_type = 'page_visited' AND page_path IS NOT NULL GROUP BY date, page_path),
+"""
+    + _SESSION_DAY_STATS
+    + """
+, session_metrics AS (
+  SELECT date, count(session_id) AS total_sessions, avg(page_views) AS avg_page_views,
+         avg(clicks) AS avg_clicks, CAST(sum(users) AS BIGINT) AS unique_users,
+         180.0::DOUBLE AS avg_duration_seconds
+  FROM session_day_stats GROUP BY date),
+"""
+    + _CLICK_THROUGH_RATES
+    + ", as_of AS (SELECT max(date) AS d FROM events)\n"
+)

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteflow.operators import metrics, routing
-from siteflow.plans.tables import events, log_rows
+from siteflow.operators import metrics, reports, routing, sessions
+from siteflow.plans.tables import events, load, log_rows
 
 
 def read_event_log(spark: SparkSession, base: str) -> DataFrame:
@@ -41,3 +41,113 @@ def session_metrics(spark: SparkSession, base: str) -> DataFrame:
 def click_through_rates(spark: SparkSession, base: str) -> DataFrame:
     """Daily click-through rates per page and button."""
     return metrics.click_through_rates(events(spark, base))
+
+
+def page_dwell(spark: SparkSession, base: str) -> DataFrame:
+    """Measured time on page for every visit."""
+    return sessions.page_dwell(events(spark, base))
+
+
+def page_engagement_measured(spark: SparkSession, base: str) -> DataFrame:
+    """Daily page engagement with measured time on page."""
+    return sessions.page_engagement_measured(events(spark, base))
+
+
+def sessions_table(spark: SparkSession, base: str) -> DataFrame:
+    """One row per session across days."""
+    return sessions.sessions_table(events(spark, base))
+
+
+def users_table(spark: SparkSession, base: str) -> DataFrame:
+    """One row per user."""
+    return sessions.users_table(events(spark, base))
+
+
+def session_metrics_measured(spark: SparkSession, base: str) -> DataFrame:
+    """Daily session metrics with measured durations, each session on its start day."""
+    return sessions.session_metrics_measured(sessions.sessions_table(events(spark, base)))
+
+
+def daily_active_users(spark: SparkSession, base: str) -> DataFrame:
+    """True distinct users per day."""
+    return sessions.active_users(events(spark, base), days=1)
+
+
+def weekly_active_users(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct users in the seven days ending on each day."""
+    return sessions.active_users(events(spark, base), days=7)
+
+
+def session_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Active and completed sessions over all log rows."""
+    return sessions.session_status_counts(log_rows(spark, base))
+
+
+def session_lifecycle_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Start marker, end marker and unclosed visits per session."""
+    return sessions.session_lifecycle_audit(events(spark, base))
+
+
+def journey_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Share of sessions following each known journey."""
+    return sessions.journey_mix(events(spark, base), load(spark, base, "journeys"))
+
+
+def event_type_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Count and share of every event type, by type name."""
+    return reports.event_type_breakdown(log_rows(spark, base))
+
+
+def event_throughput(spark: SparkSession, base: str) -> DataFrame:
+    """Total events and average rate over their span."""
+    return reports.event_throughput(events(spark, base))
+
+
+def _daily(spark: SparkSession, base: str):
+    ev = events(spark, base)
+    return ev, reports.latest_day(ev)
+
+
+def summary_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Dashboard summary of the last seven days."""
+    ev, as_of = _daily(spark, base)
+    return reports.summary_cards(metrics.session_metrics(ev), metrics.page_engagement(ev), as_of, 7)
+
+
+def session_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Daily session metrics of the last thirty days."""
+    ev, as_of = _daily(spark, base)
+    return reports.session_trends(metrics.session_metrics(ev), as_of, 30)
+
+
+def top_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Ten most visited pages of the last seven days."""
+    ev, as_of = _daily(spark, base)
+    return reports.top_pages(metrics.page_engagement(ev), as_of, 7, 10)
+
+
+def top_buttons(spark: SparkSession, base: str) -> DataFrame:
+    """Ten most clicked buttons of the last seven days."""
+    ev, as_of = _daily(spark, base)
+    return reports.top_buttons(metrics.click_through_rates(ev), as_of, 7, 10)
+
+
+def ctr_details(spark: SparkSession, base: str) -> DataFrame:
+    """Click-through rate per page and button over the last seven days."""
+    ev, as_of = _daily(spark, base)
+    return reports.ctr_details(metrics.click_through_rates(ev), as_of, 7)
+
+
+def top_search_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Ten most frequent normalised site-search terms."""
+    return reports.top_search_terms(log_rows(spark, base), 10)
+
+
+def approx_daily_unique_users(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct users per day."""
+    return reports.approx_daily_unique_users(events(spark, base))
+
+
+def approx_dwell_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated median and 90th percentile of time on page per page."""
+    return reports.approx_dwell_quantiles(sessions.page_dwell(events(spark, base)))
