@@ -7,10 +7,15 @@ leave all physical planning to Spark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from siteflow.operators import metrics, reports, routing, sessions
+from siteflow.operators import intake, metrics, reports, routing, sessions, topic
+from siteflow.plans.intake import run_intake
 from siteflow.plans.tables import events, load, log_rows
+from siteflow.schema import PAYLOAD_COLUMNS
+from siteflow.sources.workspace import new_work_dir
 
 
 def read_event_log(spark: SparkSession, base: str) -> DataFrame:
@@ -151,3 +156,38 @@ def approx_daily_unique_users(spark: SparkSession, base: str) -> DataFrame:
 def approx_dwell_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Estimated median and 90th percentile of time on page per page."""
     return reports.approx_dwell_quantiles(sessions.page_dwell(events(spark, base)))
+
+
+def validate_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted flag and reason for every intake request; rejects are also written to a quarantine table."""
+    validated = intake.validate_payloads(load(spark, base, "api_requests"))
+    intake.quarantine(validated).write.mode("append").parquet(f"{new_work_dir(spark, 'quarantine')}/requests")
+    return validated.select("request_id", "accepted", "reject_reason")
+
+
+def normalize_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """The six payload fields of every accepted intake request."""
+    return intake.normalize_payloads(intake.validate_payloads(load(spark, base, "api_requests"))).select(
+        "request_id", *PAYLOAD_COLUMNS
+    )
+
+
+def ingest_receipts(spark: SparkSession, base: str) -> DataFrame:
+    """The queued receipt of every accepted intake request."""
+    return intake.ingest_receipts(intake.accepted_events(load(spark, base, "api_requests"), uuid.uuid4().hex))
+
+
+def accept_events(spark: SparkSession, base: str) -> DataFrame:
+    """The intake job: quarantine rejects, publish accepted events, return them stamped."""
+    work = new_work_dir(spark, "intake")
+    return run_intake(spark, load(spark, base, "api_requests"), f"{work}/quarantine", f"{work}/topic")
+
+
+def encode_topic_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every logged event as a keyed topic record."""
+    return topic.encode_topic_records(log_rows(spark, base))
+
+
+def decode_topic_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every received topic record decoded, with the ones to skip flagged."""
+    return topic.decode_topic_records(load(spark, base, "topic_records"))
