@@ -62,11 +62,26 @@ def prop(props: Column | str, path: str, data_type: str = "string") -> Column:
     return F.try_variant_get(F.try_parse_json(_col(props)), path, data_type)
 
 
+def json_value_text(text: Column | str) -> Column:
+    """Text to embed as a JSON value: an object's own text (key order and number forms kept), the
+    compact form of any other JSON value, or 'null' for null or text that is not JSON."""
+    t = _col(text)
+    as_object = parse_object(t)
+    other = F.try_parse_json(t)
+    return F.when(as_object.isNotNull(), F.trim(t)).when(other.isNotNull(), F.to_json(other)).otherwise(F.lit("null"))
+
+
 def encode_event(columns: list[str] | None = None) -> Column:
-    """One event as JSON text: every field present, nulls written as null, `props` as a nested object."""
-    names = columns or LOG_COLUMNS
-    fields = [(F.try_parse_json(F.col(c)) if c == "props" else F.col(c)).alias(c) for c in names]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    """One event as JSON text: every field present, nulls written as null, `props` as a nested object.
+
+    `props` is spliced in as the JSON text it holds, so its keys keep their order and values their form.
+    """
+    names = [c for c in (columns or LOG_COLUMNS) if c != "props"]
+    head = F.to_json(F.struct(*[F.col(c) for c in names]), {"ignoreNullFields": "false"})
+    if "props" not in (columns or LOG_COLUMNS):
+        return head
+    open_head = F.regexp_replace(head, r"\}$", "")
+    return F.concat(open_head, F.lit(',"props":'), json_value_text("props"), F.lit("}"))
 
 
 def utf8_bytes(text: Column | str) -> Column:

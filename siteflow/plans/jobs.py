@@ -8,13 +8,28 @@ leave all physical planning to Spark.
 from __future__ import annotations
 
 import uuid
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteflow.operators import intake, metrics, reports, routing, sessions, topic
+from siteflow.operators import intake, metrics, reports, routing, sessions, tables, topic
+from siteflow.plans import refresh
 from siteflow.plans.intake import run_intake
-from siteflow.plans.tables import events, load, log_rows
-from siteflow.schema import PAYLOAD_COLUMNS
+from siteflow.plans.tables import events, load, log_rows, table_path
+from siteflow.schema import LOG_COLUMNS, PAYLOAD_COLUMNS
+from siteflow.sources import archive
+from siteflow.sources.log import read_log, write_log
+from siteflow.sources.warehouse import (
+    CLICK_THROUGH_RATES,
+    PAGE_ENGAGEMENT,
+    SESSION_METRICS,
+    SESSIONS,
+    USERS,
+    create_table,
+    merge_into,
+    read_range,
+    read_table,
+)
 from siteflow.sources.workspace import new_work_dir
 
 
@@ -191,3 +206,130 @@ def encode_topic_records(spark: SparkSession, base: str) -> DataFrame:
 def decode_topic_records(spark: SparkSession, base: str) -> DataFrame:
     """Every received topic record decoded, with the ones to skip flagged."""
     return topic.decode_topic_records(load(spark, base, "topic_records"))
+
+
+# Run time and lookup parameters used when a job is run over a data folder.
+RUN_TIME = datetime(2024, 6, 1, tzinfo=timezone.utc)
+PROBE_USER = "user_uptime_probe"
+
+
+def dedupe_events(spark: SparkSession, base: str) -> DataFrame:
+    """One row per event id, the earliest copy."""
+    return tables.dedupe_events(events(spark, base))
+
+
+def archive_events(spark: SparkSession, base: str) -> DataFrame:
+    """Archive the log's events (one row per id, partitioned by day) and return the archive."""
+    path = f"{new_work_dir(spark, 'archive')}/events"
+    archive.archive_events(spark, events(spark, base), path)
+    return archive.read_archive(spark, path)
+
+
+def check_constraints(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the log that would break each rule of the raw-events table."""
+    return tables.check_constraints(log_rows(spark, base))
+
+
+def conform_table(spark: SparkSession, base: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Fresh page engagement shaped to the stored table layout."""
+    return tables.conform_page_engagement(metrics.page_engagement(events(spark, base)), now)
+
+
+def find_events(spark: SparkSession, base: str) -> DataFrame:
+    """The probe user's raw events from 2024-05-10 up to 2024-05-12."""
+    start, end = datetime(2024, 5, 10, tzinfo=timezone.utc), datetime(2024, 5, 12, tzinfo=timezone.utc)
+    return tables.find_events(events(spark, base), PROBE_USER, start, end)
+
+
+def find_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """The probe user's stored sessions that started in April 2024."""
+    start, end = datetime(2024, 4, 1, tzinfo=timezone.utc), datetime(2024, 5, 1, tzinfo=timezone.utc)
+    return tables.find_sessions(_stored(spark, base, "stored_sessions", SESSIONS), PROBE_USER, start, end)
+
+
+def orphan_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Stored sessions whose user is missing from the stored users."""
+    return tables.orphan_sessions(
+        _stored(spark, base, "stored_sessions", SESSIONS), _stored(spark, base, "stored_users", USERS)
+    )
+
+
+def delete_users(spark: SparkSession, base: str) -> DataFrame:
+    """Delete the probe user and their sessions; write both tables and return the remaining sessions."""
+    ids = spark.createDataFrame([(PROBE_USER,)], "user_id STRING")
+    users, sessions_left = tables.delete_users(
+        _stored(spark, base, "stored_users", USERS), _stored(spark, base, "stored_sessions", SESSIONS), ids
+    )
+    work = new_work_dir(spark, "delete-users")
+    create_table(users, USERS, f"{work}/users")
+    create_table(sessions_left, SESSIONS, f"{work}/sessions")
+    return read_table(spark, SESSIONS, f"{work}/sessions")
+
+
+def read_metric_range(spark: SparkSession, base: str) -> DataFrame:
+    """Stored page engagement from 2024-05-01 through 2024-05-07."""
+    path = _warehouse(spark, base, "stored_page_engagement", PAGE_ENGAGEMENT)
+    return read_range(spark, PAGE_ENGAGEMENT, path, date(2024, 5, 1), date(2024, 5, 7))
+
+
+def write_event_log(spark: SparkSession, base: str) -> DataFrame:
+    """Write the log as JSON Lines split by route, then read the whole log back."""
+    path = f"{new_work_dir(spark, 'log')}/log"
+    write_log(log_rows(spark, base), path)
+    return read_log(spark, path).select(*LOG_COLUMNS, "route")
+
+
+def _stored(spark: SparkSession, base: str, name: str, spec) -> DataFrame:
+    return spark.read.schema(spec.schema).parquet(table_path(base, name))
+
+
+def _warehouse(spark: SparkSession, base: str, name: str, spec) -> str:
+    path = f"{new_work_dir(spark, 'warehouse')}/{spec.name}"
+    create_table(_stored(spark, base, name, spec), spec, path)
+    return path
+
+
+def _upsert(spark: SparkSession, base: str, name: str, spec, fresh: DataFrame, now: datetime) -> DataFrame:
+    path = _warehouse(spark, base, name, spec)
+    merge_into(spark, fresh, spec, path, now)
+    return read_table(spark, spec, path)
+
+
+def upsert_page_engagement(spark: SparkSession, base: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Merge fresh page engagement into the stored table; return the whole table."""
+    fresh = metrics.page_engagement(events(spark, base))
+    return _upsert(spark, base, "stored_page_engagement", PAGE_ENGAGEMENT, fresh, now)
+
+
+def upsert_session_metrics(spark: SparkSession, base: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Merge fresh session metrics into the stored table; return the whole table."""
+    fresh = metrics.session_metrics(events(spark, base))
+    return _upsert(spark, base, "stored_session_metrics", SESSION_METRICS, fresh, now)
+
+
+def upsert_click_rates(spark: SparkSession, base: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Merge fresh click-through rates into the stored table, null-safe on keys; return the whole table."""
+    fresh = metrics.click_through_rates(events(spark, base))
+    return _upsert(spark, base, "stored_click_rates", CLICK_THROUGH_RATES, fresh, now)
+
+
+def upsert_sessions_table(spark: SparkSession, base: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Merge per-session facts into the stored sessions table; return the whole table."""
+    fresh = sessions.sessions_table(events(spark, base))
+    return _upsert(spark, base, "stored_sessions", SESSIONS, fresh, now)
+
+
+def upsert_users_table(spark: SparkSession, base: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Merge per-user facts into the stored users table; return the whole table."""
+    fresh = sessions.users_table(events(spark, base))
+    return _upsert(spark, base, "stored_users", USERS, fresh, now)
+
+
+def refresh_metrics(spark: SparkSession, base: str, now: datetime = RUN_TIME) -> DataFrame:
+    """The periodic refresh over copies of the stored daily tables; returns fresh row counts."""
+    paths = {
+        PAGE_ENGAGEMENT.name: _warehouse(spark, base, "stored_page_engagement", PAGE_ENGAGEMENT),
+        SESSION_METRICS.name: _warehouse(spark, base, "stored_session_metrics", SESSION_METRICS),
+        CLICK_THROUGH_RATES.name: _warehouse(spark, base, "stored_click_rates", CLICK_THROUGH_RATES),
+    }
+    return refresh.refresh_metrics(spark, log_rows(spark, base), paths, now)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     BinaryType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -53,26 +54,64 @@ TOPIC_SCHEMA = StructType(
 )
 
 # Stored warehouse tables, in stored column order.
-PAGE_ENGAGEMENT_DDL = (
-    "id BIGINT, date DATE, page_path STRING, total_visits INT, total_time_seconds BIGINT, "
-    "avg_time_seconds DOUBLE, unique_users INT, unique_sessions INT, created_at TIMESTAMP, "
-    "updated_at TIMESTAMP"
+def _struct(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(n, t) for n, t in fields])
+
+
+_ID = ("id", LongType())
+_CREATED = ("created_at", TimestampType())
+_UPDATED = ("updated_at", TimestampType())
+
+PAGE_ENGAGEMENT_SCHEMA = _struct(
+    _ID,
+    ("date", DateType()),
+    ("page_path", StringType()),
+    ("total_visits", IntegerType()),
+    ("total_time_seconds", LongType()),
+    ("avg_time_seconds", DoubleType()),
+    ("unique_users", IntegerType()),
+    ("unique_sessions", IntegerType()),
+    _CREATED,
+    _UPDATED,
 )
-SESSION_METRICS_DDL = (
-    "id BIGINT, date DATE, total_sessions INT, avg_duration_seconds DOUBLE, avg_page_views DOUBLE, "
-    "avg_clicks DOUBLE, unique_users INT, created_at TIMESTAMP, updated_at TIMESTAMP"
+SESSION_METRICS_SCHEMA = _struct(
+    _ID,
+    ("date", DateType()),
+    ("total_sessions", IntegerType()),
+    ("avg_duration_seconds", DoubleType()),
+    ("avg_page_views", DoubleType()),
+    ("avg_clicks", DoubleType()),
+    ("unique_users", IntegerType()),
+    _CREATED,
+    _UPDATED,
 )
-CLICK_RATES_DDL = (
-    "id BIGINT, date DATE, page_path STRING, button_id STRING, views INT, clicks INT, ctr DOUBLE, "
-    "created_at TIMESTAMP, updated_at TIMESTAMP"
+CLICK_RATES_SCHEMA = _struct(
+    _ID,
+    ("date", DateType()),
+    ("page_path", StringType()),
+    ("button_id", StringType()),
+    ("views", IntegerType()),
+    ("clicks", IntegerType()),
+    ("ctr", DoubleType()),
+    _CREATED,
+    _UPDATED,
 )
-USERS_DDL = (
-    "user_id STRING, first_seen_at TIMESTAMP, last_seen_at TIMESTAMP, total_sessions INT, "
-    "created_at TIMESTAMP"
+USERS_SCHEMA = _struct(
+    ("user_id", StringType()),
+    ("first_seen_at", TimestampType()),
+    ("last_seen_at", TimestampType()),
+    ("total_sessions", IntegerType()),
+    _CREATED,
 )
-SESSIONS_DDL = (
-    "session_id STRING, user_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, "
-    "duration_seconds INT, page_views INT, clicks INT, created_at TIMESTAMP"
+SESSIONS_SCHEMA = _struct(
+    ("session_id", StringType()),
+    ("user_id", StringType()),
+    ("started_at", TimestampType()),
+    ("ended_at", TimestampType()),
+    ("duration_seconds", IntegerType()),
+    ("page_views", IntegerType()),
+    ("clicks", IntegerType()),
+    _CREATED,
 )
 
 # Column limits of the raw-events table, in characters.

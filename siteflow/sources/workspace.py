@@ -24,3 +24,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared folder for one run of job `name`."""
     return f"{shared_dir(spark)}/siteflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (never a path from an argument)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when `path` exists on the cluster file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
