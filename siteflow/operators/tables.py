@@ -215,3 +215,17 @@ SELECT * FROM stored_sessions WHERE user_id IS NULL OR user_id <> 'user_uptime_p
 READ_METRIC_RANGE_SQL = """
 SELECT * FROM stored_page_engagement WHERE date BETWEEN DATE '2024-05-01' AND DATE '2024-05-07'
 """
+
+# Reference SQL: a CTE `events` holding the archive's rows (one per event id, earliest copy) in
+# place of every log row, for SQL that states results over the archive.
+ARCHIVED_EVENTS_SQL = (
+    CANONICAL_EVENTS_SQL.replace("events AS (", "log_events AS (", 1)
+    + ", "
+    + _DEDUPED.replace("FROM events WHERE", "FROM log_events WHERE")
+    + ", events AS (SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS date FROM deduped)\n"
+)
+
+
+def over_archive(sql: str) -> str:
+    """Reference SQL stated over the raw log, restated over the archive's rows."""
+    return sql.replace(CANONICAL_EVENTS_SQL, ARCHIVED_EVENTS_SQL, 1)

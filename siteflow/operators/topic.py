@@ -19,12 +19,13 @@ def encode_topic_records(log: DataFrame) -> DataFrame:
     return log.select(utf8_bytes("session_id").alias("key"), utf8_bytes(encode_event()).alias("value"))
 
 
-def decode_topic_records(records: DataFrame) -> DataFrame:
+def decode_topic_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode received records; flag the ones a log consumer must skip.
 
     A record passes when its value is non-null, valid UTF-8, one JSON object, and its event_type is
     absent or a string. Fields come out as text (strings as they are, other values as JSON text),
-    `props` as JSON text; rejected rows have null fields and a reason.
+    `props` as JSON text; rejected rows have null fields and a reason. `keep` names input columns
+    to carry along (such as the raw `key` and `value` for a side table of rejects).
     """
     text = utf8_text("value")
     obj = parse_object(text)
@@ -40,7 +41,8 @@ def decode_topic_records(records: DataFrame) -> DataFrame:
         F.when(ok, variant_json(variant_field(obj, c)) if c == "props" else variant_text(variant_field(obj, c))).alias(c)
         for c in LOG_COLUMNS
     ]
-    return records.select("partition", "offset", ok.alias("accepted"), reason.alias("reject_reason"), *fields)
+    extra = [F.col(c) for c in (keep or [])]
+    return records.select("partition", "offset", ok.alias("accepted"), reason.alias("reject_reason"), *fields, *extra)
 
 
 def log_lines(decoded: DataFrame) -> DataFrame:

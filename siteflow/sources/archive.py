@@ -1,6 +1,7 @@
 """The raw-event archive: one row per event id, partitioned by UTC day, appended incrementally.
 
-Each call dedupes its input (earliest time per id), looks up the ids already archived with an
+A day whose every row moved out keeps one all-null placeholder row (null event id), so the
+partition overwrite clears it; `read_archive` drops placeholders. Each call dedupes its input (earliest time per id), looks up the ids already archived with an
 inner join (which lets Spark broadcast a small incoming batch), appends new ids, and replaces an
 archived copy only when the incoming copy of that id is earlier. Intermediate results are staged
 in the shared folder before the archive is touched, so a retried or replayed call never doubles rows.
@@ -10,34 +11,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from siteflow.operators.tables import dedupe_events
 from siteflow.schema import ARCHIVE_SCHEMA
 from siteflow.sources.workspace import new_work_dir, path_exists
 
-_DATES = "date DATE"
+
+
+TOUCHED_SCHEMA = StructType([StructField("date", DateType()), StructField("session_id", StringType())])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive with its fixed schema; an absent archive reads as empty."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], ARCHIVE_SCHEMA)
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_SCHEMA.fieldNames())
+    rows = spark.read.schema(ARCHIVE_SCHEMA).parquet(path).where(F.col("event_id").isNotNull())
+    return rows.select(*ARCHIVE_SCHEMA.fieldNames())
 
 
-def archive_events(spark: SparkSession, ev: DataFrame, path: str) -> DataFrame:
-    """Add canonical events `ev` to the archive at `path`; return the UTC days the call touched.
+def archive_events(spark: SparkSession, ev: DataFrame, path: str, stage: str | None = None) -> DataFrame:
+    """Add canonical events `ev` to the archive at `path`; return the (date, session_id) pairs touched.
 
-    Touched days are the days of every incoming row (even ids already archived, so a replay after a
-    crash still reports them) plus the days an earlier copy moved out of.
+    Touched pairs are those of every incoming row (even ids already archived, so a replay after a
+    crash still reports them) plus those an earlier copy moved out of. `stage` is a fresh folder in
+    the shared file system for intermediate results (one is made when not given).
     """
-    stage = new_work_dir(spark, "archive-stage")
+    stage = stage or new_work_dir(spark, "archive-stage")
     fresh = dedupe_events(ev, keep_date=True)
     fresh.write.parquet(f"{stage}/fresh")
     fresh = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{stage}/fresh")
 
     archived = read_archive(spark, path).select(
-        "event_id", F.col("event_time").alias("old_time"), F.col("date").alias("old_date")
+        "event_id",
+        F.col("event_time").alias("old_time"),
+        F.col("date").alias("old_date"),
+        F.col("session_id").alias("old_session"),
     )
     matches = archived.join(fresh.select("event_id", F.col("event_time").alias("new_time")), "event_id")
     matches.write.parquet(f"{stage}/matches")
@@ -48,7 +57,7 @@ def archive_events(spark: SparkSession, ev: DataFrame, path: str) -> DataFrame:
         .where(F.col("old_time").isNull() | (F.col("event_time") < F.col("old_time")))
         .select(*ARCHIVE_SCHEMA.fieldNames())
     )
-    replaced = matches.where(F.col("new_time") < F.col("old_time")).select("event_id", "old_date")
+    replaced = matches.where(F.col("new_time") < F.col("old_time")).select("event_id", "old_date", "old_session")
     old_days = replaced.select(F.col("old_date").alias("date")).distinct()
 
     if not replaced.isEmpty():
@@ -58,6 +67,11 @@ def archive_events(spark: SparkSession, ev: DataFrame, path: str) -> DataFrame:
             .join(replaced.select("event_id"), "event_id", "left_anti")
         )
         rewrite = kept.unionByName(to_add.join(old_days, "date", "left_semi"))
+        emptied = old_days.join(rewrite.select("date").distinct(), "date", "left_anti")
+        holders = emptied.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in ARCHIVE_SCHEMA.fields if f.name != "date"], "date"
+        )
+        rewrite = rewrite.unionByName(holders)
         rewrite.write.parquet(f"{stage}/rewrite")
         spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{stage}/rewrite").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
@@ -65,6 +79,7 @@ def archive_events(spark: SparkSession, ev: DataFrame, path: str) -> DataFrame:
         to_add = to_add.join(old_days, "date", "left_anti")
 
     to_add.write.mode("append").partitionBy("date").parquet(path)
-    touched = fresh.select("date").union(old_days).distinct()
+    moved_out = replaced.select(F.col("old_date").alias("date"), F.col("old_session").alias("session_id"))
+    touched = fresh.select("date", "session_id").union(moved_out).distinct()
     touched.write.parquet(f"{stage}/touched")
-    return spark.read.schema(_DATES).parquet(f"{stage}/touched")
+    return spark.read.schema(TOUCHED_SCHEMA).parquet(f"{stage}/touched")
