@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # The accepted form of `event_time`: date, 'T' or a space, time, an optional fraction, and an
 # optional 'Z' or +hh:mm offset. A time with no offset is UTC.
 ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +20,8 @@ def parse_event_time(text: Column | str) -> Column:
     The result does not depend on the session time zone: text without an offset is read as UTC.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("+00:00")))
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("+00:00")))
     return F.when(t.rlike(ISO_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 

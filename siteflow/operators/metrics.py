@@ -6,7 +6,7 @@ page, session or user is combined map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteflow.functions.events import (
@@ -95,17 +95,32 @@ def clicks_with_views(clicks: DataFrame, views: DataFrame) -> DataFrame:
 
 
 def click_through_rates(ev: DataFrame) -> DataFrame:
-    """Daily clicks per page and button on the events route, as a percentage of that page's visits."""
-    er = events_route(ev)
-    joined = clicks_with_views(button_click_counts(er), page_view_counts(er))
-    views = F.coalesce(F.col("views"), F.lit(0)).cast("long")
-    return joined.select(
-        "date",
-        "page_path",
-        "button_id",
-        F.col("clicks"),
-        views.alias("views"),
-        ctr_percent(F.col("clicks"), views).alias("ctr"),
+    """Daily clicks per page and button on the events route, as a percentage of that page's visits.
+
+    One scan feeds one aggregation keyed by (date, page, is_click, button): visit rows count a
+    page's views, click rows count each button's clicks. A window over each (date, page) then
+    hands the views to that page's click rows, so the log is read once and only aggregated rows
+    are shuffled a second time. A null page never has views (equi-join semantics).
+    """
+    rows = events_route(ev).where(is_visit("event_type") | is_click("event_type"))
+    click = is_click("event_type")
+    counts = rows.groupBy(
+        "date", "page_path", click.alias("_click"), F.when(click, F.col("button_id")).alias("button_id")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    page = Window.partitionBy("date", "page_path")
+    page_views = F.max(F.when(~F.col("_click"), F.col("_n"))).over(page)
+    views = F.when(F.col("page_path").isNull(), F.lit(0)).otherwise(F.coalesce(page_views, F.lit(0))).cast("long")
+    return (
+        counts.withColumn("views", views)
+        .where(F.col("_click"))
+        .select(
+            "date",
+            "page_path",
+            "button_id",
+            F.col("_n").alias("clicks"),
+            "views",
+            ctr_percent(F.col("_n"), F.col("views")).alias("ctr"),
+        )
     )
 
 
