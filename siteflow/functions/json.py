@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteflow.schema import LOG_COLUMNS
@@ -25,6 +25,26 @@ def parse_object(text: Column | str) -> Column:
     return F.when(looks_like_object & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
+def with_object(df: DataFrame, text: Column | str, name: str) -> DataFrame:
+    """Add column `name`: the variant of `text` when it is exactly one JSON object, else null.
+
+    The text is parsed once into its own column; later expressions read that column, so Catalyst
+    keeps the parse from being repeated in every field that uses it.
+    """
+    t = _col(text)
+    parsed = df.withColumn(f"{name}_parsed", F.try_parse_json(t))
+    trimmed = F.trim(t, F.lit(" \t\r\n"))
+    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
+    v = F.col(f"{name}_parsed")
+    is_object = looks_like_object & F.schema_of_variant(v).startswith("OBJECT")
+    return parsed.withColumn(name, F.when(is_object, v)).drop(f"{name}_parsed")
+
+
+def with_field_kinds(df: DataFrame, obj: str, fields: list[str], prefix: str = "_kind_") -> DataFrame:
+    """Add one column per field with its JSON kind (see `kind_of`), computed once per row."""
+    return df.withColumns({f"{prefix}{c}": kind_of(variant_field(F.col(obj), c)) for c in fields})
+
+
 def variant_field(obj: Column, name: str) -> Column:
     """A top-level field of a variant object as a variant; null when the field is absent."""
     return F.try_variant_get(obj, f"$.{name}", "variant")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteflow.functions.ids import uuid4_from
-from siteflow.functions.json import kind_of, parse_object, variant_field, variant_json
+from siteflow.functions.json import variant_field, variant_json, with_field_kinds, with_object
 from siteflow.schema import PAYLOAD_COLUMNS
 
 TOPIC = "web_events"
@@ -20,18 +20,23 @@ _REQUIRED = ["event_type", "user_id", "session_id"]
 _OPTIONAL_STRINGS = ["page_path", "button_id"]
 
 
-def _checks(body: str):
-    obj = parse_object(body)
-    kinds = {c: kind_of(variant_field(obj, c)) for c in PAYLOAD_COLUMNS}
-    reason = F.when(obj.isNull(), F.lit("body is not a JSON object"))
+def _with_checks(requests: DataFrame, body: str) -> DataFrame:
+    """Add `_obj` (the parsed body), one `_kind_<field>` per payload field and `reject_reason`."""
+    parsed = with_field_kinds(with_object(requests, body, "_obj"), "_obj", PAYLOAD_COLUMNS)
+    kind = {c: F.col(f"_kind_{c}") for c in PAYLOAD_COLUMNS}
+    reason = F.when(F.col("_obj").isNull(), F.lit("body is not a JSON object"))
     for c in _REQUIRED:
-        reason = reason.when(kinds[c] == F.lit("absent"), F.lit(f"{c} is required")).when(
-            kinds[c] != F.lit("string"), F.lit(f"{c} must be a string")
+        reason = reason.when(kind[c] == F.lit("absent"), F.lit(f"{c} is required")).when(
+            kind[c] != F.lit("string"), F.lit(f"{c} must be a string")
         )
     for c in _OPTIONAL_STRINGS:
-        reason = reason.when(~kinds[c].isin("absent", "null", "string"), F.lit(f"{c} must be a string or null"))
-    reason = reason.when(~kinds["props"].isin("absent", "null", "object"), F.lit("props must be an object or null"))
-    return obj, kinds, reason
+        reason = reason.when(~kind[c].isin("absent", "null", "string"), F.lit(f"{c} must be a string or null"))
+    reason = reason.when(~kind["props"].isin("absent", "null", "object"), F.lit("props must be an object or null"))
+    return parsed.withColumn("reject_reason", reason)
+
+
+def _helpers(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c == "_obj" or c.startswith("_kind_")]
 
 
 def validate_payloads(requests: DataFrame, body: str = "body") -> DataFrame:
@@ -39,23 +44,24 @@ def validate_payloads(requests: DataFrame, body: str = "body") -> DataFrame:
 
     A body passes when it is one JSON object whose event_type, user_id and session_id are strings
     (empty allowed), whose page_path and button_id are absent, null or strings, and whose props is
-    absent, null or an object. Other keys are ignored.
+    absent, null or an object. Other keys are ignored. The body is parsed once per request.
     """
-    _, _, reason = _checks(body)
-    return requests.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
+    checked = _with_checks(requests, body)
+    return checked.withColumn("accepted", F.col("reject_reason").isNull()).drop(*_helpers(checked))
 
 
-def normalize_payloads(validated: DataFrame, body: str = "body") -> DataFrame:
+def normalize_payloads(requests: DataFrame, body: str = "body") -> DataFrame:
     """Accepted requests reduced to the six payload fields.
 
     Absent page or button becomes null; absent props becomes '{}', explicit null stays null, an
     object is kept as JSON text with its nesting and value types.
     """
-    obj, kinds, _ = _checks(body)
+    checked = _with_checks(requests, body)
+    obj = F.col("_obj")
     fields = {c: F.try_variant_get(variant_field(obj, c), "$", "string") for c in PAYLOAD_COLUMNS if c != "props"}
-    props = F.when(kinds["props"] == F.lit("absent"), F.lit("{}")).otherwise(variant_json(variant_field(obj, "props")))
-    kept = [c for c in validated.columns if c not in (body, "accepted", "reject_reason")]
-    return validated.where(F.col("accepted")).select(
+    props = F.when(F.col("_kind_props") == F.lit("absent"), F.lit("{}")).otherwise(variant_json(variant_field(obj, "props")))
+    kept = [c for c in requests.columns if c not in (body, "accepted", "reject_reason")]
+    return checked.where(F.col("reject_reason").isNull()).select(
         *kept, *[fields[c].alias(c) for c in PAYLOAD_COLUMNS if c != "props"], props.alias("props")
     )
 
@@ -84,7 +90,5 @@ def quarantine(validated: DataFrame) -> DataFrame:
 
 def accepted_events(requests: DataFrame, salt: str) -> DataFrame:
     """Validated, normalised and stamped events, one per accepted request, in intake column order."""
-    stamped = stamp_events(
-        normalize_payloads(validate_payloads(requests)), salt, id_source="request_id", time_source="received_at"
-    )
+    stamped = stamp_events(normalize_payloads(requests), salt, id_source="request_id", time_source="received_at")
     return stamped.select("request_id", "event_id", "event_time", *PAYLOAD_COLUMNS)

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteflow.functions.events import route_of
-from siteflow.functions.json import encode_event, kind_of, parse_object, utf8_bytes, utf8_text, variant_field, variant_json, variant_text
+from siteflow.functions.json import (
+    encode_event,
+    utf8_bytes,
+    utf8_text,
+    variant_field,
+    variant_json,
+    variant_text,
+    with_field_kinds,
+    with_object,
+)
 from siteflow.schema import LOG_COLUMNS
 
 
@@ -26,23 +35,29 @@ def decode_topic_records(records: DataFrame, keep: list[str] | None = None) -> D
     absent or a string. Fields come out as text (strings as they are, other values as JSON text),
     `props` as JSON text; rejected rows have null fields and a reason. `keep` names input columns
     to carry along (such as the raw `key` and `value` for a side table of rejects).
+
+    The value is decoded and parsed once per record into helper columns; every field reads them.
     """
-    text = utf8_text("value")
-    obj = parse_object(text)
-    type_kind = kind_of(variant_field(obj, "event_type"))
+    extra = list(keep or [])
+    base = records.select("partition", "offset", "value", *[c for c in extra if c != "value"])
+    base = base.withColumn("_text", utf8_text("value"))
+    parsed = with_field_kinds(with_object(base, "_text", "_obj"), "_obj", ["event_type"])
     reason = (
         F.when(F.col("value").isNull(), F.lit("value is null"))
-        .when(text.isNull(), F.lit("value is not UTF-8"))
-        .when(obj.isNull(), F.lit("value is not a JSON object"))
-        .when(~type_kind.isin("absent", "string"), F.lit("event_type is not a string"))
+        .when(F.col("_text").isNull(), F.lit("value is not UTF-8"))
+        .when(F.col("_obj").isNull(), F.lit("value is not a JSON object"))
+        .when(~F.col("_kind_event_type").isin("absent", "string"), F.lit("event_type is not a string"))
     )
-    ok = reason.isNull()
+    checked = parsed.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
+    obj = F.col("_obj")
     fields = [
-        F.when(ok, variant_json(variant_field(obj, c)) if c == "props" else variant_text(variant_field(obj, c))).alias(c)
+        F.when(
+            F.col("accepted"),
+            variant_json(variant_field(obj, c)) if c == "props" else variant_text(variant_field(obj, c)),
+        ).alias(c)
         for c in LOG_COLUMNS
     ]
-    extra = [F.col(c) for c in (keep or [])]
-    return records.select("partition", "offset", ok.alias("accepted"), reason.alias("reject_reason"), *fields, *extra)
+    return checked.select("partition", "offset", "accepted", "reject_reason", *fields, *[F.col(c) for c in extra])
 
 
 def log_lines(decoded: DataFrame) -> DataFrame:

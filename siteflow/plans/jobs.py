@@ -182,7 +182,7 @@ def validate_payloads(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_payloads(spark: SparkSession, base: str) -> DataFrame:
     """The six payload fields of every accepted intake request."""
-    return intake.normalize_payloads(intake.validate_payloads(load(spark, base, "api_requests"))).select(
+    return intake.normalize_payloads(load(spark, base, "api_requests")).select(
         "request_id", *PAYLOAD_COLUMNS
     )
 

@@ -60,7 +60,7 @@ def test_validation_cases(spark):
 
 def test_normalised_fields_and_defaults(spark):
     bodies = [_body({}), _body({"props": None}), _body({"props": {"a": [1, {"b": True}]}, "x": 1})]
-    got = {r.request_id: r for r in intake.normalize_payloads(intake.validate_payloads(_requests(spark, bodies))).collect()}
+    got = {r.request_id: r for r in intake.normalize_payloads(_requests(spark, bodies)).collect()}
     assert got[0].page_path is None and got[0].button_id is None and got[0].props == "{}"
     assert got[1].props is None
     assert json.loads(got[2].props) == {"a": [1, {"b": True}]}
