@@ -265,3 +265,19 @@ SELECT page_path, button_id, clicks, views,
 FROM r ORDER BY clicks DESC, page_path NULLS LAST, button_id NULLS LAST
 """
 )
+
+
+def share_of_total(df: DataFrame, col: str, name: str = "pct") -> DataFrame:
+    """Add `name`: each row's `col` as a percentage of the column's total (0 when the total is 0)."""
+    total = df.select(F.sum(col)).scalar()
+    return df.withColumn(name, share_percent(F.col(col), F.coalesce(total, F.lit(0))))
+
+
+def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) for each named frame, counted by Spark in one job per frame."""
+    items = list(frames.items())
+    first_name, first = items[0]
+    out = first.select(F.lit(first_name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+    for name, df in items[1:]:
+        out = out.unionByName(df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+    return out

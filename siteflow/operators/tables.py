@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from siteflow.functions.ids import key_id
 from siteflow.functions.time import parse_event_time, utc_date
-from siteflow.schema import EVENT_MAX_LENGTHS, LOG_COLUMNS
+from siteflow.schema import EVENT_MAX_LENGTHS, LOG_COLUMNS, PAGE_ENGAGEMENT_SCHEMA
 from siteflow.sources.log import CANONICAL_EVENTS_SQL
 
 
@@ -65,23 +65,7 @@ def assert_no_violations(report: DataFrame) -> None:
 
 def conform_page_engagement(pe: DataFrame, now: datetime) -> DataFrame:
     """Fresh page engagement in stored layout: int counts, a key-derived id, audit times = `now`."""
-    ts = F.lit(now).cast("timestamp")
-
-    def count(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0)).cast("int")
-
-    return pe.select(
-        key_id("date", "page_path").alias("id"),
-        "date",
-        "page_path",
-        count("total_visits").alias("total_visits"),
-        F.coalesce(F.col("total_time_seconds"), F.lit(0)).cast("long").alias("total_time_seconds"),
-        F.coalesce(F.col("avg_time_seconds"), F.lit(0.0)).cast("double").alias("avg_time_seconds"),
-        count("unique_users").alias("unique_users"),
-        count("unique_sessions").alias("unique_sessions"),
-        ts.alias("created_at"),
-        ts.alias("updated_at"),
-    )
+    return conform_table(pe, PAGE_ENGAGEMENT_SCHEMA, ["date", "page_path"], now)
 
 
 def find_events(ev: DataFrame, user_id: str, start: datetime, end: datetime) -> DataFrame:
@@ -229,3 +213,23 @@ ARCHIVED_EVENTS_SQL = (
 def over_archive(sql: str) -> str:
     """Reference SQL stated over the raw log, restated over the archive's rows."""
     return sql.replace(CANONICAL_EVENTS_SQL, ARCHIVED_EVENTS_SQL, 1)
+
+
+def conform_table(df: DataFrame, schema, keys: list[str], now: datetime) -> DataFrame:
+    """Shape fresh rows to a stored layout: stored column order and types, absent measures 0, a
+    key-derived `id` and audit times `now` where the layout has them."""
+    ts = F.lit(now).cast("timestamp")
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name == "id":
+            cols.append(key_id(*keys).alias("id"))
+        elif field.name in ("created_at", "updated_at"):
+            cols.append(ts.alias(field.name))
+        elif field.name in present and field.name in keys:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in present:
+            cols.append(F.coalesce(F.col(field.name).cast(field.dataType), F.lit(0).cast(field.dataType)).alias(field.name))
+        else:
+            cols.append(F.lit(0).cast(field.dataType).alias(field.name))
+    return df.select(*cols)

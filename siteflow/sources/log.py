@@ -100,3 +100,11 @@ events AS (
 
 # Reference SQL: canonical events with their day.
 READ_EVENT_LOG_SQL = "WITH " + CANONICAL_EVENTS_SQL + "SELECT * FROM events"
+
+
+def union_logs(*frames: DataFrame) -> DataFrame:
+    """UNION ALL of several logs; columns merge by name (missing ones become null), repeats stay."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
