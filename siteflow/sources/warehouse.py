@@ -56,7 +56,8 @@ SESSIONS = TableSpec("sessions", SESSIONS_SCHEMA, ["session_id"], "bucket", Fals
 
 def create_table(rows: DataFrame, spec: TableSpec, path: str) -> None:
     """Write `rows` as a new stored table at `path` (fails if it exists)."""
-    spec.with_partition(conform_to(rows, spec.schema)).write.mode("errorifexists").partitionBy(spec.partition).parquet(path)
+    rows = spec.with_partition(conform_to(rows, spec.schema))
+    rows.repartition(spec.partition).write.mode("errorifexists").partitionBy(spec.partition).parquet(path)
 
 
 def read_table(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
@@ -88,5 +89,9 @@ def merge_into(spark: SparkSession, fresh: DataFrame, spec: TableSpec, path: str
     staging = new_work_dir(spark, f"stage-{spec.name}")
     spec.with_partition(merged).write.parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(spec.partition).parquet(path)
+    # One writer per touched partition keeps each day (or bucket) to one file; metric and entity
+    # rows per partition are small next to the events they summarise.
+    staged.repartition(spec.partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        spec.partition
+    ).parquet(path)
     remove_own_dir(spark, staging)
