@@ -30,37 +30,49 @@ def event_order() -> Column:
     return F.struct(F.col("event_time"), F.col("event_id").isNull(), F.col("event_id"))
 
 
-def page_dwell(ev: DataFrame) -> DataFrame:
+def page_dwell(ev: DataFrame, slot_seconds: int = 60) -> DataFrame:
     """Pair each visit with the next page row of the same session and page, if that row is a close.
 
     One row per visit (repeats included) with `closed_at` and whole `dwell_seconds`, both null when
     the next page row is not a close or there is none. Stray closes give no row. A null session is
-    one group. The window is partitioned by (session, page), so each partition is one page of one
-    session and Spark streams it in sorted order without holding it in memory.
+    one group.
+
+    A (session, page) group is cut into time slots of `slot_seconds`, so even a group holding a
+    large share of all rows spreads over many tasks: the next row is looked up inside the slot
+    with a window, and a slot's last row takes the first row of the group's next non-empty slot,
+    found with a window over one summary row per slot.
     """
-    rows = page_events(events_route(ev))
-    w = Window.partitionBy("session_id", "page_path").orderBy(
-        F.col("event_time").asc(), F.col("event_id").asc_nulls_last()
-    )
-    paired = rows.select(
+    group = ["session_id", "page_path"]
+    rows = page_events(events_route(ev)).select(
         "event_id",
         "user_id",
         "session_id",
         "page_path",
         "event_type",
-        F.col("event_time").alias("visited_at"),
-        F.lead("event_type").over(w).alias("_next_type"),
-        F.lead("event_time").over(w).alias("_next_time"),
-    ).where(F.col("event_type") == F.lit(PAGE_VISITED))
-    closed = F.coalesce(F.col("_next_type") == F.lit(PAGE_CLOSED), F.lit(False))
-    return paired.select(
+        "event_time",
+        F.floor(F.unix_micros("event_time") / F.lit(slot_seconds * 1_000_000)).alias("_slot"),
+    )
+    in_slot = Window.partitionBy(*group, "_slot").orderBy(F.col("event_time").asc(), F.col("event_id").asc_nulls_last())
+    paired = rows.withColumn("_next", F.lead(F.struct("event_type", "event_time")).over(in_slot)).where(
+        F.col("event_type") == F.lit(PAGE_VISITED)
+    )
+    firsts = rows.groupBy(*group, "_slot").agg(F.min_by(F.struct("event_type", "event_time"), event_order()).alias("_first"))
+    carry = firsts.select(
+        *group, "_slot", F.lead("_first").over(Window.partitionBy(*group).orderBy("_slot")).alias("_carry")
+    )
+    tails = paired.where(F.col("_next").isNull()).drop("_next").alias("t")
+    same_slot = [F.col(f"t.{k}").eqNullSafe(F.col(f"c.{k}")) for k in group] + [F.col("t._slot") == F.col("c._slot")]
+    carried = tails.join(carry.alias("c"), same_slot, "left").select("t.*", F.col("c._carry").alias("_next"))
+    nxt = paired.where(F.col("_next").isNotNull()).unionByName(carried)
+    closed = F.coalesce(F.col("_next.event_type") == F.lit(PAGE_CLOSED), F.lit(False))
+    return nxt.select(
         "event_id",
         "user_id",
         "session_id",
         "page_path",
-        "visited_at",
-        F.when(closed, F.col("_next_time")).alias("closed_at"),
-        F.when(closed, seconds_between("visited_at", "_next_time")).alias("dwell_seconds"),
+        F.col("event_time").alias("visited_at"),
+        F.when(closed, F.col("_next.event_time")).alias("closed_at"),
+        F.when(closed, seconds_between("event_time", "_next.event_time")).alias("dwell_seconds"),
     )
 
 
