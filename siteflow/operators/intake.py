@@ -39,31 +39,38 @@ def _helpers(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c == "_obj" or c.startswith("_kind_")]
 
 
-def validate_payloads(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Every request with `accepted` and, when rejected, a short `reject_reason`.
+def check_payloads(requests: DataFrame, body: str = "body") -> DataFrame:
+    """Every request with `accepted`, `reject_reason` and the six payload fields (null when rejected).
 
     A body passes when it is one JSON object whose event_type, user_id and session_id are strings
     (empty allowed), whose page_path and button_id are absent, null or strings, and whose props is
-    absent, null or an object. Other keys are ignored. The body is parsed once per request.
+    absent, null or an object. Other keys are ignored. Absent page or button becomes null; absent
+    props becomes '{}', explicit null stays null, an object is kept as JSON text with its nesting
+    and value types. The body is parsed once per request.
+
+    Filters on the result are pushed into the parsing expressions by the optimizer, so a job that
+    splits accepted from rejected rows should stage this result first (`sources.workspace.stage`).
     """
+    checked = _with_checks(requests, body).withColumn("accepted", F.col("reject_reason").isNull())
+    obj, ok = F.col("_obj"), F.col("accepted")
+    fields = {c: F.try_variant_get(variant_field(obj, c), "$", "string") for c in PAYLOAD_COLUMNS if c != "props"}
+    fields["props"] = F.when(F.col("_kind_props") == F.lit("absent"), F.lit("{}")).otherwise(
+        variant_json(variant_field(obj, "props"))
+    )
+    out = checked.withColumns({c: F.when(ok, fields[c]) for c in PAYLOAD_COLUMNS})
+    return out.drop(*_helpers(checked))
+
+
+def validate_payloads(requests: DataFrame, body: str = "body") -> DataFrame:
+    """Every request with `accepted` and, when rejected, a short `reject_reason` (see `check_payloads`)."""
     checked = _with_checks(requests, body)
     return checked.withColumn("accepted", F.col("reject_reason").isNull()).drop(*_helpers(checked))
 
 
-def normalize_payloads(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Accepted requests reduced to the six payload fields.
-
-    Absent page or button becomes null; absent props becomes '{}', explicit null stays null, an
-    object is kept as JSON text with its nesting and value types.
-    """
-    checked = _with_checks(requests, body)
-    obj = F.col("_obj")
-    fields = {c: F.try_variant_get(variant_field(obj, c), "$", "string") for c in PAYLOAD_COLUMNS if c != "props"}
-    props = F.when(F.col("_kind_props") == F.lit("absent"), F.lit("{}")).otherwise(variant_json(variant_field(obj, "props")))
-    kept = [c for c in requests.columns if c not in (body, "accepted", "reject_reason")]
-    return checked.where(F.col("reject_reason").isNull()).select(
-        *kept, *[fields[c].alias(c) for c in PAYLOAD_COLUMNS if c != "props"], props.alias("props")
-    )
+def normalize_payloads(checked: DataFrame, body: str = "body") -> DataFrame:
+    """Accepted rows of `check_payloads` reduced to their input keys and the six payload fields."""
+    kept = [c for c in checked.columns if c not in (body, "accepted", "reject_reason", *PAYLOAD_COLUMNS)]
+    return checked.where(F.col("accepted")).select(*kept, *PAYLOAD_COLUMNS)
 
 
 def stamp_events(payloads: DataFrame, salt: str, id_source: str, time_source: str) -> DataFrame:
@@ -83,12 +90,12 @@ def ingest_receipts(stamped: DataFrame, key: str = "request_id") -> DataFrame:
     return stamped.select(key, F.lit("queued").alias("status"), "event_id", F.lit(QUEUED_MESSAGE).alias("message"))
 
 
-def quarantine(validated: DataFrame) -> DataFrame:
-    """Rejected requests with their reason."""
-    return validated.where(~F.col("accepted")).drop("accepted")
+def quarantine(checked: DataFrame) -> DataFrame:
+    """Rejected requests with their reason (input columns and `reject_reason`)."""
+    return checked.where(~F.col("accepted")).drop("accepted", *[c for c in PAYLOAD_COLUMNS if c in checked.columns])
 
 
-def accepted_events(requests: DataFrame, salt: str) -> DataFrame:
-    """Validated, normalised and stamped events, one per accepted request, in intake column order."""
-    stamped = stamp_events(normalize_payloads(requests), salt, id_source="request_id", time_source="received_at")
+def accepted_events(checked: DataFrame, salt: str) -> DataFrame:
+    """Stamped events, one per accepted row of `check_payloads`, in intake column order."""
+    stamped = stamp_events(normalize_payloads(checked), salt, id_source="request_id", time_source="received_at")
     return stamped.select("request_id", "event_id", "event_time", *PAYLOAD_COLUMNS)

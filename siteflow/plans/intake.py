@@ -1,4 +1,4 @@
-"""The intake job: validate posted bodies, quarantine rejects, stamp and publish accepted events."""
+"""The intake job: check posted bodies once, quarantine rejects, stamp and publish accepted events."""
 
 from __future__ import annotations
 
@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteflow.operators import intake, topic
 from siteflow.sources.topic import write_topic_files
+from siteflow.sources.workspace import stage
+
+
+def checked_requests(spark: SparkSession, requests: DataFrame) -> DataFrame:
+    """Every request checked and normalised in one pass, staged in the shared folder."""
+    return stage(spark, intake.check_payloads(requests), "checked-requests")
 
 
 def run_intake(spark: SparkSession, requests: DataFrame, quarantine_path: str, topic_path: str, salt: str | None = None) -> DataFrame:
@@ -16,8 +22,8 @@ def run_intake(spark: SparkSession, requests: DataFrame, quarantine_path: str, t
     The salt fixes this run's event ids, so the returned frame and the published records agree.
     """
     salt = salt or uuid.uuid4().hex
-    validated = intake.validate_payloads(requests)
-    intake.quarantine(validated).write.mode("append").parquet(quarantine_path)
-    accepted = intake.accepted_events(requests, salt)
+    checked = checked_requests(spark, requests)
+    intake.quarantine(checked).write.mode("append").parquet(quarantine_path)
+    accepted = intake.accepted_events(checked, salt)
     write_topic_files(topic.encode_topic_records(accepted), topic_path, intake.TOPIC)
     return accepted

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteflow.operators import intake, metrics, reports, routing, sessions, tables, topic
 from siteflow.plans import refresh
-from siteflow.plans.intake import run_intake
+from siteflow.plans.intake import checked_requests, run_intake
 from siteflow.plans.tables import events, load, log_rows, table_path
 from siteflow.schema import LOG_COLUMNS, PAYLOAD_COLUMNS
 from siteflow.sources import archive
@@ -175,21 +175,21 @@ def approx_dwell_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_payloads(spark: SparkSession, base: str) -> DataFrame:
     """Accepted flag and reason for every intake request; rejects are also written to a quarantine table."""
-    validated = intake.validate_payloads(load(spark, base, "api_requests"))
-    intake.quarantine(validated).write.mode("append").parquet(f"{new_work_dir(spark, 'quarantine')}/requests")
-    return validated.select("request_id", "accepted", "reject_reason")
+    checked = checked_requests(spark, load(spark, base, "api_requests"))
+    intake.quarantine(checked).write.mode("append").parquet(f"{new_work_dir(spark, 'quarantine')}/requests")
+    return checked.select("request_id", "accepted", "reject_reason")
 
 
 def normalize_payloads(spark: SparkSession, base: str) -> DataFrame:
     """The six payload fields of every accepted intake request."""
-    return intake.normalize_payloads(load(spark, base, "api_requests")).select(
-        "request_id", *PAYLOAD_COLUMNS
-    )
+    checked = checked_requests(spark, load(spark, base, "api_requests"))
+    return intake.normalize_payloads(checked).select("request_id", *PAYLOAD_COLUMNS)
 
 
 def ingest_receipts(spark: SparkSession, base: str) -> DataFrame:
     """The queued receipt of every accepted intake request."""
-    return intake.ingest_receipts(intake.accepted_events(load(spark, base, "api_requests"), uuid.uuid4().hex))
+    checked = checked_requests(spark, load(spark, base, "api_requests"))
+    return intake.ingest_receipts(intake.accepted_events(checked, uuid.uuid4().hex))
 
 
 def accept_events(spark: SparkSession, base: str) -> DataFrame:

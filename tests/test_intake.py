@@ -56,18 +56,20 @@ def test_validation_cases(spark):
     for i, (change, ok) in enumerate(CASES):
         assert got[i][0] == ok, (change, got[i])
         assert (got[i][1] is None) == ok
+    checked = intake.check_payloads(_requests(spark, bodies))
+    assert checked.where("accepted").count() + intake.quarantine(checked).count() == len(bodies)
 
 
 def test_normalised_fields_and_defaults(spark):
     bodies = [_body({}), _body({"props": None}), _body({"props": {"a": [1, {"b": True}]}, "x": 1})]
-    got = {r.request_id: r for r in intake.normalize_payloads(_requests(spark, bodies)).collect()}
+    got = {r.request_id: r for r in intake.normalize_payloads(intake.check_payloads(_requests(spark, bodies))).collect()}
     assert got[0].page_path is None and got[0].button_id is None and got[0].props == "{}"
     assert got[1].props is None
     assert json.loads(got[2].props) == {"a": [1, {"b": True}]}
 
 
 def test_stamped_ids_are_uuid4_unique_and_stable(spark):
-    reqs = _requests(spark, [_body({})] * 50)
+    reqs = intake.check_payloads(_requests(spark, [_body({})] * 50))
     first = intake.accepted_events(reqs, "salt-a")
     ids = [r.event_id for r in first.collect()]
     assert len(set(ids)) == 50
