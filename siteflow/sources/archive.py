@@ -3,7 +3,7 @@
 A day whose every row moved out keeps one all-null placeholder row (null event id), so the
 partition overwrite clears it; `read_archive` drops placeholders. Each call dedupes its input (earliest time per id), looks up the ids already archived with an
 inner join (which lets Spark broadcast a small incoming batch), appends new ids, and replaces an
-archived copy only when the incoming copy of that id is earlier. Intermediate results are staged
+archived copy only when the incoming copy of that id comes first in `copy_order`. Intermediate results are staged
 in the shared folder before the archive is touched, so a retried or replayed call never doubles rows.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from siteflow.operators.tables import dedupe_events
-from siteflow.schema import ARCHIVE_SCHEMA
+from siteflow.schema import ARCHIVE_SCHEMA, LOG_COLUMNS
 from siteflow.sources.workspace import new_work_dir, path_exists
 
 
@@ -22,6 +22,13 @@ from siteflow.sources.workspace import new_work_dir, path_exists
 TOUCHED_SCHEMA = StructType([StructField("date", DateType()), StructField("session_id", StringType())])
 
 
+def copy_order():
+    """Order among copies of one event id: earliest time first, then the other fields (nulls
+    first), the same order batch dedupe takes its minimum in, so the archive ends with the same
+    copy whatever order copies arrive in."""
+    return F.struct("event_time", *[c for c in LOG_COLUMNS if c not in ("event_id", "event_time")])
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive with its fixed schema; an absent archive reads as empty."""
     if not path_exists(spark, path):
@@ -44,20 +51,20 @@ def archive_events(spark: SparkSession, ev: DataFrame, path: str, stage: str | N
 
     archived = read_archive(spark, path).select(
         "event_id",
-        F.col("event_time").alias("old_time"),
+        copy_order().alias("old_key"),
         F.col("date").alias("old_date"),
         F.col("session_id").alias("old_session"),
     )
-    matches = archived.join(fresh.select("event_id", F.col("event_time").alias("new_time")), "event_id")
+    matches = archived.join(fresh.select("event_id", copy_order().alias("new_key")), "event_id")
     matches.write.parquet(f"{stage}/matches")
     matches = spark.read.parquet(f"{stage}/matches")
 
     to_add = (
-        fresh.join(matches.select("event_id", "old_time"), "event_id", "left")
-        .where(F.col("old_time").isNull() | (F.col("event_time") < F.col("old_time")))
+        fresh.join(matches.select("event_id", "old_key"), "event_id", "left")
+        .where(F.col("old_key").isNull() | (copy_order() < F.col("old_key")))
         .select(*ARCHIVE_SCHEMA.fieldNames())
     )
-    replaced = matches.where(F.col("new_time") < F.col("old_time")).select("event_id", "old_date", "old_session")
+    replaced = matches.where(F.col("new_key") < F.col("old_key")).select("event_id", "old_date", "old_session")
     old_days = replaced.select(F.col("old_date").alias("date")).distinct()
 
     if not replaced.isEmpty():
