@@ -12,22 +12,19 @@ from siteflow.operators import metrics
 from siteflow.sources.log import to_events
 from siteflow.sources.warehouse import CLICK_THROUGH_RATES, PAGE_ENGAGEMENT, SESSION_METRICS, merge_into
 
-_USED = ["date", "event_type", "user_id", "session_id", "page_path", "button_id"]
-
-
 def refresh_metrics(spark: SparkSession, log: DataFrame, tables: dict[str, str], now: datetime) -> DataFrame:
     """Compute page engagement, session metrics and click-through rates from raw log rows and upsert
     each into its stored table (`tables` maps table name to path). Returns (table_name, row_count).
 
-    The log is parsed once; only the six columns the metrics use are kept on executors for the
-    three aggregations. A failed merge raises and fails the run.
+    The log is scanned and parsed once into `daily_facts`, a repeat-free pre-aggregate that is the
+    only thing kept between the three tables. A failed merge raises and fails the run.
     """
-    ev = to_events(log).select(*_USED).persist(StorageLevel.MEMORY_AND_DISK)
+    facts = metrics.daily_facts(to_events(log)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         plan = [
-            (PAGE_ENGAGEMENT, metrics.page_engagement(ev)),
-            (SESSION_METRICS, metrics.session_metrics(ev)),
-            (CLICK_THROUGH_RATES, metrics.click_through_rates(ev)),
+            (PAGE_ENGAGEMENT, metrics.page_engagement_from_facts(facts)),
+            (SESSION_METRICS, metrics.session_metrics_from_facts(facts)),
+            (CLICK_THROUGH_RATES, metrics.click_through_rates_from_facts(facts)),
         ]
         counts = []
         for spec, fresh in plan:
@@ -36,7 +33,7 @@ def refresh_metrics(spark: SparkSession, log: DataFrame, tables: dict[str, str],
             merge_into(spark, fresh, spec, tables[spec.name], now)
             fresh.unpersist()
     finally:
-        ev.unpersist()
+        facts.unpersist()
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
