@@ -37,7 +37,7 @@ def in_last_days(day: Column | str, as_of: Column, days: int) -> Column:
 def event_type_breakdown(log: DataFrame) -> DataFrame:
     """Rows and percentage share per exact event type (null its own group), by type name, nulls last."""
     counts = log.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
-    total = log.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("events")).scalar()
     return counts.select("event_type", "events", share_percent("events", total).alias("pct")).orderBy(
         F.col("event_type").asc_nulls_last()
     )

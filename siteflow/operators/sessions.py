@@ -266,7 +266,7 @@ def journey_mix(ev: DataFrame, journeys: DataFrame, max_steps: int | None = None
     )
     counts = labelled.groupBy("journey").agg(F.count(F.lit(1)).alias("sessions"))
     names = paths.select("journey").union(counts.sparkSession.range(1).select(F.lit("other").alias("journey")))
-    total = sessions.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("sessions")).scalar()
     return names.distinct().join(counts, "journey", "left").select(
         "journey",
         F.coalesce(F.col("sessions"), F.lit(0)).cast("long").alias("sessions"),

@@ -80,12 +80,16 @@ def archive_events(spark: SparkSession, ev: DataFrame, path: str, stage: str | N
         )
         rewrite = rewrite.unionByName(holders)
         rewrite.write.parquet(f"{stage}/rewrite")
-        spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{stage}/rewrite").write.mode("overwrite").option(
+        spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{stage}/rewrite").repartitionByRange("date", "event_id").write.mode(
+            "overwrite"
+        ).option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("date").parquet(path)
         to_add = to_add.join(old_days, "date", "left_anti")
 
-    to_add.write.mode("append").partitionBy("date").parquet(path)
+    # Range-partitioning by (date, id) gives each task a contiguous run of days: few files per day,
+    # and a large day still spreads over several tasks.
+    to_add.repartitionByRange("date", "event_id").write.mode("append").partitionBy("date").parquet(path)
     moved_out = replaced.select(F.col("old_date").alias("date"), F.col("old_session").alias("session_id"))
     touched = fresh.select("date", "session_id").union(moved_out).distinct()
     touched.write.parquet(f"{stage}/touched")

@@ -1,5 +1,8 @@
 """Restating derived tables: replace every row of the touched partitions with freshly computed rows.
 
+Derived rows are summaries (a day's pages, a bucket's sessions), so each touched partition is
+written by one task as one file.
+
 A derived table is partitioned by `date` (daily tables) or by `bucket`, a hash of its key (entity
 tables). Only touched partitions are rewritten. A touched partition that ends up with no rows gets
 one placeholder row, so the overwrite still clears it; readers drop placeholders.
@@ -43,7 +46,7 @@ def restate_daily(spark: SparkSession, fresh: DataFrame, days: DataFrame, path:
     )
     rows.unionByName(holders).write.parquet(stage)
     staged = spark.read.schema(_stored_schema(fresh.schema, "date")).parquet(stage)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    staged.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
 
 
 def restate_keys(spark: SparkSession, fresh: DataFrame, keys: DataFrame, key: str, path: str, stage: str) -> None:
@@ -71,7 +74,7 @@ def restate_keys(spark: SparkSession, fresh: DataFrame, keys: DataFrame, key: st
     )
     new_rows.select(*schema.fieldNames()).unionByName(holders).write.parquet(stage)
     staged = spark.read.schema(schema).parquet(stage)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
 def read_restated(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
