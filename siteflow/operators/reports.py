@@ -162,6 +162,17 @@ def top_search_terms(log: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def hourly_traffic(ev: DataFrame) -> DataFrame:
+    """Per UTC hour with events: rows, page visits and distinct non-null sessions and users."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / F.lit(3600)) * F.lit(3600))
+    return ev.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(is_type("event_type", "page_visited")).alias("visits"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("user_id").alias("users"),
+    )
+
+
 def approx_daily_unique_users(ev: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per day: estimated distinct users (HyperLogLog++, relative error about `rsd`) and exact rows."""
     return ev.groupBy("date").agg(
@@ -281,3 +292,14 @@ def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     for name, df in items[1:]:
         out = out.unionByName(df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
     return out
+
+HOURLY_TRAFFIC_SQL = (
+    "WITH "
+    + CANONICAL_EVENTS_SQL
+    + """
+SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS hour, count(*) AS events,
+       CAST(count_if(event_type = 'page_visited') AS BIGINT) AS visits,
+       count(DISTINCT session_id) AS sessions, count(DISTINCT user_id) AS users
+FROM events GROUP BY 1
+"""
+)

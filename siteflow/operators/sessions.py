@@ -30,40 +30,40 @@ def event_order() -> Column:
     return F.struct(F.col("event_time"), F.col("event_id").isNull(), F.col("event_id"))
 
 
+def next_in_group(rows: DataFrame, group: list[str], values: list[str], slot_seconds: int = 60) -> DataFrame:
+    """Add `_next`, a struct of `values` from the next row of the same group in (time, id) order
+    (null ids last, null group keys equal), or null for a group's last row.
+
+    Each group is cut into time slots of `slot_seconds`, so even a group holding a large share of
+    all rows spreads over many tasks: the next row is found inside the slot with a window, and a
+    slot's last row takes the first row of the group's next non-empty slot, found with a window
+    over one summary row per slot (joined back on group and slot; the summary is small).
+    """
+    slotted = rows.withColumn("_slot", F.floor(F.unix_micros("event_time") / F.lit(slot_seconds * 1_000_000)))
+    value = F.struct(*values)
+    in_slot = Window.partitionBy(*group, "_slot").orderBy(F.col("event_time").asc(), F.col("event_id").asc_nulls_last())
+    paired = slotted.withColumn("_next", F.lead(value).over(in_slot)).withColumn("_rank", F.row_number().over(in_slot))
+    firsts = paired.where(F.col("_rank") == 1).select(*group, "_slot", value.alias("_first"))
+    carry = firsts.select(*group, "_slot", F.lead("_first").over(Window.partitionBy(*group).orderBy("_slot")).alias("_carry"))
+    same_slot = [F.col(f"t.{k}").eqNullSafe(F.col(f"c.{k}")) for k in group] + [F.col("t._slot") == F.col("c._slot")]
+    joined = paired.alias("t").join(carry.alias("c"), same_slot, "left")
+    keep = [F.col(f"t.{c}") for c in paired.columns if c not in ("_next", "_slot", "_rank")]
+    return joined.select(*keep, F.coalesce(F.col("t._next"), F.col("c._carry")).alias("_next"))
+
+
 def page_dwell(ev: DataFrame, slot_seconds: int = 60) -> DataFrame:
     """Pair each visit with the next page row of the same session and page, if that row is a close.
 
     One row per visit (repeats included) with `closed_at` and whole `dwell_seconds`, both null when
     the next page row is not a close or there is none. Stray closes give no row. A null session is
-    one group.
-
-    A (session, page) group is cut into time slots of `slot_seconds`, so even a group holding a
-    large share of all rows spreads over many tasks: the next row is looked up inside the slot
-    with a window, and a slot's last row takes the first row of the group's next non-empty slot,
-    found with a window over one summary row per slot.
+    one group. The pairing is `next_in_group`, which spreads a hot session-page over many tasks.
     """
-    group = ["session_id", "page_path"]
     rows = page_events(events_route(ev)).select(
-        "event_id",
-        "user_id",
-        "session_id",
-        "page_path",
-        "event_type",
-        "event_time",
-        F.floor(F.unix_micros("event_time") / F.lit(slot_seconds * 1_000_000)).alias("_slot"),
+        "event_id", "user_id", "session_id", "page_path", "event_type", "event_time"
     )
-    in_slot = Window.partitionBy(*group, "_slot").orderBy(F.col("event_time").asc(), F.col("event_id").asc_nulls_last())
-    paired = rows.withColumn("_next", F.lead(F.struct("event_type", "event_time")).over(in_slot)).where(
+    nxt = next_in_group(rows, ["session_id", "page_path"], ["event_type", "event_time"], slot_seconds).where(
         F.col("event_type") == F.lit(PAGE_VISITED)
     )
-    firsts = rows.groupBy(*group, "_slot").agg(F.min_by(F.struct("event_type", "event_time"), event_order()).alias("_first"))
-    carry = firsts.select(
-        *group, "_slot", F.lead("_first").over(Window.partitionBy(*group).orderBy("_slot")).alias("_carry")
-    )
-    tails = paired.where(F.col("_next").isNull()).drop("_next").alias("t")
-    same_slot = [F.col(f"t.{k}").eqNullSafe(F.col(f"c.{k}")) for k in group] + [F.col("t._slot") == F.col("c._slot")]
-    carried = tails.join(carry.alias("c"), same_slot, "left").select("t.*", F.col("c._carry").alias("_next"))
-    nxt = paired.where(F.col("_next").isNotNull()).unionByName(carried)
     closed = F.coalesce(F.col("_next.event_type") == F.lit(PAGE_CLOSED), F.lit(False))
     return nxt.select(
         "event_id",
@@ -76,6 +76,25 @@ def page_dwell(ev: DataFrame, slot_seconds: int = 60) -> DataFrame:
     )
 
 
+def page_transitions(ev: DataFrame, slot_seconds: int = 60) -> DataFrame:
+    """How often a session's visit to one page is followed by a visit to another page.
+
+    Visits are rows typed exactly 'page_visited' with a page, in a non-null session, in (time, id)
+    order; each visit and the session's next visit form one transition (repeats included, a page
+    may follow itself). One row per (from_page, to_page) with its count and distinct sessions.
+    """
+    visits = ev.where(is_visit("event_type") & F.col("page_path").isNotNull() & F.col("session_id").isNotNull()).select(
+        "event_id", "session_id", "page_path", "event_time"
+    )
+    nxt = next_in_group(visits, ["session_id"], ["page_path"], slot_seconds).where(F.col("_next").isNotNull())
+    pairs = nxt.groupBy(F.col("page_path").alias("from_page"), F.col("_next.page_path").alias("to_page"), "session_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return pairs.groupBy("from_page", "to_page").agg(
+        F.sum("n").cast("long").alias("transitions"), F.count(F.lit(1)).alias("sessions")
+    )
+
+
 def page_engagement_measured(ev: DataFrame) -> DataFrame:
     """Daily page engagement with measured time on page, each visit on the UTC day it began.
 
@@ -424,3 +443,16 @@ SELECT names.journey, CAST(coalesce(c.sessions, 0) AS BIGINT) AS sessions,
 FROM names LEFT JOIN c USING (journey)
 """
 )
+
+# Reference SQL: page-to-page transitions within sessions.
+PAGE_TRANSITIONS_SQL = (
+    "WITH "
+    + CANONICAL_EVENTS_SQL
+    + """
+, v AS (SELECT session_id, page_path AS from_page,
+               lead(page_path) OVER (PARTITION BY session_id ORDER BY event_time, event_id NULLS LAST) AS to_page
+        FROM events WHERE event_type = 'page_visited' AND page_path IS NOT NULL AND session_id IS NOT NULL)
+SELECT from_page, to_page, count(*) AS transitions, count(DISTINCT session_id) AS sessions
+FROM v WHERE to_page IS NOT NULL GROUP BY from_page, to_page
+"""
+)

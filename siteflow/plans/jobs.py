@@ -113,6 +113,16 @@ def journey_mix(spark: SparkSession, base: str) -> DataFrame:
     return sessions.journey_mix(events(spark, base), load(spark, base, "journeys"))
 
 
+def page_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Page-to-page moves within sessions."""
+    return sessions.page_transitions(events(spark, base))
+
+
+def hourly_traffic(spark: SparkSession, base: str) -> DataFrame:
+    """Events, visits, sessions and users per UTC hour."""
+    return reports.hourly_traffic(events(spark, base))
+
+
 def event_type_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Count and share of every event type, by type name."""
     return reports.event_type_breakdown(log_rows(spark, base))

@@ -29,6 +29,8 @@ CASES = {
     "session_status_counts": (jobs.session_status_counts, sessions.SESSION_STATUS_COUNTS_SQL),
     "session_lifecycle_audit": (jobs.session_lifecycle_audit, sessions.SESSION_LIFECYCLE_AUDIT_SQL),
     "journey_mix": (jobs.journey_mix, sessions.JOURNEY_MIX_SQL),
+    "page_transitions": (jobs.page_transitions, sessions.PAGE_TRANSITIONS_SQL),
+    "hourly_traffic": (jobs.hourly_traffic, reports.HOURLY_TRAFFIC_SQL),
     "event_type_breakdown": (jobs.event_type_breakdown, reports.EVENT_TYPE_BREAKDOWN_SQL),
     "event_throughput": (jobs.event_throughput, reports.EVENT_THROUGHPUT_SQL),
     "summary_cards": (jobs.summary_cards, reports.SUMMARY_CARDS_SQL),
