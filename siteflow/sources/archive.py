@@ -9,6 +9,7 @@ in the shared folder before the archive is touched, so a retried or replayed cal
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -45,9 +46,9 @@ def archive_events(spark: SparkSession, ev: DataFrame, path: str, stage: str | N
     the shared file system for intermediate results (one is made when not given).
     """
     stage = stage or new_work_dir(spark, "archive-stage")
-    fresh = dedupe_events(ev, keep_date=True)
-    fresh.write.parquet(f"{stage}/fresh")
-    fresh = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{stage}/fresh")
+    # The deduped input depends only on `ev`, never on the archive, so a lost cached block is
+    # simply recomputed; what depends on the archive (`matches`) is written to the stage folder.
+    fresh = dedupe_events(ev, keep_date=True).persist(StorageLevel.MEMORY_AND_DISK)
 
     archived = read_archive(spark, path).select(
         "event_id",
@@ -93,4 +94,5 @@ def archive_events(spark: SparkSession, ev: DataFrame, path: str, stage: str | N
     moved_out = replaced.select(F.col("old_date").alias("date"), F.col("old_session").alias("session_id"))
     touched = fresh.select("date", "session_id").union(moved_out).distinct()
     touched.write.parquet(f"{stage}/touched")
+    fresh.unpersist()
     return spark.read.schema(TOUCHED_SCHEMA).parquet(f"{stage}/touched")

@@ -52,7 +52,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, outputs: tuple[str
             days = touched.select("date").distinct()
             rows = read_archive(spark, table_path(root, "archive")).join(days, "date", "left_semi")
             for name in daily:
-                restate_daily(spark, DAILY[name](rows), days, table_path(root, name), f"{stage}/{name}")
+                restate_daily(spark, DAILY[name](rows), days, table_path(root, name))
         if SESSIONS in outputs or MEASURED in outputs:
             _restate_sessions(spark, touched, root, stage, MEASURED in outputs)
     finally:
@@ -83,7 +83,7 @@ def _restate_sessions(spark: SparkSession, touched: DataFrame, root: str, stage:
             .join(days, "date", "left_semi")
             .drop("date")
         )
-        restate_daily(spark, sessions.session_metrics_measured(starting), days, table_path(root, MEASURED), f"{stage}/measured")
+        restate_daily(spark, sessions.session_metrics_measured(starting), days, table_path(root, MEASURED))
 
 
 def stream_metrics(

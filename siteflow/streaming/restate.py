@@ -32,10 +32,11 @@ def _stored_schema(schema: StructType, partition: str) -> StructType:
     return StructType(fields)
 
 
-def restate_daily(spark: SparkSession, fresh: DataFrame, days: DataFrame, path: str, stage: str) -> None:
+def restate_daily(spark: SparkSession, fresh: DataFrame, days: DataFrame, path: str) -> None:
     """Overwrite the `days` partitions (column `date`) of the daily table at `path` with `fresh`.
 
-    `fresh` must hold every row of those days.
+    `fresh` must hold every row of those days and must not be computed from this table, so the
+    overwrite can write it directly.
     """
     cols = fresh.columns
     rows = fresh.withColumn(PLACEHOLDER, F.lit(False))
@@ -44,9 +45,9 @@ def restate_daily(spark: SparkSession, fresh: DataFrame, days: DataFrame, path:
         *[F.col("date") if c == "date" else F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in cols],
         F.lit(True).alias(PLACEHOLDER),
     )
-    rows.unionByName(holders).write.parquet(stage)
-    staged = spark.read.schema(_stored_schema(fresh.schema, "date")).parquet(stage)
-    staged.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    rows.unionByName(holders).repartition("date").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("date").parquet(path)
 
 
 def restate_keys(spark: SparkSession, fresh: DataFrame, keys: DataFrame, key: str, path: str, stage: str) -> None:
