@@ -151,3 +151,26 @@ def test_encoded_records_round_trip(spark, golden_log):
         assert set(value) == {"event_id", "event_time", "event_type", "user_id", "session_id", "page_path", "button_id", "props"}
         assert value["props"] == {}
         assert bytes(r.key).decode("utf-8") == value["session_id"]
+
+
+# Made-up payloads for the property test: every field takes a string, null, number, boolean,
+# list or object, or is left out, plus a stray extra key.
+_VALUES = [None, "", "x", "page_visited", 5, 1.5, True, [1], {"a": 1}, "Ü日本"]
+
+
+def test_random_payloads_agree_with_python_json(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    fields = ["event_type", "user_id", "session_id", "page_path", "button_id", "props", "extra"]
+    payload = st.dictionaries(st.sampled_from(fields), st.sampled_from(_VALUES), max_size=len(fields))
+    collected = []
+
+    @settings(max_examples=300, database=None, deadline=None)
+    @given(payload)
+    def gather(p):
+        collected.append(json.dumps(p))
+
+    gather()
+    got = {r.request_id: r.accepted for r in intake.validate_payloads(_requests(spark, collected)).collect()}
+    assert got == {i: _py_validate(b) for i, b in enumerate(collected)}
