@@ -456,3 +456,44 @@ SELECT from_page, to_page, count(*) AS transitions, count(DISTINCT session_id) A
 FROM v WHERE to_page IS NOT NULL GROUP BY from_page, to_page
 """
 )
+
+
+def session_funnel(ev: DataFrame, journeys: DataFrame) -> DataFrame:
+    """Per journey and step: sessions that visited the journey's pages in step order (other pages
+    may come between), conversion from step 1 in percent, and drop-off from the previous step.
+
+    Step k is reached at the session's earliest visit to page k that comes after the visit that
+    reached step k-1, in (time, id) order. Each step is one equi-join on (session, journey) and a
+    partial `min`, so the work is a fixed number of shuffles (the longest journey's length); AQE's
+    skew-join handling splits a hot session's visits across tasks.
+    """
+    steps = journeys.select("journey", "step", "page_path").dropDuplicates(["journey", "step"])
+    max_steps = int(steps.agg(F.max("step")).first()[0] or 0)
+    visits = ev.where(
+        is_visit("event_type") & F.col("page_path").isNotNull() & F.col("session_id").isNotNull()
+    ).select("session_id", "page_path", event_order().alias("_at"))
+    candidates = visits.join(steps, "page_path")
+    reached = candidates.where(F.col("step") == 1).groupBy("session_id", "journey").agg(F.min("_at").alias("_at"))
+    counts = reached.groupBy("journey").agg(F.count(F.lit(1)).alias("sessions")).withColumn("step", F.lit(1))
+    for k in range(2, max_steps + 1):
+        later = candidates.where(F.col("step") == k).alias("c").join(
+            reached.alias("r"), ["session_id", "journey"]
+        ).where(F.col("c._at") > F.col("r._at"))
+        reached = later.groupBy("session_id", "journey").agg(F.min("c._at").alias("_at"))
+        counts = counts.unionByName(
+            reached.groupBy("journey").agg(F.count(F.lit(1)).alias("sessions")).withColumn("step", F.lit(k))
+        )
+    table = steps.join(counts, ["journey", "step"], "left").withColumn(
+        "sessions", F.coalesce(F.col("sessions"), F.lit(0)).cast("long")
+    )
+    w = Window.partitionBy("journey").orderBy("step")
+    first = F.first("sessions").over(w)
+    previous = F.lag("sessions").over(w)
+    return table.select(
+        "journey",
+        "step",
+        "page_path",
+        "sessions",
+        share_percent(F.col("sessions"), first).alias("conversion_pct"),
+        F.coalesce(previous - F.col("sessions"), F.lit(0)).cast("long").alias("drop_off"),
+    )

@@ -113,6 +113,11 @@ def journey_mix(spark: SparkSession, base: str) -> DataFrame:
     return sessions.journey_mix(events(spark, base), load(spark, base, "journeys"))
 
 
+def session_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions reaching each step of each known journey, in order."""
+    return sessions.session_funnel(events(spark, base), load(spark, base, "journeys"))
+
+
 def page_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Page-to-page moves within sessions."""
     return sessions.page_transitions(events(spark, base))
