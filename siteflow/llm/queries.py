@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.llm import exact_dedup as exact
-from siteflow.llm import fingerprints, mixing, packing, sharding
+from siteflow.llm import fingerprints, mixing, packing, sharding, suffix_tree
 from siteflow.llm import line_dedup as lines
+from siteflow.llm import quality as classifier
 from siteflow.llm import token_counts as counts
 
 
@@ -73,3 +74,23 @@ def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Tokens of every document, and how much of it fits into 1024 of them."""
     counted = counts.count_tokens(_documents(spark, base), _tokenizer("byte_bpe_50k.json"), budget=1024)
     return counted.select("doc_id", "n_bytes", "n_tokens", (counted.n_tokens > 1024).alias("over_limit"), "fitting_chars")
+
+
+def _remainder(parts: int) -> Column:
+    """CRC-32 of the document id, as text, modulo `parts`: fixes which documents are held out."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def suffix_tree_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Language-model scores of all documents; a tenth of them is held out from training."""
+    return suffix_tree.score_documents(spark, _documents(spark, base), held_out=_remainder(10) == 0)
+
+
+def quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document by a classifier trained on labelled ones; a fifth is held out from training."""
+    docs = _documents(spark, base)
+    labels = spark.read.parquet(f"{base.rstrip('/')}/labels.parquet").where(_remainder(5) != 0)
+    scores = classifier.score_quality(spark, docs, classifier.fit_quality(spark, docs, labels))
+    return scores.select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
