@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siteflow.llm.rows import carried, restored
 from siteflow.llm.running import ROWS_PER_BIN, hash_bin, running_total
 from siteflow.llm.text import word_count
 from siteflow.sources.workspace import stage
@@ -143,3 +144,24 @@ def mix_sources(
         sized.select("row_id", "doc_id", "size", "source", "source_size", "target"),
         mixed.select("slot", "row_id", "lap", "first_word", "n_words"),
     )
+
+
+def mixed_documents(
+    spark: SparkSession,
+    docs: DataFrame,
+    weights: tuple[float, ...] = (5, 2, 1),
+    share: float = 1.5,
+    most: float = 2.0,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
+    """The rows of `docs` as often as the mix reads them: some not at all, some more than once.
+
+    Documents stay whole, so a source can exceed its target by less than one of them. Rows that repeat an
+    id each come as often as the mix reads that id in one lap or more.
+    """
+    sized, pieces = mix_sources(spark, docs, weights, share, most, doc_id=doc_id, text=text, source=source)
+    laps = pieces.select("row_id", "lap").distinct().join(sized.select("row_id", "doc_id"), "row_id")
+    laps = laps.select(F.col("doc_id").alias("read_id"), "lap").distinct()
+    return restored(carried(docs, id=F.col(doc_id)).join(laps, F.col("id").eqNullSafe(F.col("read_id"))), docs)

@@ -7,6 +7,7 @@ are trained together by stochastic gradient descent in numpy, on a bounded sampl
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -164,6 +165,20 @@ def fit_quality(
     return train(sample["text"].tolist(), sample["label"].tolist())
 
 
+def _scoring(spark: SparkSession, model: QualityModel):
+    """A function that scores a column of texts on the executors."""
+    sent = spark.sparkContext.broadcast(model)
+    key = f"{spark.sparkContext.applicationId}-{uuid.uuid4()}"
+
+    def scores(texts: pa.Array) -> np.ndarray:
+        scorer = _scorer(key, sent)
+        words = [_words(t) for t in texts.to_pylist()]
+        scorer.learn(set().union(*words))
+        return np.array([scorer.score(w) for w in words], np.float64)
+
+    return scores
+
+
 def score_quality(
     spark: SparkSession, docs: DataFrame, model: QualityModel, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -171,16 +186,23 @@ def score_quality(
 
     Only the text counts. Null and empty texts get the model's score for no words; equal texts score alike.
     """
-    sent = spark.sparkContext.broadcast(model)
-    key = f"{spark.sparkContext.applicationId}-{id(sent)}-{model.bias!r}"
+    scores = _scoring(spark, model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _scorer(key, sent)
         for batch in batches:
-            texts = [_words(t) for t in batch.column(1).to_pylist()]
-            scorer.learn(set().union(*texts))
-            scores = pa.array([scorer.score(words) for words in texts], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), scores], names=["doc_id", "score"])
+            columns = [batch.column(0), pa.array(scores(batch.column(1)), pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score"])
 
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
     return rows.mapInArrow(scored, "doc_id BIGINT, score DOUBLE")
+
+
+def keep_quality(spark: SparkSession, docs: DataFrame, model: QualityModel, least: float = 0.3, text: str = "text") -> DataFrame:
+    """The rows of `docs` whose text scores `least` or more, with all their columns."""
+    scores, at = _scoring(spark, model), docs.columns.index(text)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scores(batch.column(at)) >= least))
+
+    return docs.mapInArrow(kept, docs.schema)

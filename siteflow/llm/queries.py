@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.llm import exact_dedup as exact
-from siteflow.llm import fingerprints, mixing, packing, sharding, suffix_tree
+from siteflow.llm import fingerprints, mixing, ngram_join, packing, sharding, suffix_tree
 from siteflow.llm import line_dedup as lines
 from siteflow.llm import quality as classifier
 from siteflow.llm import token_counts as counts
@@ -94,3 +94,8 @@ def quality(spark: SparkSession, base: str) -> DataFrame:
     return scores.select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of near-duplicate documents: the smallest document id in each one's group."""
+    return ngram_join.near_duplicates(spark, _documents(spark, base))
