@@ -69,8 +69,8 @@ class QualityModel:
     bias: float
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 6, rate: float = 2.0, batch: int = 32, seed: int = 7) -> QualityModel:
-    """Learns feature vectors and a softmax layer over two labels from whole texts."""
+def train(texts: list[str], labels: list[int], steps: int = 600, rate: float = 2.0, batch: int = 32, seed: int = 7) -> QualityModel:
+    """Learns feature vectors and a softmax layer over two labels from whole texts, in `steps` batches or more."""
     rng = np.random.default_rng(seed)
     documents = []
     for text in texts:
@@ -85,8 +85,8 @@ def train(texts: list[str], labels: list[int], epochs: int = 6, rate: float = 2.
     vectors = rng.uniform(-1, 1, (BUCKETS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     layer, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
     wanted = np.eye(2, dtype=np.float32)[np.asarray(labels, np.int64)] if labels else np.zeros((0, 2), np.float32)
-    steps = max(1, epochs * -(-len(texts) // batch))
-    step = 0
+    epochs = -(-steps // max(1, -(-len(texts) // batch))) if texts else 0
+    steps, step = max(1, epochs * -(-len(texts) // batch)), 0
     for _ in range(epochs):
         order = rng.permutation(len(texts))
         for at in range(0, len(order), batch):
