@@ -58,7 +58,8 @@ def dedup_against_index(
     fresh = groups.join(known.hint("merge"), "digest", "left_anti").select("digest", F.col("last_id").alias("keep_id"))
     fresh.repartition(_buckets(spark, table), "digest").write.insertInto(table)
     resolved = groups.join(spark.table(table).hint("merge"), "digest").drop("last_id")
-    return digests.join(resolved, "digest").select(
+    # Written out, so that a text with very many copies can be split between tasks in the join.
+    return digests.join(stage(spark, resolved, "digest-groups"), "digest").select(
         "doc_id",
         F.lower(F.hex("digest")).alias("text_sha256"),
         "keep_id",

@@ -60,7 +60,8 @@ def line_bitmaps(
         .agg(F.count("*").alias("n_docs"), F.min(F.struct("doc", "pos")).alias("first"))
         .where(F.col("n_docs") >= min_docs)
     )
-    dropped = hashed.join(common, "hash")
+    # Written out, so that a line that very many documents share can be split between tasks in the join.
+    dropped = hashed.join(stage(spark, common, "common-lines"), "hash")
     if keep_first:
         dropped = dropped.where(~F.struct("doc", "pos").eqNullSafe(F.col("first")))
     return (
