@@ -3,11 +3,13 @@
 N-grams have a global order, by their hash. It is cut into fragments, and a document's set into one segment
 for each; overlaps are counted fragment by fragment and summed up.
 
-1. A document that resembles another shares most of its first n-grams with it. Counting, by fragment, which
+1. A document that resembles another shares many of its first n-grams with it. Counting, by fragment, which
    of them occur elsewhere leaves the few documents that can have a partner at all.
-2. Among these, documents that share an early n-gram are compared with the least changed of them. That links
-   most of a large group of copies without comparing them all with each other.
-3. Pairs that share an early n-gram, are not connected yet and could still reach the limit are compared, too.
+2. Among these, n-grams are ranked by how many documents have them. Documents that share one of their rarest
+   are compared with the least changed of them. That links most of a large group of copies without comparing
+   them all with each other.
+3. Documents that share one of their rarest n-grams, are not connected yet and could still reach the limit by
+   its rank in both of them are compared, too.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ from siteflow.sources.workspace import stage
 
 #: Words in an n-gram.
 WORDS = 5
-#: N-grams that one task counts in the first step, on average; fragments in which pairs are compared.
-NGRAMS_PER_FRAGMENT, FRAGMENTS = 2_000_000, 8
+#: Fragments of the first step: at least so many, and more when they would hold more n-grams than this.
+LEAST_FRAGMENTS, NGRAMS_PER_FRAGMENT = 64, 2_000_000
+#: Fragments in which pairs are compared.
+FRAGMENTS = 8
 #: Rows of (id, text key) that are small enough to send to every task.
 FEW_ROWS = 2_000_000
 
@@ -57,8 +61,8 @@ def ngrams(text: str | None) -> np.ndarray:
 def _described(docs: DataFrame) -> DataFrame:
     """`doc_id`, `text_key`, `size`, `class` (equal for equal sets) and the `early` n-grams of each document.
 
-    Of two sets with a Jaccard similarity of 0.8 or more, each lacks at most a fifth of the other, so
-    their first 2/5 (and one more) have at least 4/25 (and one more) n-grams in common.
+    Of two sets with a Jaccard similarity of 0.8 or more, each lacks at most a fifth of the other. So the
+    first 3/10 (and one more) of each have at least 2/25 of its size (and one more) in common.
     """
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +74,7 @@ def _described(docs: DataFrame) -> DataFrame:
                     batch.column(1),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets], pa.int64()),
-                    pa.array([s[: 2 * (len(s) // 5) + 1].tobytes() for s in sets], pa.binary()),
+                    pa.array([s[: len(s) // 5 + len(s) // 10 + 1].tobytes() for s in sets], pa.binary()),
                 ],
                 names=["doc_id", "text_key", "size", "class", "early"],
             )
@@ -79,77 +83,96 @@ def _described(docs: DataFrame) -> DataFrame:
 
 
 def shared_counts(sets: DataFrame, n_ngrams: int) -> DataFrame:
-    """How many n-grams of each `class` occur in another one: `class`, `shared` (without classes that share none).
+    """How many `early` n-grams of each `class` occur in another row, too: `class`, `shared` (none: no row).
 
-    `sets` has one row per class with its `early` n-grams. A batch of classes is combined before the shuffle:
-    it sends each n-gram once, and counts those that it has seen twice itself.
+    Counts of a class with several rows are summed up, so they can only be too high. A batch of rows is
+    combined before the shuffle: it sends each n-gram once, and counts those that it has met twice itself.
     """
-    shift = 64 - max(1, (n_ngrams // NGRAMS_PER_FRAGMENT).bit_length())
+    shift = 64 - (max(LEAST_FRAGMENTS, n_ngrams // NGRAMS_PER_FRAGMENT) - 1).bit_length()
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [np.frombuffer(s, np.int64) for s in batch.column(1).to_pylist()]
             found = np.concatenate([np.zeros(0, np.int64), *sets])
-            owners = np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])
+            if not len(found):
+                continue
+            owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
             order = np.argsort(found, kind="stable")
             found, owners = found[order], owners[order]
-            first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]][: len(found)])
+            first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
             times = np.diff(np.r_[first, len(found)])
-            classes, counts = np.unique(owners[np.repeat(times, times) > 1], return_counts=True)
+            classes = batch.column(0).to_numpy()
+            repeated = np.bincount(owners[np.repeat(times, times) > 1], minlength=len(sets))
             # An n-gram met twice has no owner left to tell, but others must learn that it exists.
-            single, found = times == 1, found[first]
+            found, owners, single = found[first], owners[first], times == 1
+            order = np.lexsort((owners, found >> shift))
+            found, owners, single = found[order], owners[order], single[order]
             fragments = found >> shift
-            edges = np.flatnonzero(np.r_[True, fragments[1:] != fragments[:-1]][: len(found)]).tolist()
-            rows = [
-                (int(fragments[a]), found[a:b].tobytes(), owners[first[a:b]].tobytes(), single[a:b].tobytes(), b"", b"")
-                for a, b in zip(edges, [*edges[1:], len(found)])
-            ]
-            if rows:
-                rows[0] = (*rows[0][:4], classes.tobytes(), counts.astype(np.int64).tobytes())
-                kinds = [pa.int64()] + [pa.binary()] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+            edges = np.flatnonzero(np.r_[True, fragments[1:] != fragments[:-1], True]).tolist()
+            rows = []
+            for a, b in zip(edges, edges[1:]):
+                held, runs = np.unique(owners[a:b], return_counts=True)
+                rows.append((int(fragments[a]), found[a:b].tobytes(), single[a:b].tobytes(), classes[held].tobytes(), runs.tobytes(), b"", b""))
+            rows[0] = (*rows[0][:5], classes[repeated > 0].tobytes(), repeated[repeated > 0].tobytes())
+            kinds = [pa.int64()] + [pa.binary()] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     def counted(fragment: pa.Table) -> pa.Table:
-        found, owners, single, classes, counts = (
-            np.frombuffer(b"".join(fragment[name].to_pylist()), kind)
-            for name, kind in zip(names[1:], (np.int64, np.int64, bool, np.int64, np.int64))
+        found, single, owners, runs, classes, counts = (
+            np.frombuffer(b"".join(fragment[name].to_pylist()), bool if name == "single" else np.int64) for name in names[1:]
         )
+        owners = np.repeat(owners, runs)
         order = np.argsort(found, kind="stable")
-        found, owners, single = found[order], owners[order], single[order]
-        same = found[1:] == found[:-1]
-        elsewhere = np.r_[False, same][: len(found)] | np.r_[same, False][: len(found)]
-        classes = np.concatenate([owners[elsewhere & single], classes])
-        counts = np.concatenate([np.ones(len(classes) - len(counts), np.int64), counts])
-        classes, at = np.unique(classes, return_inverse=True)
-        return pa.table({"class": classes, "shared": np.bincount(at, counts, len(classes)).astype(np.int64)})
-
-    names = ["fragment", "found", "owners", "single", "classes", "counts"]
+        same = found[order][1:] == found[order][:-1]
+        elsewhere = np.zeros(len(found), bool)
+        elsewhere[order] = np.r_[False, same] | np.r_[same, False]
+        more = owners[elsewhere & single]
+        held, at = np.unique(np.concatenate([more, classes]), return_inverse=True)
+        shared = np.bincount(at, np.concatenate([np.ones(len(more), np.int64), counts]), len(held))
+        return pa.table({"class": held, "shared": shared.astype(np.int64)})
+
+    names = ["fragment", "found", "single", "owners", "runs", "classes", "counts"]
     rows = sets.select("class", "early").mapInArrow(
-        sent, "fragment BIGINT, found BINARY, owners BINARY, single BINARY, classes BINARY, counts BINARY"
+        sent, "fragment BIGINT, found BINARY, single BINARY, owners BINARY, runs BINARY, classes BINARY, counts BINARY"
     )
     parts = rows.groupBy("fragment").applyInArrow(counted, "class BIGINT, shared BIGINT")
     return parts.groupBy("class").agg(F.sum("shared").alias("shared"))
 
 
 def _segments(docs: DataFrame) -> DataFrame:
-    """`class`, its `early` set (all its n-grams here) and their `segments`, one for each of `FRAGMENTS`."""
+    """`class`, the `size` of its set and the set's `segments`, one for each of `FRAGMENTS`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = (np.arange(1, FRAGMENTS) - FRAGMENTS // 2) * ((1 << 64) // FRAGMENTS)
         for batch in batches:
             sets = [ngrams(text) for text in batch.column(1).to_pylist()]
             segments = [[part.tolist() for part in np.split(s, np.searchsorted(s, edges))] for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(segments, pa.list_(pa.list_(pa.int64())))],
-                names=["class", "early", "segments"],
-            )
+            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(segments, pa.list_(pa.list_(pa.int64())))]
+            yield pa.RecordBatch.from_arrays(columns, names=["class", "size", "segments"])
 
-    return docs.mapInArrow(cut, "class BIGINT, early BINARY, segments ARRAY<ARRAY<BIGINT>>")
+    return docs.mapInArrow(cut, "class BIGINT, size BIGINT, segments ARRAY<ARRAY<BIGINT>>")
 
 
-def _within_reach(size_a: Column, shared_a: Column, size_b: Column, shared_b: Column) -> Column:
-    """Whether two sets could be similar enough if they had in common all that either shares with any set."""
-    common = F.least(shared_a, shared_b)
+def _rarest(spark: SparkSession, segments: DataFrame) -> DataFrame:
+    """The rarest n-grams of each class that can have a partner: `class`, `size`, `own`, `rank`, `ngram`.
+
+    N-grams are ranked from 0 by the number of classes that have them. The first `own` ones occur nowhere
+    else and are left out. Similar sets have one of the first fifth (and one more) in common.
+    """
+    all_ngrams = segments.select("class", "size", F.explode(F.flatten("segments")).alias("ngram"))
+    # Written out, so that an n-gram of very many documents can be split between tasks in the join.
+    common = stage(spark, all_ngrams.groupBy("ngram").agg(F.count("*").alias("n")).where("n > 1"), "shared-ngrams")
+    ordered = F.sort_array(F.collect_list(F.struct("n", "ngram"))).alias("shared")
+    sets = all_ngrams.join(common, "ngram").groupBy("class", "size").agg(ordered).where(5 * F.size("shared") >= 4 * F.col("size"))
+    sets = sets.withColumn("own", F.col("size") - F.size("shared"))
+    rarest = F.slice("shared", F.lit(1), (F.floor(F.col("size") / 5) + 1 - F.col("own")).cast("int"))
+    listed = sets.select("class", "size", "own", F.posexplode(rarest).alias("at", "found"))
+    return listed.select("class", "size", "own", (F.col("own") + F.col("at")).alias("rank"), F.col("found.ngram").alias("ngram"))
+
+
+def _within_reach(size_a: Column, left_a: Column, size_b: Column, left_b: Column) -> Column:
+    """Whether sets are similar if all they have `left` from their first common n-gram on is in both."""
+    common = F.least(left_a, left_b)
     return 100 * common >= 80 * (size_a + size_b - common)
 
 
@@ -165,41 +188,37 @@ def _links(pairs: DataFrame, segments: DataFrame, sizes: DataFrame) -> DataFrame
     return sized.where(100 * F.col("common") >= 80 * (F.col("size_a") + F.col("size_b") - F.col("common"))).select("a", "b")
 
 
-def _class_components(spark: SparkSession, docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """`class` and `component` for the classes linked with others; `classes` are those that may be.
-
-    `docs` has a row of `class` and `text` for each of them.
-    """
+def _class_components(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """`class` and `component` for the classes linked with others, of `docs` with `class` and `text`."""
     segments = stage(spark, _segments(docs), "segments")
-    n_ngrams = segments.agg(F.coalesce(F.sum(F.octet_length("early") / 8), F.lit(0)).cast("bigint")).first()[0]
-    likely = classes.join(shared_counts(segments, n_ngrams), "class").where("5 * shared >= 4 * size")
-    likely = stage(spark, likely.select("class", "size", "shared"), "likely")
-    early = F.slice(F.flatten("segments"), F.lit(1), F.floor(F.col("size") / 5).cast("int") + 1)
-    entries = stage(spark, segments.join(likely, "class").select("class", "size", "shared", F.explode(early).alias("ngram")), "early-ngrams")
-
-    least_changed = F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), "class", "size", "shared")).alias("hub")
-    hubs = entries.groupBy("ngram").agg(least_changed, F.count("*").alias("n")).where("n > 1")
-    met = entries.join(hubs, "ngram").where(F.col("class") != F.col("hub.class"))
-    reach = _within_reach(F.col("size"), F.col("shared"), F.col("hub.size"), F.col("hub.shared"))
-    tried = stage(spark, met.where(reach).select(F.col("class").alias("a"), F.col("hub.class").alias("b")).distinct(), "pairs")
-    links = stage(spark, _links(tried, segments, likely), "links")
-
-    # Of n-grams that unconnected classes share, those outside the largest component are compared with the rest.
+    sizes = segments.select("class", "size")
+    entries = stage(spark, _rarest(spark, segments), "rarest-ngrams")
+    left = F.col("size") - F.col("rank")
+
+    hub = F.min(F.struct("own", "class", "size", "rank")).alias("hub")
+    hubs = stage(spark, entries.groupBy("ngram").agg(hub, F.count("*").alias("n")).where("n > 1"), "hubs")
+    reach = _within_reach(F.col("size"), left, F.col("hub.size"), F.col("hub.size") - F.col("hub.rank"))
+    met = entries.join(hubs, "ngram").where((F.col("class") != F.col("hub.class")) & reach)
+    tried = met.select(F.col("class").alias("a"), F.col("hub.class").alias("b")).distinct()
+    links = stage(spark, _links(tried, segments, sizes), "links")
+
+    # Where an n-gram belongs to several components, those beside the largest are compared with all others.
     known = connected_components(spark, links)
     placed = entries.join(known, entries["class"] == known["node"], "left").select(
-        "ngram", "class", "size", "shared", F.coalesce("component", "class").alias("component")
+        "ngram", "class", "size", left.alias("left"), F.coalesce("component", "class").alias("component")
     )
     groups = placed.groupBy("ngram", "component").agg(F.count("*").alias("n"), F.min("size").alias("least"))
-    mixed = groups.groupBy("ngram").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"), F.min("least").alias("least"))
-    mixed = mixed.where("groups > 1").drop("groups")
-    possible = stage(spark, placed.join(mixed, "ngram").where(_within_reach(F.col("size"), F.col("shared"), F.col("least"), F.col("shared"))), "unconnected")
-    apart = possible.where("component <> main").alias("x")
-    rest = possible.alias("y")
-    both_apart = (F.col("y.component") == F.col("y.main")) | (F.col("x.class") < F.col("y.class"))
-    reach = _within_reach(F.col("x.size"), F.col("x.shared"), F.col("y.size"), F.col("y.shared"))
-    left = apart.join(rest, (F.col("x.ngram") == F.col("y.ngram")) & (F.col("x.component") != F.col("y.component")) & both_apart & reach)
-    pairs = left.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    more = stage(spark, _links(pairs, segments, likely), "links")
+    largest = F.max_by("component", F.struct("n", "component")).alias("largest")
+    mixed = groups.groupBy("ngram").agg(largest, F.min("least").alias("least"), F.count("*").alias("groups")).where("groups > 1")
+    possible = placed.join(stage(spark, mixed, "mixed"), "ngram").where(_within_reach(F.col("size"), F.col("left"), F.col("least"), F.col("left")))
+    possible = stage(spark, possible, "unconnected")
+    x, y = possible.where("component <> largest").alias("x"), possible.alias("y")
+    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.class") < F.col("y.class"))
+    reach = _within_reach(F.col("x.size"), F.col("x.left"), F.col("y.size"), F.col("y.left"))
+    apart = F.col("x.component") != F.col("y.component")
+    pairs = x.join(y, (F.col("x.ngram") == F.col("y.ngram")) & apart & once & reach)
+    pairs = pairs.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+    more = stage(spark, _links(pairs, segments, sizes), "links")
     found = known if more.isEmpty() else connected_components(spark, links.union(more))
     return found.withColumnRenamed("node", "class")
 
@@ -215,26 +234,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), key.alias("text_key"), F.col(text).cast("string").alias("text"))
     described = stage(spark, _described(rows), "ngram-sets")
-    firsts = described.where("size > 0").groupBy("class").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("one"),
-        F.min("doc_id").alias("least_id"),
-        F.first("size").alias("size"),
-        F.first("early").alias("early"),
-    )
-    classes = stage(spark, firsts, "classes")
-    n_ngrams = classes.agg(F.coalesce(F.sum(F.octet_length("early") / 8), F.lit(0)).cast("bigint")).first()[0]
-    suspects = classes.drop("early").join(shared_counts(classes, n_ngrams), "class").where("shared > floor(4 * size / 25)")
-    suspects = stage(spark, suspects.select("class", "size", "one"), "suspects")
-    chosen = suspects.select("class", F.col("one.doc_id").alias("id"), F.col("one.text_key").alias("key"))
-    if suspects.count() <= FEW_ROWS:
+    one = F.min(F.struct("doc_id", "text_key")).alias("one")
+    classes = described.where("size > 0").groupBy("class").agg(one, F.min("doc_id").alias("least_id"), F.first("size").alias("size"))
+    classes = stage(spark, classes, "classes")
+    n_ngrams = described.agg(F.coalesce(F.sum(F.octet_length("early") / 8), F.lit(0)).cast("bigint")).first()[0]
+    suspects = classes.join(shared_counts(described, n_ngrams), "class").where("shared > floor(2 * size / 25)")
+    chosen = stage(spark, suspects.select("class", F.col("one.doc_id").alias("id"), F.col("one.text_key").alias("key")), "suspects")
+    if chosen.count() <= FEW_ROWS:
         chosen = F.broadcast(chosen)
     same = rows["doc_id"].eqNullSafe(F.col("id")) & (rows["text_key"] == F.col("key"))
-    texts = rows.join(chosen, same).select("class", "text").dropDuplicates(["class"])
-    linked = _class_components(spark, texts, suspects.select("class", "size"))
+    linked = _class_components(spark, rows.join(chosen, same).select("class", "text").dropDuplicates(["class"]))
     linked = linked.join(classes.select("class", "least_id"), "class")
     named = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
     ids = classes.select("class", "least_id").join(linked.select("class", "component"), "class", "left").join(named, "component", "left")
-    ids = ids.select("class", F.coalesce("component_id", "least_id").alias("component_id"))
+    # Written out, so that a text with very many copies can be split between tasks in the join.
+    ids = stage(spark, ids.select("class", F.coalesce("component_id", "least_id").alias("component_id")), "class-ids")
     return described.join(ids, "class", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
