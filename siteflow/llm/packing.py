@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from siteflow.sources.workspace import stage
 
 #: Pieces that are packed together, on average, and word encodings that a worker remembers.
-PIECES_PER_GROUP = 2_000
-REMEMBERED = 500_000
+PIECES_PER_GROUP = 1_000
+REMEMBERED = 1_200_000
 
 
 class WordEncoder(dict):
@@ -162,5 +162,7 @@ def pack_documents(
         out = group.take(pa.array(order)).drop_columns("sequence_id")
         return out.append_column("sequence_id", pa.array(ids, pa.int64())).append_column("offset", pa.array(offsets, pa.int64()))
 
+    # Few bytes, but much to compute: a set number of partitions keeps Spark from merging them.
+    grouped = grouped.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "sequence_id")
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
     return grouped.groupBy("sequence_id").applyInArrow(packed, f"{kinds}, sequence_id BIGINT, offset BIGINT")

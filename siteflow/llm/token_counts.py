@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNITS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Units, words and token pairs that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 
 
 class _Memory(dict):
