@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteflow.llm.batches import sliced
+
 #: Character n-gram lengths, hash buckets of the features and length of their vectors.
 GRAMS = (1, 2, 3)
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 #: Words whose features a worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 
 #: Stands for a word that repeats the one before it. Its space keeps it apart from all real words.
 _REPEAT = b"a repeat"
@@ -189,7 +191,7 @@ def score_quality(
     scores = _scoring(spark, model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 1):
             columns = [batch.column(0), pa.array(scores(batch.column(1)), pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score"])
 
@@ -202,7 +204,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, model: QualityModel, leas
     scores, at = _scoring(spark, model), docs.columns.index(text)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, at):
             yield batch.filter(pa.array(scores(batch.column(at)) >= least))
 
     return docs.mapInArrow(kept, docs.schema)

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteflow.llm.batches import sliced
 from siteflow.sources.workspace import stage
 
 #: Characters in the longest contexts.
@@ -35,8 +36,8 @@ LEAST_SHARE = 2.0**-16
 COMMON_SHARE = 2.0**-20
 #: Divergence from the suffix's distribution, in bits, that gives a context its own; weight of the suffix's.
 LEAST_DIVERGENCE, PRIOR = 0.002, 4.0
-#: Counts that a task gathers before it passes them on, and characters that are scored together.
-GATHERED, CHUNK = 2_000_000, 1 << 23
+#: Counts that a task gathers before it passes them on.
+GATHERED = 1_500_000
 
 #: The end sign cannot occur in a word.
 _END = b"\n"
@@ -92,7 +93,7 @@ def corpus_counts(rows: DataFrame) -> DataFrame:
             words.clear()
             grams.clear()
 
-        for batch in batches:
+        for batch in sliced(batches, 0):
             texts = [_words(t) for t in batch.column(0).to_pylist()]
             words[_END] += len(texts)
             for text in texts:
@@ -264,12 +265,8 @@ def score_documents(
     sent = spark.sparkContext.broadcast((known, grow_tree(counts.where("gram IS NOT NULL").select("gram", "n"))))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.cumsum([len(t or "") for t in batch.column(3).to_pylist()])
-            cuts = [0, *(np.flatnonzero(np.diff(sizes // CHUNK)) + 1).tolist(), batch.num_rows]
-            for start, end in zip(cuts, cuts[1:]):
-                if end > start:
-                    yield _scored(batch.slice(start, end - start), *sent.value)
+        for batch in sliced(batches, 3):
+            yield _scored(batch, *sent.value)
 
     kinds = (
         "row_id BIGINT, doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, score DOUBLE, base DOUBLE, hits BIGINT, "

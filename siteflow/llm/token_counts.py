@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 #: Unicode white space, as the tokenizers' own split pattern has it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNITS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_BLANK = re.compile(f"[{_SPACE}]+")
 #: Units, words and token pairs that a worker remembers before it starts afresh.
 REMEMBERED = 800_000
 
@@ -92,9 +94,9 @@ class PrefixCounter:
         counts, before, last = [0], 0, ""
         for unit in _UNITS.findall(text):
             counts += [before + c for c in self._inside(unit)]
-            if last.isspace() and unit[0] == " " and len(unit) > 1:  # a space at the end joins those before it
-                counts[-len(unit)] = before - self._units[last] + self._units[last + " "]
-            before, last = counts[-1], unit
+            if _BLANK.fullmatch(last + unit[0]) and last:  # at a text's end, white space is one unit
+                counts[-len(unit)] = before - self._units[last] + self._units[last + unit[0]]
+            before, last = before + self._units[unit], unit
         return counts
 
     def _inside(self, unit: str) -> list[int]:
@@ -110,12 +112,12 @@ class PrefixCounter:
         """Length in characters of the longest prefix of `text` with at most `budget` tokens."""
         if self._special and self._special.search(text):
             return max(n for n, c in enumerate(self.prefix_counts(text)) if c <= budget)
-        used = length = 0
-        for unit in _UNITS.findall(text):
-            if used + self._units[unit] > budget:
-                return length + max((n for n, c in enumerate(self._inside(unit), 1) if used + c <= budget), default=0)
-            used, length = used + self._units[unit], length + len(unit)
-        return length
+        units = _UNITS.findall(text)
+        ends = [0, *accumulate(map(self._units.__getitem__, units))]
+        at = bisect_right(ends, budget) - 1  # units before this one fit
+        at -= at > 0 and bool(_BLANK.fullmatch(units[at - 1]))  # how white space counts depends on what follows
+        tail = self.prefix_counts("".join(units[at : at + 3]))
+        return sum(map(len, units[:at])) + max(n for n, c in enumerate(tail) if ends[at] + c <= budget)
 
 
 @lru_cache(maxsize=2)
