@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.schema import LOG_COLUMNS
@@ -12,17 +12,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Strict JSON without size limits: any nesting depth and any length of strings and numbers.
+_JSON = {
+    "maxNestingDepth": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
 def parse_object(text: Column | str) -> Column:
     """The variant of a JSON object text, or null when the text is not exactly one JSON object.
 
-    `try_parse_json` tolerates trailing text after the first value, so the text must also start
-    with '{' and end with '}' once outer white space is removed.
+    Spark's parser reads one value and ignores what follows. So the text is parsed as the only item of a
+    list and as a field of an object; text after the value breaks at least one of them. Of a repeated key
+    the last value counts, for which the session is set to allow repeated keys.
     """
     t = _col(text)
-    v = F.try_parse_json(t)
-    trimmed = F.trim(t, F.lit(" \t\r\n"))
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(looks_like_object & F.schema_of_variant(v).startswith("OBJECT"), v)
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "variant", _JSON)
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), "variant", _JSON)
+    starts = F.ltrim(t, F.lit(" \t\r\n")).startswith("{")
+    return F.when(starts & listed.isNotNull(), F.try_variant_get(wrapped, "$.v", "variant"))
 
 
 def with_object(df: DataFrame, text: Column | str, name: str) -> DataFrame:
@@ -31,13 +43,18 @@ def with_object(df: DataFrame, text: Column | str, name: str) -> DataFrame:
     The text is parsed once into its own column; later expressions read that column, so Catalyst
     keeps the parse from being repeated in every field that uses it.
     """
-    t = _col(text)
-    parsed = df.withColumn(f"{name}_parsed", F.try_parse_json(t))
-    trimmed = F.trim(t, F.lit(" \t\r\n"))
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    v = F.col(f"{name}_parsed")
-    is_object = looks_like_object & F.schema_of_variant(v).startswith("OBJECT")
-    return parsed.withColumn(name, F.when(is_object, v)).drop(f"{name}_parsed")
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df.withColumn(name, parse_object(text))
+
+
+def sent_json(text: Column | str, field: str, value: Column) -> Column:
+    """JSON text of field `field` of the object `text`, whose variant is `value`; null for JSON null or no field.
+
+    Objects and lists are copied from the text, which keeps long integers and repeated keys.
+    """
+    copied = F.from_json(_col(text), f"`{field}` STRING", _JSON).getField(field)
+    nested = kind_of(value).isin("object", "array")
+    return F.when(nested, F.coalesce(copied, F.to_json(value))).otherwise(variant_json(value))
 
 
 def with_field_kinds(df: DataFrame, obj: str, fields: list[str], prefix: str = "_kind_") -> DataFrame:
@@ -52,13 +69,12 @@ def variant_field(obj: Column, name: str) -> Column:
 
 def kind_of(value: Column) -> Column:
     """'absent' for a missing field, 'null' for JSON null, else 'string', 'object', 'array' or a type name."""
-    schema = F.lower(F.schema_of_variant(value))
     return (
         F.when(value.isNull(), F.lit("absent"))
         .when(F.is_variant_null(value), F.lit("null"))
-        .when(schema.startswith("object"), F.lit("object"))
-        .when(schema.startswith("array"), F.lit("array"))
-        .otherwise(schema)
+        .when(F.try_variant_get(value, "$", "map<string,variant>").isNotNull(), F.lit("object"))
+        .when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), F.lit("array"))
+        .otherwise(F.lower(F.schema_of_variant(value)))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteflow.functions.ids import uuid4_from
-from siteflow.functions.json import variant_field, variant_json, with_field_kinds, with_object
+from siteflow.functions.json import sent_json, variant_field, with_field_kinds, with_object
 from siteflow.schema import PAYLOAD_COLUMNS
 
 TOPIC = "web_events"
@@ -55,7 +55,7 @@ def check_payloads(requests: DataFrame, body: str = "body") -> DataFrame:
     obj, ok = F.col("_obj"), F.col("accepted")
     fields = {c: F.try_variant_get(variant_field(obj, c), "$", "string") for c in PAYLOAD_COLUMNS if c != "props"}
     fields["props"] = F.when(F.col("_kind_props") == F.lit("absent"), F.lit("{}")).otherwise(
-        variant_json(variant_field(obj, "props"))
+        sent_json(body, "props", variant_field(obj, "props"))
     )
     out = checked.withColumns({c: F.when(ok, fields[c]) for c in PAYLOAD_COLUMNS})
     return out.drop(*_helpers(checked))

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from siteflow.functions.events import route_of
 from siteflow.functions.json import (
     encode_event,
+    sent_json,
     utf8_bytes,
     utf8_text,
     variant_field,
-    variant_json,
     variant_text,
     with_field_kinds,
     with_object,
 )
+from siteflow.functions.time import iso_utc
 from siteflow.schema import LOG_COLUMNS
 
 
@@ -23,8 +25,11 @@ def encode_topic_records(log: DataFrame) -> DataFrame:
     """One record per event: key = UTF-8 session id (null without one), value = UTF-8 JSON of the event.
 
     Every field is written (nulls as JSON null), `props` as the nested object its text holds.
+    A time that is an instant is written in UTC with microseconds; a text stays as it is.
     Keying by session keeps a session's events in one topic partition.
     """
+    if log.schema["event_time"].dataType == TimestampType():
+        log = log.withColumn("event_time", iso_utc("event_time"))
     return log.select(utf8_bytes("session_id").alias("key"), utf8_bytes(encode_event()).alias("value"))
 
 
@@ -53,7 +58,7 @@ def decode_topic_records(records: DataFrame, keep: list[str] | None = None) -> D
     fields = [
         F.when(
             F.col("accepted"),
-            variant_json(variant_field(obj, c)) if c == "props" else variant_text(variant_field(obj, c)),
+            sent_json("_text", "props", variant_field(obj, c)) if c == "props" else variant_text(variant_field(obj, c)),
         ).alias(c)
         for c in LOG_COLUMNS
     ]

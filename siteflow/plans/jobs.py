@@ -18,7 +18,8 @@ from siteflow.plans.intake import checked_requests, run_intake
 from siteflow.plans.tables import events, load, log_rows, table_path
 from siteflow.schema import LOG_COLUMNS, PAYLOAD_COLUMNS
 from siteflow.sources import archive
-from siteflow.sources.log import read_log, write_log
+from siteflow.sources.log import read_log, unusable_time_rows, write_log
+from siteflow.sources.topic import read_topic_files, write_topic_files
 from siteflow.sources.warehouse import (
     CLICK_THROUGH_RATES,
     PAGE_ENGAGEMENT,
@@ -30,11 +31,12 @@ from siteflow.sources.warehouse import (
     read_range,
     read_table,
 )
-from siteflow.sources.workspace import new_work_dir
+from siteflow.sources.workspace import new_work_dir, stage
 
 
 def read_event_log(spark: SparkSession, base: str) -> DataFrame:
-    """Typed canonical events with their UTC day; rows with an unusable time are set aside."""
+    """Typed canonical events with their UTC day; rows with an unusable time are set aside in a table."""
+    unusable_time_rows(log_rows(spark, base)).write.parquet(f"{new_work_dir(spark, 'unusable-times')}/rows")
     return events(spark, base)
 
 
@@ -208,19 +210,25 @@ def ingest_receipts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def accept_events(spark: SparkSession, base: str) -> DataFrame:
-    """The intake job: quarantine rejects, publish accepted events, return them stamped."""
+    """The intake job: quarantine rejects, publish accepted events with receipts, return them stamped."""
     work = new_work_dir(spark, "intake")
-    return run_intake(spark, load(spark, base, "api_requests"), f"{work}/quarantine", f"{work}/topic")
+    requests = load(spark, base, "api_requests")
+    return run_intake(spark, requests, f"{work}/quarantine", f"{work}/topic", f"{work}/receipts")
 
 
 def encode_topic_records(spark: SparkSession, base: str) -> DataFrame:
-    """Every logged event as a keyed topic record."""
-    return topic.encode_topic_records(log_rows(spark, base))
+    """Publish every logged event as a keyed topic record and return what was published."""
+    path = f"{new_work_dir(spark, 'topic')}/{intake.TOPIC}"
+    write_topic_files(topic.encode_topic_records(log_rows(spark, base)), path, intake.TOPIC)
+    return read_topic_files(spark, path).select("key", "value")
 
 
 def decode_topic_records(spark: SparkSession, base: str) -> DataFrame:
-    """Every received topic record decoded, with the ones to skip flagged."""
-    return topic.decode_topic_records(load(spark, base, "topic_records"))
+    """Every received topic record decoded, with the ones to skip flagged and set aside with their raw bytes."""
+    decoded = stage(spark, topic.decode_topic_records(load(spark, base, "topic_records"), keep=["key", "value"]), "decoded")
+    rejects = decoded.where("NOT accepted").select("partition", "offset", "key", "value", "reject_reason")
+    rejects.write.parquet(f"{new_work_dir(spark, 'topic-rejects')}/records")
+    return decoded.drop("key", "value")
 
 
 # Run time and lookup parameters used when a job is run over a data folder.
@@ -283,7 +291,7 @@ def delete_users(spark: SparkSession, base: str) -> DataFrame:
 
 def read_metric_range(spark: SparkSession, base: str) -> DataFrame:
     """Stored page engagement from 2024-05-01 through 2024-05-07."""
-    path = _warehouse(spark, base, "stored_page_engagement", PAGE_ENGAGEMENT)
+    path = table_path(base, "stored_page_engagement")
     return read_range(spark, PAGE_ENGAGEMENT, path, date(2024, 5, 1), date(2024, 5, 7))
 
 

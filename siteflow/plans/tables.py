@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteflow.schema import LOG_SCHEMA
 from siteflow.sources.log import to_events
+from siteflow.sources.workspace import path_exists
 
 _DDL = {
     "event_log": LOG_SCHEMA,
@@ -32,8 +33,9 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def log_rows(spark: SparkSession, base: str) -> DataFrame:
-    """The raw event log of folder `base`."""
-    return load(spark, base, "event_log")
+    """The raw event log of folder `base`; without one, an empty log with the same columns."""
+    path = table_path(base, "event_log")
+    return load(spark, base, "event_log") if path_exists(spark, path) else spark.createDataFrame([], LOG_SCHEMA)
 
 
 def events(spark: SparkSession, base: str) -> DataFrame:

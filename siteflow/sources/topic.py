@@ -11,6 +11,7 @@ from siteflow.schema import TOPIC_SCHEMA
 def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "earliest", max_offsets: int | None = None) -> DataFrame:
     """Subscribe to `topic` as a stream, from the earliest offset when the checkpoint has none.
 
+    The stream fails if the broker has dropped records that it has not read yet.
     `max_offsets` bounds each micro-batch so a backlog is consumed in steps of known size.
     """
     reader = (
@@ -18,7 +19,6 @@ def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "earl
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", start)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets))

@@ -10,6 +10,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from siteflow.operators import intake, topic
 
@@ -174,3 +175,23 @@ def test_random_payloads_agree_with_python_json(spark):
     gather()
     got = {r.request_id: r.accepted for r in intake.validate_payloads(_requests(spark, collected)).collect()}
     assert got == {i: _py_validate(b) for i, b in enumerate(collected)}
+
+
+def test_exactly_one_object_without_size_limits(spark):
+    """Bodies made up for the test: trailing text, repeated keys, deep nesting, long strings and integers."""
+    start = '{"event_type":"t","user_id":"u","session_id":"s","props":'
+    long_number = "123456789012345678901234567890123456789012345"
+    cases = {
+        start + '{}}{"x":1}': None,
+        start + "{}} oops }": None,
+        start + '{}},"w":{"b":2}': None,
+        start + '{"k":1,"k":2}}': '{"k":1,"k":2}',
+        start + '{"n":' + long_number + "}}": '{"n":' + long_number + "}",
+        start + '{"a":' * 1100 + "1" + "}" * 1101: '{"a":' * 1100 + "1" + "}" * 1100,
+    }
+    rows = spark.createDataFrame([(body,) for body in cases], "body STRING")
+    got = {r["body"]: r["props"] for r in intake.check_payloads(rows).collect()}
+    assert got == cases
+    long_text = F.concat(F.lit(start + '{"s":"'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}}'))
+    checked = intake.check_payloads(spark.range(1).select(long_text.alias("body")))
+    assert checked.select("accepted", F.length("props").alias("n")).first() == (True, 21_000_008)
