@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteflow.llm.batches import sliced
 from siteflow.llm.components import connected_components
 from siteflow.llm.rows import carried, restored
 from siteflow.sources.workspace import stage
@@ -66,7 +67,7 @@ def _described(docs: DataFrame) -> DataFrame:
     """
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 2):
             sets = [ngrams(text) for text in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -144,7 +145,7 @@ def _segments(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = (np.arange(1, FRAGMENTS) - FRAGMENTS // 2) * ((1 << 64) // FRAGMENTS)
-        for batch in batches:
+        for batch in sliced(batches, 1):
             sets = [ngrams(text) for text in batch.column(1).to_pylist()]
             segments = [[part.tolist() for part in np.split(s, np.searchsorted(s, edges))] for s in sets]
             columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(segments, pa.list_(pa.list_(pa.int64())))]

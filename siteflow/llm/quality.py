@@ -25,7 +25,7 @@ GRAMS = (1, 2, 3)
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 #: Words whose features a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 #: Stands for a word that repeats the one before it. Its space keeps it apart from all real words.
 _REPEAT = b"a repeat"
