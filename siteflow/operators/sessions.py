@@ -2,7 +2,7 @@
 measured session metrics, true active users, session status and lifecycle checks, journey mix.
 
 Ordering "by (time, event_id), nulls last" is expressed as the struct key `event_order`, so the
-first and last event of a group are partial aggregates (`min_by` / `max_by`) rather than sorts.
+first and last event of a group are partial aggregates (`min_by` / `max_by`), combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -30,14 +30,14 @@ def event_order() -> Column:
     return F.struct(F.col("event_time"), F.col("event_id").isNull(), F.col("event_id"))
 
 
-def next_in_group(rows: DataFrame, group: list[str], values: list[str], slot_seconds: int = 60) -> DataFrame:
+def next_in_group(rows: DataFrame, group: list[str], values: list[str], slot_seconds: int = 3600) -> DataFrame:
     """Add `_next`, a struct of `values` from the next row of the same group in (time, id) order
     (null ids last, null group keys equal), or null for a group's last row.
 
     Each group is cut into time slots of `slot_seconds`, so even a group holding a large share of
     all rows spreads over many tasks: the next row is found inside the slot with a window, and a
     slot's last row takes the first row of the group's next non-empty slot, found with a window
-    over one summary row per slot (joined back on group and slot; the summary is small).
+    over one summary row per slot (joined back on group and slot).
     """
     slotted = rows.withColumn("_slot", F.floor(F.unix_micros("event_time") / F.lit(slot_seconds * 1_000_000)))
     value = F.struct(*values)
@@ -51,7 +51,7 @@ def next_in_group(rows: DataFrame, group: list[str], values: list[str], slot_sec
     return joined.select(*keep, F.coalesce(F.col("t._next"), F.col("c._carry")).alias("_next"))
 
 
-def page_dwell(ev: DataFrame, slot_seconds: int = 60) -> DataFrame:
+def page_dwell(ev: DataFrame, slot_seconds: int = 3600) -> DataFrame:
     """Pair each visit with the next page row of the same session and page, if that row is a close.
 
     One row per visit (repeats included) with `closed_at` and whole `dwell_seconds`, both null when
@@ -76,7 +76,7 @@ def page_dwell(ev: DataFrame, slot_seconds: int = 60) -> DataFrame:
     )
 
 
-def page_transitions(ev: DataFrame, slot_seconds: int = 60) -> DataFrame:
+def page_transitions(ev: DataFrame, slot_seconds: int = 3600) -> DataFrame:
     """How often a session's visit to one page is followed by a visit to another page.
 
     Visits are rows typed exactly 'page_visited' with a page, in a non-null session, in (time, id)

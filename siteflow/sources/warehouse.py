@@ -24,7 +24,7 @@ from siteflow.schema import (
     SESSIONS_SCHEMA,
     USERS_SCHEMA,
 )
-from siteflow.sources.workspace import new_work_dir, remove_own_dir
+from siteflow.sources.workspace import new_work_dir, remove_own_dir, stage
 
 
 class TableSpec:
@@ -78,12 +78,15 @@ def merge_into(spark: SparkSession, fresh: DataFrame, spec: TableSpec, path: str
 
     Only partitions that receive fresh rows are read, restaged and overwritten. Errors raise.
     """
-    fresh_rows = conform_to(fresh, spec.schema)
+    # Written out once, because the merge uses the rows three times.
+    fresh_rows = stage(spark, conform_to(fresh, spec.schema), f"fresh-{spec.name}")
     schema = spec.schema
     if spec.partition == "bucket":
         schema = StructType(schema.fields + [StructField("bucket", IntegerType())])
     current = spark.read.schema(schema).parquet(path)
-    touched = spec.with_partition(fresh_rows).select(spec.partition).distinct()
+    # True for every partition; Spark prunes a scan by a join only when the other side has a filter.
+    least = F.lit(0) if spec.partition == "bucket" else F.lit("0001-01-01").cast("date")
+    touched = spec.with_partition(fresh_rows).select(spec.partition).distinct().where(F.col(spec.partition) >= least)
     current_touched = current.join(touched, spec.partition, "left_semi").select(*spec.schema.fieldNames())
     merged = merge_rows(current_touched, fresh_rows, spec.keys, now, spec.with_id, spec.with_updated)
     staging = new_work_dir(spark, f"stage-{spec.name}")

@@ -49,7 +49,8 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, outputs: tuple[str
         touched = archive_events(spark, to_events(raw), table_path(root, "archive"), f"{stage}/archive")
         daily = [name for name in outputs if name in DAILY]
         if daily:
-            days = touched.select("date").distinct()
+            # The filter holds for every day; Spark prunes the archive scan only by a side that has one.
+            days = touched.select("date").distinct().where(F.col("date") >= F.lit("0001-01-01").cast("date"))
             rows = read_archive(spark, table_path(root, "archive")).join(days, "date", "left_semi")
             for name in daily:
                 restate_daily(spark, DAILY[name](rows), days, table_path(root, name))
