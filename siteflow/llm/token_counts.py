@@ -25,8 +25,8 @@ from siteflow.llm.batches import sliced
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNITS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _BLANK = re.compile(f"[{_SPACE}]+")
-#: Units, words and token pairs that a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+#: Units, prefixes and token pairs that a worker remembers before it starts afresh.
+REMEMBERED = 700_000
 
 
 class _Memory(dict):
@@ -56,29 +56,45 @@ class PrefixCounter:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._vocabulary = frozenset(self._tokenizer.get_vocab(with_added_tokens=False))
-        self._longest = max(map(len, self._vocabulary))
+        self._endings = frozenset(token[at:] for token in self._vocabulary for at in range(len(token)))
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(special)) if special else None
         self._model, self._split = self._tokenizer.model, self._tokenizer.pre_tokenizer.pre_tokenize_str
         self._follows = _Memory(self._check_pair)
-        self._words = _Memory(lambda word: self._prefixes(word)[-1])
-        self._units = _Memory(lambda unit: sum(self._words[word] for word, _ in self._split(unit)))
+        self._stored = {"": (0, "")}
+        self._units = _Memory(lambda unit: sum([self._count_word(word) for word, _ in self._split(unit)]))
 
     def _check_pair(self, pair: tuple[str, str]) -> bool:
         """Whether the encoding of the two tokens' joined text is just these tokens."""
         found = [t.value for t in self._model.tokenize(pair[0] + pair[1])]
         return found == [p for p in pair if p]
 
-    def _prefixes(self, word: str) -> list[int]:
-        """Tokens of each prefix of `word`, a piece that no token crosses, spelt in the byte alphabet."""
-        counts, last = [0] * (len(word) + 1), [""] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self._longest), end):
+    def _count_word(self, word: str) -> int:
+        """Tokens of `word`, a piece that no token crosses, spelt in the byte alphabet.
+
+        Counts and last tokens of all its prefixes are stored, so words that start alike share them.
+        """
+        if len(self._stored) > REMEMBERED:
+            self._stored = {"": (0, "")}
+        stored, known = self._stored, len(word)
+        while word[:known] not in stored:
+            known -= 1
+        for end in range(known + 1, len(word) + 1):
+            for start in range(end - 1, -1, -1):
                 token = word[start:end]
-                if token in self._vocabulary and self._follows[last[start], token]:
-                    counts[end], last[end] = counts[start] + 1, token
+                if token in self._vocabulary:
+                    count, last = stored[word[:start]]
+                    if self._follows[last, token]:
+                        stored[word[:end]] = count + 1, token
+                        break
+                elif token not in self._endings:
                     break
-        return counts
+        return stored[word][0]
+
+    def _prefixes(self, word: str) -> list[int]:
+        """Tokens of each prefix of `word`."""
+        self._count_word(word)
+        return [self._stored[word[:n]][0] for n in range(len(word) + 1)]
 
     def _parts(self, text: str) -> list[str]:
         """`text` between its special strings."""
