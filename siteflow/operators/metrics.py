@@ -90,11 +90,6 @@ def button_click_counts(ev: DataFrame) -> DataFrame:
     return click_events(ev).groupBy("date", "page_path", "button_id").agg(F.count(F.lit(1)).alias("clicks"))
 
 
-def clicks_with_views(clicks: DataFrame, views: DataFrame) -> DataFrame:
-    """Attach each click group's page views of the same day; a null page never matches (plain equi-join)."""
-    return clicks.join(views, ["date", "page_path"], "left")
-
-
 def click_through_rates(ev: DataFrame) -> DataFrame:
     """Daily clicks per page and button on the events route, as a percentage of that page's visits.
 
@@ -129,68 +124,6 @@ def _attach_views(counts: DataFrame) -> DataFrame:
     )
 
 
-def daily_facts(ev: DataFrame) -> DataFrame:
-    """Event counts per (date, session, user, page, button, route, kind), kind being 'visit'
-    (typed exactly page_visited), 'click' (type contains 'click') or 'other'.
-
-    All three daily tables can be derived from this one pre-aggregate, so a refresh scans and
-    parses the log once and keeps only this (much narrower, repeat-free) frame between them.
-    """
-    kind = (
-        F.when(is_visit("event_type"), F.lit("visit"))
-        .when(is_click("event_type"), F.lit("click"))
-        .otherwise(F.lit("other"))
-    )
-    return ev.groupBy(
-        "date",
-        "session_id",
-        "user_id",
-        "page_path",
-        F.when(is_click("event_type"), F.col("button_id")).alias("button_id"),
-        (~is_session_type("event_type")).alias("events_route"),
-        kind.alias("kind"),
-    ).agg(F.count(F.lit(1)).alias("n"))
-
-
-def page_engagement_from_facts(facts: DataFrame, seconds_per_visit: int = ASSUMED_VISIT_SECONDS) -> DataFrame:
-    """`page_engagement` computed from `daily_facts`."""
-    visits = facts.where(F.col("events_route") & (F.col("kind") == "visit") & F.col("page_path").isNotNull())
-    per_pair = visits.groupBy("date", "page_path", "user_id", "session_id").agg(F.sum("n").alias("n"))
-    counts = per_pair.groupBy("date", "page_path").agg(
-        F.sum("n").alias("total_visits"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count_distinct("session_id").alias("unique_sessions"),
-    )
-    return counts.select(
-        "date",
-        "page_path",
-        "total_visits",
-        "unique_users",
-        "unique_sessions",
-        assumed_seconds("total_visits", seconds_per_visit).cast("long").alias("total_time_seconds"),
-        F.lit(float(seconds_per_visit)).alias("avg_time_seconds"),
-    )
-
-
-def session_metrics_from_facts(facts: DataFrame, session_seconds: float = ASSUMED_SESSION_SECONDS) -> DataFrame:
-    """`session_metrics` computed from `daily_facts`."""
-    stats = facts.groupBy("date", "session_id").agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "visit", F.col("n"))), F.lit(0)).alias("page_views"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "click", F.col("n"))), F.lit(0)).alias("clicks"),
-        F.count_distinct("user_id").alias("users"),
-    )
-    return daily_session_rollup(stats, session_seconds)
-
-
-def click_through_rates_from_facts(facts: DataFrame) -> DataFrame:
-    """`click_through_rates` computed from `daily_facts`."""
-    rows = facts.where(F.col("events_route") & F.col("kind").isin("visit", "click"))
-    counts = rows.groupBy("date", "page_path", (F.col("kind") == "click").alias("_click"), "button_id").agg(
-        F.sum("n").alias("_n")
-    )
-    return _attach_views(counts)
-
-
 _EVENTS_ROUTE = "events_route AS (SELECT * FROM events WHERE NOT coalesce(contains(lower(event_type), 'session'), false))"
 
 # Reference SQL (DuckDB) for `page_engagement` over the raw log.

@@ -23,6 +23,7 @@ from siteflow.functions.events import (
 from siteflow.functions.time import seconds_between, utc_date
 from siteflow.operators.routing import events_route, page_events
 from siteflow.sources.log import CANONICAL_EVENTS_SQL
+from siteflow.sources.workspace import stage
 
 
 def event_order() -> Column:
@@ -458,38 +459,59 @@ FROM v WHERE to_page IS NOT NULL GROUP BY from_page, to_page
 )
 
 
-def session_funnel(ev: DataFrame, journeys: DataFrame) -> DataFrame:
+def session_funnel(ev: DataFrame, journeys: DataFrame, by_day: bool = False) -> DataFrame:
     """Per journey and step: sessions that visited the journey's pages in step order (other pages
     may come between), conversion from step 1 in percent, and drop-off from the previous step.
 
     Step k is reached at the session's earliest visit to page k that comes after the visit that
-    reached step k-1, in (time, id) order. Each step is one equi-join on (session, journey) and a
-    partial `min`, so the work is a fixed number of shuffles (the longest journey's length); AQE's
-    skew-join handling splits a hot session's visits across tasks.
+    reached step k-1, in (time, id) order. Visits to journey pages are written to the shared folder once; each
+    step joins its visits to how far each session has come and keeps the earliest. Joins and aggregations
+    share the keys (session, journey). With `by_day`, one funnel for each UTC day on which sessions
+    reached step 1 (column `date`).
     """
     steps = journeys.select("journey", "step", "page_path").dropDuplicates(["journey", "step"])
     max_steps = int(steps.agg(F.max("step")).first()[0] or 0)
     visits = ev.where(
         is_visit("event_type") & F.col("page_path").isNotNull() & F.col("session_id").isNotNull()
-    ).select("session_id", "page_path", event_order().alias("_at"))
-    candidates = visits.join(steps, "page_path")
-    reached = candidates.where(F.col("step") == 1).groupBy("session_id", "journey").agg(F.min("_at").alias("_at"))
-    counts = reached.groupBy("journey").agg(F.count(F.lit(1)).alias("sessions")).withColumn("step", F.lit(1))
+    ).select("session_id", "page_path", event_order().alias("at"))
+    found = visits.join(steps, "page_path").select("session_id", "journey", "step", "at")
+    found = stage(ev.sparkSession, found, "funnel-visits")
+
+    reached = (
+        found.where(F.col("step") == 1)
+        .groupBy("session_id", "journey")
+        .agg(F.min("at").alias("last_at"))
+        .withColumns({"date": utc_date("last_at.event_time"), "steps": F.lit(1)})
+    )
     for k in range(2, max_steps + 1):
-        later = candidates.where(F.col("step") == k).alias("c").join(
-            reached.alias("r"), ["session_id", "journey"]
-        ).where(F.col("c._at") > F.col("r._at"))
-        reached = later.groupBy("session_id", "journey").agg(F.min("c._at").alias("_at"))
-        counts = counts.unionByName(
-            reached.groupBy("journey").agg(F.count(F.lit(1)).alias("sessions")).withColumn("step", F.lit(k))
+        step_visits = found.where(F.col("step") == k).select("session_id", "journey", "at")
+        # A session that missed a step has no `last_at`, so no later visit counts for it.
+        reached = (
+            reached.join(step_visits, ["session_id", "journey"], "left")
+            .groupBy("session_id", "journey")
+            .agg(
+                F.min(F.when(F.col("at") > F.col("last_at"), F.col("at"))).alias("last_at"),
+                F.min("date").alias("date"),
+                F.max("steps").alias("steps"),
+            )
+            .withColumn("steps", F.col("steps") + F.col("last_at").isNotNull().cast("int"))
         )
-    table = steps.join(counts, ["journey", "step"], "left").withColumn(
+    day = ["date"] if by_day else []
+    counts = (
+        reached.withColumn("step", F.explode(F.sequence(F.lit(1), F.col("steps"))))
+        .groupBy(*day, "journey", "step")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    # Each day of a journey's sessions shows all the journey's steps.
+    wanted = counts.select("date", "journey").distinct().join(steps, "journey") if by_day else steps
+    table = wanted.join(counts, [*day, "journey", "step"], "left").withColumn(
         "sessions", F.coalesce(F.col("sessions"), F.lit(0)).cast("long")
     )
-    w = Window.partitionBy("journey").orderBy("step")
+    w = Window.partitionBy(*day, "journey").orderBy("step")
     first = F.first("sessions").over(w)
     previous = F.lag("sessions").over(w)
     return table.select(
+        *day,
         "journey",
         "step",
         "page_path",

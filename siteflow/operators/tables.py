@@ -5,6 +5,7 @@ orphans and cascading deletes, and key-based merges into stored tables.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,15 +53,20 @@ def check_constraints(log: DataFrame) -> DataFrame:
     return row.selectExpr(f"stack({len(checks)}, {stacked}) AS (rule, column, violations)")
 
 
-class ConstraintViolation(Exception):
-    """Raised when a table write would break the table's rules."""
+def offending_rows(log: DataFrame) -> DataFrame:
+    """Rows of the raw log that break a rule of their own, with the names of the rules in `broken`.
 
-
-def assert_no_violations(report: DataFrame) -> None:
-    """Raise `ConstraintViolation` listing the broken rules of a `check_constraints` report."""
-    broken = report.where(F.col("violations") > 0).collect()
-    if broken:
-        raise ConstraintViolation(", ".join(f"{r.rule}({r.column})={r.violations}" for r in broken))
+    Repeats of an event id aren't among them: archiving keeps one copy of each id.
+    """
+    rules = {
+        "not_null(event_id)": F.col("event_id").isNull(),
+        "not_null(event_type)": F.col("event_type").isNull(),
+        "not_null(event_time)": parse_event_time("event_time").isNull(),
+    }
+    for c, limit in EVENT_MAX_LENGTHS.items():
+        rules[f"max_length({c})"] = F.coalesce(F.char_length(c) > F.lit(limit), F.lit(False))
+    broken = F.filter(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]), lambda r: r.isNotNull())
+    return log.withColumn("broken", broken).where(F.size("broken") > 0)
 
 
 def conform_page_engagement(pe: DataFrame, now: datetime) -> DataFrame:
@@ -68,11 +74,26 @@ def conform_page_engagement(pe: DataFrame, now: datetime) -> DataFrame:
     return conform_table(pe, PAGE_ENGAGEMENT_SCHEMA, ["date", "page_path"], now)
 
 
-def find_events(ev: DataFrame, user_id: str, start: datetime, end: datetime) -> DataFrame:
-    """One user's events with start <= time < end. The day bound lets a date-partitioned table prune."""
+def _all_equal(wanted: dict[str, str | None]) -> Column:
+    given = [F.col(name) == F.lit(value) for name, value in wanted.items() if value is not None]
+    return reduce(lambda a, b: a & b, given, F.lit(True))
+
+
+def find_events(
+    ev: DataFrame,
+    start: datetime,
+    end: datetime,
+    user_id: str | None = None,
+    session_id: str | None = None,
+    event_type: str | None = None,
+) -> DataFrame:
+    """Events with start <= time < end, of one user, session or exact type where given.
+
+    The day bound lets a date-partitioned table prune.
+    """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     rows = ev.where(
-        (F.col("user_id") == F.lit(user_id))
+        _all_equal({"user_id": user_id, "session_id": session_id, "event_type": event_type})
         & F.col("date").between(utc_date(lo), utc_date(hi))
         & (F.col("event_time") >= lo)
         & (F.col("event_time") < hi)
@@ -80,12 +101,10 @@ def find_events(ev: DataFrame, user_id: str, start: datetime, end: datetime) ->
     return rows.select(*LOG_COLUMNS)
 
 
-def find_sessions(sessions: DataFrame, user_id: str, start: datetime, end: datetime) -> DataFrame:
-    """One user's stored sessions that started with start <= started_at < end."""
+def find_sessions(sessions: DataFrame, start: datetime, end: datetime, user_id: str | None = None) -> DataFrame:
+    """Stored sessions that started with start <= started_at < end, of one user where given."""
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    return sessions.where(
-        (F.col("user_id") == F.lit(user_id)) & (F.col("started_at") >= lo) & (F.col("started_at") < hi)
-    )
+    return sessions.where(_all_equal({"user_id": user_id}) & (F.col("started_at") >= lo) & (F.col("started_at") < hi))
 
 
 def orphan_sessions(sessions: DataFrame, users: DataFrame) -> DataFrame:
@@ -103,11 +122,6 @@ def delete_users(users: DataFrame, sessions: DataFrame, ids: DataFrame) -> tuple
     return kept_users, kept_sessions
 
 
-def date_range(table: DataFrame, start, end) -> DataFrame:
-    """Rows of a daily table with start <= date <= end."""
-    return table.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-
-
 # ---- Reference SQL (DuckDB) over views named after the input tables ----
 
 _DEDUPED = """

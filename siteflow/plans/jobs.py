@@ -120,6 +120,11 @@ def session_funnel(spark: SparkSession, base: str) -> DataFrame:
     return sessions.session_funnel(events(spark, base), load(spark, base, "journeys"))
 
 
+def daily_session_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """The journey funnel for each day on which sessions entered it, for a trend of conversions."""
+    return sessions.session_funnel(events(spark, base), load(spark, base, "journeys"), by_day=True)
+
+
 def page_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Page-to-page moves within sessions."""
     return sessions.page_transitions(events(spark, base))
@@ -249,8 +254,10 @@ def archive_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
-    """Rows of the log that would break each rule of the raw-events table."""
-    return tables.check_constraints(log_rows(spark, base))
+    """Rows of the log that would break each rule of the raw-events table; those rows are set aside in a table."""
+    log = log_rows(spark, base)
+    tables.offending_rows(log).write.parquet(f"{new_work_dir(spark, 'broken-rules')}/rows")
+    return tables.check_constraints(log)
 
 
 def conform_table(spark: SparkSession, base: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -261,13 +268,13 @@ def conform_table(spark: SparkSession, base: str, now: datetime = RUN_TIME) -> D
 def find_events(spark: SparkSession, base: str) -> DataFrame:
     """The probe user's raw events from 2024-05-10 up to 2024-05-12."""
     start, end = datetime(2024, 5, 10, tzinfo=timezone.utc), datetime(2024, 5, 12, tzinfo=timezone.utc)
-    return tables.find_events(events(spark, base), PROBE_USER, start, end)
+    return tables.find_events(events(spark, base), start, end, user_id=PROBE_USER)
 
 
 def find_sessions(spark: SparkSession, base: str) -> DataFrame:
     """The probe user's stored sessions that started in April 2024."""
     start, end = datetime(2024, 4, 1, tzinfo=timezone.utc), datetime(2024, 5, 1, tzinfo=timezone.utc)
-    return tables.find_sessions(_stored(spark, base, "stored_sessions", SESSIONS), PROBE_USER, start, end)
+    return tables.find_sessions(_stored(spark, base, "stored_sessions", SESSIONS), start, end, user_id=PROBE_USER)
 
 
 def orphan_sessions(spark: SparkSession, base: str) -> DataFrame:

@@ -5,35 +5,29 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from siteflow.operators import metrics
 from siteflow.sources.log import to_events
 from siteflow.sources.warehouse import CLICK_THROUGH_RATES, PAGE_ENGAGEMENT, SESSION_METRICS, merge_into
+from siteflow.sources.workspace import stage
+
 
 def refresh_metrics(spark: SparkSession, log: DataFrame, tables: dict[str, str], now: datetime) -> DataFrame:
     """Compute page engagement, session metrics and click-through rates from raw log rows and upsert
     each into its stored table (`tables` maps table name to path). Returns (table_name, row_count).
 
-    The log is scanned and parsed once into `daily_facts`, a repeat-free pre-aggregate that is the
-    only thing kept between the three tables. A failed merge raises and fails the run.
+    The log is scanned and parsed once; the columns that the metrics need are written to the shared folder,
+    and each metric reads its own from there. A failed merge raises and fails the run.
     """
-    facts = metrics.daily_facts(to_events(log)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        plan = [
-            (PAGE_ENGAGEMENT, metrics.page_engagement_from_facts(facts)),
-            (SESSION_METRICS, metrics.session_metrics_from_facts(facts)),
-            (CLICK_THROUGH_RATES, metrics.click_through_rates_from_facts(facts)),
-        ]
-        counts = []
-        for spec, fresh in plan:
-            fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-            counts.append((spec.name, fresh.count()))
-            merge_into(spark, fresh, spec, tables[spec.name], now)
-            fresh.unpersist()
-    finally:
-        facts.unpersist()
+    columns = ["date", "event_type", "user_id", "session_id", "page_path", "button_id"]
+    ev = stage(spark, to_events(log).select(*columns), "refresh-events")
+    plan = [
+        (PAGE_ENGAGEMENT, metrics.page_engagement(ev)),
+        (SESSION_METRICS, metrics.session_metrics(ev)),
+        (CLICK_THROUGH_RATES, metrics.click_through_rates(ev)),
+    ]
+    counts = [(spec.name, merge_into(spark, fresh, spec, tables[spec.name], now)) for spec, fresh in plan]
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 

@@ -1,10 +1,13 @@
 """The raw-event archive: one row per event id, partitioned by UTC day, appended incrementally.
 
-A day whose every row moved out keeps one all-null placeholder row (null event id), so the
-partition overwrite clears it; `read_archive` drops placeholders. Each call dedupes its input (earliest time per id), looks up the ids already archived with an
-inner join (which lets Spark broadcast a small incoming batch), appends new ids, and replaces an
-archived copy only when the incoming copy of that id comes first in `copy_order`. Intermediate results are staged
-in the shared folder before the archive is touched, so a retried or replayed call never doubles rows.
+Each call dedupes its input (earliest time per id) and looks up the ids already archived, reading only the id
+column of the archive; whole rows are read only for the ids found, on their days. New ids are appended, and an
+archived copy is replaced only when the incoming copy of that id comes first in `copy_order`. A day whose every
+row moved out keeps one all-null placeholder row (null event id), so the partition overwrite clears it;
+`read_archive` drops placeholders.
+
+What a call touches is written down before the archive changes, so a call repeated after a crash still knows
+the days and sessions that rows have left.
 """
 
 from __future__ import annotations
@@ -18,8 +21,6 @@ from siteflow.operators.tables import dedupe_events
 from siteflow.schema import ARCHIVE_SCHEMA, LOG_COLUMNS
 from siteflow.sources.workspace import new_work_dir, path_exists
 
-
-
 TOUCHED_SCHEMA = StructType([StructField("date", DateType()), StructField("session_id", StringType())])
 
 
@@ -38,19 +39,33 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*ARCHIVE_SCHEMA.fieldNames())
 
 
-def archive_events(spark: SparkSession, ev: DataFrame, path: str, stage: str | None = None) -> DataFrame:
+def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of a table partitioned by `date` that lie on `days`; only those partitions are read."""
+    # The filter holds for every day; Spark prunes a scan by a join only when the other side has one.
+    wanted = days.select("date").distinct().where(F.col("date") >= F.lit("0001-01-01").cast("date"))
+    return rows.join(wanted, "date", "left_semi")
+
+
+def archive_events(
+    spark: SparkSession, ev: DataFrame, path: str, stage: str | None = None, touched_path: str | None = None
+) -> DataFrame:
     """Add canonical events `ev` to the archive at `path`; return the (date, session_id) pairs touched.
 
-    Touched pairs are those of every incoming row (even ids already archived, so a replay after a
-    crash still reports them) plus those an earlier copy moved out of. `stage` is a fresh folder in
-    the shared file system for intermediate results (one is made when not given).
+    Touched pairs are those of every incoming row (even ids already archived) plus those an earlier copy
+    moved out of. They are added to `touched_path` before the archive changes; give a repeated call the same
+    folder, and it returns the pairs of every attempt. `stage` is a fresh folder in the shared file system for
+    intermediate results. Both default to new folders.
     """
     stage = stage or new_work_dir(spark, "archive-stage")
+    touched_path = touched_path or f"{stage}/touched"
     # The deduped input depends only on `ev`, never on the archive, so a lost cached block is
     # simply recomputed; what depends on the archive (`matches`) is written to the stage folder.
     fresh = dedupe_events(ev, keep_date=True).persist(StorageLevel.MEMORY_AND_DISK)
 
-    archived = read_archive(spark, path).select(
+    ids = read_archive(spark, path).select("event_id", "date")
+    ids.join(fresh.select("event_id"), "event_id").write.parquet(f"{stage}/found")
+    found = spark.read.schema("event_id STRING, date DATE").parquet(f"{stage}/found")
+    archived = on_days(read_archive(spark, path), found).select(
         "event_id",
         copy_order().alias("old_key"),
         F.col("date").alias("old_date"),
@@ -58,7 +73,7 @@ def archive_events(spark: SparkSession, ev: DataFrame, path: str, stage: str | N
     )
     matches = archived.join(fresh.select("event_id", copy_order().alias("new_key")), "event_id")
     matches.write.parquet(f"{stage}/matches")
-    matches = spark.read.parquet(f"{stage}/matches")
+    matches = spark.read.schema(matches.schema).parquet(f"{stage}/matches")
 
     to_add = (
         fresh.join(matches.select("event_id", "old_key"), "event_id", "left")
@@ -68,31 +83,22 @@ def archive_events(spark: SparkSession, ev: DataFrame, path: str, stage: str | N
     replaced = matches.where(F.col("new_key") < F.col("old_key")).select("event_id", "old_date", "old_session")
     old_days = replaced.select(F.col("old_date").alias("date")).distinct()
 
+    moved_out = replaced.select(F.col("old_date").alias("date"), F.col("old_session").alias("session_id"))
+    fresh.select("date", "session_id").union(moved_out).distinct().write.mode("append").parquet(touched_path)
+
     if not replaced.isEmpty():
-        kept = (
-            read_archive(spark, path)
-            .join(old_days, "date", "left_semi")
-            .join(replaced.select("event_id"), "event_id", "left_anti")
-        )
+        kept = on_days(read_archive(spark, path), old_days).join(replaced.select("event_id"), "event_id", "left_anti")
         rewrite = kept.unionByName(to_add.join(old_days, "date", "left_semi"))
-        emptied = old_days.join(rewrite.select("date").distinct(), "date", "left_anti")
-        holders = emptied.select(
+        holders = old_days.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in ARCHIVE_SCHEMA.fields if f.name != "date"], "date"
         )
-        rewrite = rewrite.unionByName(holders)
-        rewrite.write.parquet(f"{stage}/rewrite")
-        spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{stage}/rewrite").repartitionByRange("date", "event_id").write.mode(
+        rewrite.unionByName(holders).write.parquet(f"{stage}/rewrite")
+        spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{stage}/rewrite").hint("rebalance", "date").write.mode(
             "overwrite"
-        ).option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("date").parquet(path)
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
         to_add = to_add.join(old_days, "date", "left_anti")
 
-    # Range-partitioning by (date, id) gives each task a contiguous run of days: few files per day,
-    # and a large day still spreads over several tasks.
-    to_add.repartitionByRange("date", "event_id").write.mode("append").partitionBy("date").parquet(path)
-    moved_out = replaced.select(F.col("old_date").alias("date"), F.col("old_session").alias("session_id"))
-    touched = fresh.select("date", "session_id").union(moved_out).distinct()
-    touched.write.parquet(f"{stage}/touched")
+    # Rebalancing by day gives few files per day, and a large day still spreads over several tasks.
+    to_add.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path)
     fresh.unpersist()
-    return spark.read.schema(TOUCHED_SCHEMA).parquet(f"{stage}/touched")
+    return spark.read.schema(TOUCHED_SCHEMA).parquet(touched_path)

@@ -12,11 +12,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from siteflow.operators.merge import conform_to, merge_rows
-from pyspark.sql.types import IntegerType, StructField
-
 from siteflow.schema import (
     CLICK_RATES_SCHEMA,
     PAGE_ENGAGEMENT_SCHEMA,
@@ -57,7 +55,7 @@ SESSIONS = TableSpec("sessions", SESSIONS_SCHEMA, ["session_id"], "bucket", Fals
 def create_table(rows: DataFrame, spec: TableSpec, path: str) -> None:
     """Write `rows` as a new stored table at `path` (fails if it exists)."""
     rows = spec.with_partition(conform_to(rows, spec.schema))
-    rows.repartition(spec.partition).write.mode("errorifexists").partitionBy(spec.partition).parquet(path)
+    rows.hint("rebalance", spec.partition).write.mode("errorifexists").partitionBy(spec.partition).parquet(path)
 
 
 def read_table(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
@@ -73,8 +71,8 @@ def read_range(spark: SparkSession, spec: TableSpec, path: str, start, end) -> D
     return read_table(spark, spec, path).where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
-def merge_into(spark: SparkSession, fresh: DataFrame, spec: TableSpec, path: str, now: datetime) -> None:
-    """Upsert `fresh` rows into the stored table at `path` by the spec's key (null-safe).
+def merge_into(spark: SparkSession, fresh: DataFrame, spec: TableSpec, path: str, now: datetime) -> int:
+    """Upsert `fresh` rows into the stored table at `path` by the spec's key (null-safe); return their count.
 
     Only partitions that receive fresh rows are read, restaged and overwritten. Errors raise.
     """
@@ -92,9 +90,9 @@ def merge_into(spark: SparkSession, fresh: DataFrame, spec: TableSpec, path: str
     staging = new_work_dir(spark, f"stage-{spec.name}")
     spec.with_partition(merged).write.parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
-    # One writer per touched partition keeps each day (or bucket) to one file; metric and entity
-    # rows per partition are small next to the events they summarise.
-    staged.repartition(spec.partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    # Rebalancing keeps a partition in few files and splits a large one over several tasks.
+    staged.hint("rebalance", spec.partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         spec.partition
     ).parquet(path)
     remove_own_dir(spark, staging)
+    return fresh_rows.count()

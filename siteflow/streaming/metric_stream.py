@@ -3,9 +3,10 @@
 Each micro-batch is archived first (one row per event id, replays add nothing), then only what the
 batch touched is recomputed from the archive: the days of its events for daily tables, its
 sessions for the sessions table, and those sessions' start days (before and after) for measured
-session metrics. Late events of any age restate their own day; nothing else is rewritten. The
-touched days and sessions come from the incoming batch, not from what the archive kept, so a batch
-replayed after a crash between archiving and recomputing still restates its days.
+session metrics. Late events of any age restate their own day; nothing else is rewritten.
+
+A batch replayed after a crash at any write ends with the same tables: the days and sessions it touches are
+written down, under its batch id, before the archive changes, and the sessions' earlier versions stay stored.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siteflow.functions.time import utc_date
 from siteflow.operators import metrics, sessions
-from siteflow.sources.archive import archive_events, read_archive
+from siteflow.sources.archive import archive_events, on_days, read_archive
 from siteflow.sources.log import empty_events, to_events, unusable_time_rows
 from siteflow.sources.workspace import new_work_dir, remove_own_dir
-from siteflow.streaming.restate import read_restated, restate_daily, restate_keys
+from siteflow.streaming.restate import add_session_versions, read_daily, read_sessions, restate_daily, version_days
 
 DAILY = {
     "page_engagement": metrics.page_engagement,
@@ -46,45 +47,43 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, outputs: tuple[str
         unusable_time_rows(raw).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch").parquet(table_path(root, "quarantine"))
-        touched = archive_events(spark, to_events(raw), table_path(root, "archive"), f"{stage}/archive")
+        touched = archive_events(
+            spark,
+            to_events(raw),
+            table_path(root, "archive"),
+            stage=f"{stage}/archive",
+            touched_path=f"{table_path(root, 'touched')}/batch={batch_id}",
+        )
         daily = [name for name in outputs if name in DAILY]
         if daily:
-            # The filter holds for every day; Spark prunes the archive scan only by a side that has one.
-            days = touched.select("date").distinct().where(F.col("date") >= F.lit("0001-01-01").cast("date"))
-            rows = read_archive(spark, table_path(root, "archive")).join(days, "date", "left_semi")
+            days = touched.select("date").distinct()
+            rows = on_days(read_archive(spark, table_path(root, "archive")), days)
             for name in daily:
-                restate_daily(spark, DAILY[name](rows), days, table_path(root, name))
+                restate_daily(DAILY[name](rows), days, table_path(root, name))
         if SESSIONS in outputs or MEASURED in outputs:
-            _restate_sessions(spark, touched, root, stage, MEASURED in outputs)
+            _restate_sessions(spark, touched, batch_id, root, stage, MEASURED in outputs)
     finally:
         raw.unpersist()
     remove_own_dir(spark, stage)
 
 
-def _restate_sessions(spark: SparkSession, touched: DataFrame, root: str, stage: str, measured: bool) -> None:
+def _restate_sessions(spark: SparkSession, touched: DataFrame, batch_id: int, root: str, stage: str, measured: bool) -> None:
+    table, schema = table_path(root, SESSIONS), output_schema(spark, SESSIONS)
     keys = touched.where(F.col("session_id").isNotNull()).select("session_id").distinct()
-    rows = read_archive(spark, table_path(root, "archive")).join(keys, "session_id", "left_semi")
-    fresh = sessions.sessions_table(rows)
-    table = table_path(root, SESSIONS)
-    schema = fresh.schema
-    if measured:
-        before = read_restated(spark, table, schema, "bucket").join(keys, "session_id", "left_semi")
-        before.select(utc_date("started_at").alias("date")).distinct().write.parquet(f"{stage}/days_before")
-    restate_keys(spark, fresh, keys, "session_id", table, f"{stage}/sessions")
+    stored = read_sessions(spark, table, schema, keys=keys, before_batch=batch_id)
+    stored.select("session_id", utc_date("started_at").alias("date"), utc_date("ended_at").alias("last_date")).write.parquet(
+        f"{stage}/before"
+    )
+    before = spark.read.schema("session_id STRING, date DATE, last_date DATE").parquet(f"{stage}/before")
+    # All events of the touched sessions lie on the batch's days or within the sessions' stored spans.
+    spans = before.select("date", "last_date").distinct().select(F.explode(F.sequence("date", "last_date")).alias("date"))
+    days = touched.select("date").union(spans).distinct()
+    rows = on_days(read_archive(spark, table_path(root, "archive")), days).join(keys, "session_id", "left_semi")
+    add_session_versions(sessions.sessions_table(rows), before, batch_id, table)
     if measured:
-        after = read_restated(spark, table, schema, "bucket").join(keys, "session_id", "left_semi")
-        days = (
-            spark.read.schema("date DATE").parquet(f"{stage}/days_before")
-            .union(after.select(utc_date("started_at").alias("date")))
-            .distinct()
-        )
-        starting = (
-            read_restated(spark, table, schema, "bucket")
-            .withColumn("date", utc_date("started_at"))
-            .join(days, "date", "left_semi")
-            .drop("date")
-        )
-        restate_daily(spark, sessions.session_metrics_measured(starting), days, table_path(root, MEASURED))
+        start_days = version_days(spark, table, schema, batch_id)
+        starting = read_sessions(spark, table, schema, days=start_days)
+        restate_daily(sessions.session_metrics_measured(starting), start_days, table_path(root, MEASURED))
 
 
 def stream_metrics(
@@ -94,7 +93,10 @@ def stream_metrics(
     outputs: tuple[str, ...] = ALL_OUTPUTS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the incremental refresh over a stream of raw log rows (`trigger` as in `stream_to_log`)."""
+    """Start the incremental refresh over a stream of raw log rows (`trigger` as in `stream_to_log`).
+
+    `root` and `checkpoint` belong together: a new checkpoint needs a new root.
+    """
     writer = log_stream.writeStream.foreachBatch(lambda df, bid: refresh_batch(df, bid, root, outputs)).option(
         "checkpointLocation", checkpoint
     )
@@ -104,9 +106,9 @@ def stream_metrics(
 
 
 def read_output(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """An output table of the refresh, without placeholders."""
-    partition = "bucket" if name == SESSIONS else "date"
-    return read_restated(spark, table_path(root, name), schema, partition)
+    """An output table of the refresh, as its readers see it."""
+    read = read_sessions if name == SESSIONS else read_daily
+    return read(spark, table_path(root, name), schema)
 
 
 def output_schema(spark: SparkSession, name: str):

@@ -1,16 +1,16 @@
-"""Live monitors over the event stream: per-type counts, open sessions, and redelivery removal."""
+"""Live monitors over the event stream: per-type counts, open sessions, and redelivery removal.
 
-from __future__ import annotations
+None of them loses an event that arrives late.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from siteflow.functions.events import PAGE_VISITED, SESSION_ENDED
+from siteflow.functions.events import SESSION_ENDED, is_type, is_visit
+from siteflow.sources.workspace import path_exists
 
 
 def stream_type_counts(log_stream: DataFrame, path: str, checkpoint: str, every: str | None = "30 seconds", available_now: bool = False) -> StreamingQuery:
@@ -31,64 +31,86 @@ def read_type_counts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("event_type STRING, events BIGINT").parquet(path)
 
 
-LIVE_SCHEMA = (
-    "session_id STRING, user_id STRING, current_page STRING, pages_visited BIGINT, "
-    "last_event_time TIMESTAMP, active BOOLEAN"
+_TRACKED = (
+    "session_id STRING, user STRUCT<at: TIMESTAMP, value: STRING>, page STRUCT<at: TIMESTAMP, value: STRING>, "
+    "pages_visited BIGINT, last_event_time TIMESTAMP, ended BOOLEAN, batch BIGINT, slot INT"
 )
-_LIVE_COLUMNS = ["session_id", "user_id", "current_page", "pages_visited", "last_event_time", "active"]
-_STATE_SCHEMA = "user_id STRING, current_page STRING, pages_visited BIGINT, last_event_ms BIGINT"
-
-
-def _track_session(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, timeout_ms: int) -> Iterator[pd.DataFrame]:
-    (session_id,) = key
-    if state.hasTimedOut:
-        user, page, visits, last_ms = state.get
-        state.remove()
-        yield pd.DataFrame([[session_id, user, page, visits, pd.Timestamp(last_ms, unit="ms"), False]], columns=_LIVE_COLUMNS)
-        return
-    user, page, visits, last_ms = state.get if state.exists else (None, None, 0, None)
-    ended = False
-    for pdf in batches:
-        pdf = pdf.sort_values("event_time", kind="stable")
-        for row in pdf.itertuples(index=False):
-            ms = int(pd.Timestamp(row.event_time).value // 1_000_000)
-            if last_ms is None or ms >= last_ms:
-                last_ms = ms
-                if row.user_id is not None:
-                    user = row.user_id
-                if row.page_path is not None:
-                    page = row.page_path
-            if row.event_type == PAGE_VISITED:
-                visits += 1
-            if row.event_type == SESSION_ENDED:
-                ended = True
-    out = [[session_id, user, page, visits, pd.Timestamp(last_ms, unit="ms"), not ended]]
-    if ended:
-        state.remove()
-    else:
-        state.update((user, page, visits, last_ms))
-        state.setTimeoutTimestamp(max(last_ms + timeout_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=_LIVE_COLUMNS)
-
-
-def live_sessions(events_stream: DataFrame, timeout: str = "30 minutes", timeout_ms: int = 30 * 60 * 1000) -> DataFrame:
-    """Per open session: its user, current page, pages visited and last event time, updated as
-    events arrive; a session leaves (active = false) on its end marker or after `timeout` without
-    events, measured in event time. State per session is a few fields, never its event list."""
-    keyed = events_stream.where(F.col("session_id").isNotNull()).withWatermark("event_time", timeout)
-    return keyed.select("session_id", "user_id", "page_path", "event_type", "event_time").groupBy(
-        "session_id"
-    ).applyInPandasWithState(
-        lambda k, it, st: _track_session(k, it, st, timeout_ms),
-        LIVE_SCHEMA,
-        _STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
+
+
+def _latest_value(column: str):
+    value = F.struct(F.col("event_time").alias("at"), F.col(column).alias("value"))
+    return F.when(F.col(column).isNotNull(), value)
+
+
+def track_sessions(batch: DataFrame, batch_id: int, path: str, timeout: str = "30 minutes") -> None:
+    """Bring the open-sessions table at `path` up to date with one micro-batch of canonical events.
+
+    Events and the stored sessions go through one aggregation by session, combined before the shuffle, so
+    neither their order nor a hot session matters. A session is forgotten when `timeout` has passed, in event
+    time, between its last event and the newest event of all; until then an ended one is remembered, so that
+    its late events don't open it again. Two snapshots are kept in turn, which lets a batch be replayed.
+    """
+    spark = batch.sparkSession
+    rows = batch.where(F.col("session_id").isNotNull()).select(
+        "session_id",
+        _latest_value("user_id").alias("user"),
+        _latest_value("page_path").alias("page"),
+        is_visit("event_type").cast("long").alias("pages_visited"),
+        F.col("event_time").alias("last_event_time"),
+        is_type("event_type", SESSION_ENDED).alias("ended"),
     )
+    if path_exists(spark, path):
+        stored = spark.read.schema(_TRACKED).parquet(path)
+        stored = stored.where((F.col("slot") == (batch_id + 1) % 2) & (F.col("batch") == batch_id - 1))
+        rows = rows.unionByName(stored.select(*rows.columns))
+    newest = rows.select(F.max("last_event_time")).scalar()
+    # The row without a session carries the newest time on, and marks the snapshot when no session is open.
+    clock = spark.range(1).select(F.lit(None).cast("string").alias("session_id"), newest.alias("last_event_time"))
+    tracked = (
+        rows.where(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(
+            F.max("user").alias("user"),
+            F.max("page").alias("page"),
+            F.sum("pages_visited").alias("pages_visited"),
+            F.max("last_event_time").alias("last_event_time"),
+            F.bool_or("ended").alias("ended"),
+        )
+        .where(F.col("last_event_time") >= newest - F.expr(f"INTERVAL {timeout}"))
+        .unionByName(clock, allowMissingColumns=True)
+    )
+    tracked.withColumns({"batch": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % 2)}).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("slot").parquet(path)
 
 
-def dedupe_stream(events_stream: DataFrame, within: str = "1 hour") -> DataFrame:
-    """Drop redelivered events (same event id) that arrive within `within` of the first copy, in event time."""
-    return events_stream.where(F.col("event_id").isNotNull()).withWatermark("event_time", within).dropDuplicatesWithinWatermark(
-        ["event_id"]
+def live_sessions(
+    events_stream: DataFrame, path: str, checkpoint: str, timeout: str = "30 minutes", trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the table of open sessions at `path` current from a stream of canonical events."""
+    writer = events_stream.writeStream.foreachBatch(lambda df, bid: track_sessions(df, bid, path, timeout)).option(
+        "checkpointLocation", checkpoint
     )
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def read_live_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Open sessions now: user and page last seen, pages visited and time of the last event."""
+    stored = spark.read.schema(_TRACKED).parquet(path)
+    latest = stored.where(F.col("batch") == stored.select(F.max("batch")).scalar())
+    return latest.where(F.col("session_id").isNotNull() & ~F.col("ended")).select(
+        "session_id",
+        F.col("user.value").alias("user_id"),
+        F.col("page.value").alias("current_page"),
+        "pages_visited",
+        "last_event_time",
+    )
+
+
+def dedupe_stream(events_stream: DataFrame, within: str = "1 hour") -> DataFrame:
+    """Drop redelivered events (same event id) that arrive within `within` of the first copy.
+
+    The window runs on arrival time, not event time: an event is never too late to be kept, however old it is.
+    """
+    arriving = events_stream.where(F.col("event_id").isNotNull()).withColumn("_arrived", F.current_timestamp())
+    return arriving.withWatermark("_arrived", within).dropDuplicatesWithinWatermark(["event_id"]).drop("_arrived")

@@ -1,86 +1,106 @@
-"""Restating derived tables: replace every row of the touched partitions with freshly computed rows.
+"""Restating derived tables from a stream, so that a micro-batch replayed after a crash gives the same tables.
 
-Derived rows are summaries (a day's pages, a bucket's sessions), so each touched partition is
-written by one task as one file.
+Daily tables are partitioned by `date`. Each touched day is overwritten with its fresh rows and one
+placeholder row, which clears a day that has no rows left; readers drop placeholders.
 
-A derived table is partitioned by `date` (daily tables) or by `bucket`, a hash of its key (entity
-tables). Only touched partitions are rewritten. A touched partition that ends up with no rows gets
-one placeholder row, so the overwrite still clears it; readers drop placeholders.
+The sessions table is only ever added to: every micro-batch writes the new versions of the sessions it
+touched into partitions of its own, by batch id and the session's start day. Readers take a session's latest
+version. A session that leaves a start day gets an entry there that says so. One table belongs to one
+stream checkpoint, because batch ids order the versions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
 
+from siteflow.functions.time import utc_date
+from siteflow.sources.archive import on_days
 from siteflow.sources.workspace import path_exists
 
 PLACEHOLDER = "placeholder"
-BUCKETS = 64
 
 
-def bucket_of(key: str, buckets: int = BUCKETS):
-    """Hash bucket of a key column."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def _overwrite_touched(rows: DataFrame, path: str, *partition_by: str) -> None:
+    # Rebalancing keeps a day in few files and still splits a large day over several tasks.
+    rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *partition_by
+    ).parquet(path)
 
 
-def _stored_schema(schema: StructType, partition: str) -> StructType:
-    fields = list(schema.fields) + [StructField(PLACEHOLDER, BooleanType())]
-    if partition == "bucket":
-        fields.append(StructField("bucket", IntegerType()))
-    return StructType(fields)
-
-
-def restate_daily(spark: SparkSession, fresh: DataFrame, days: DataFrame, path: str) -> None:
+def restate_daily(fresh: DataFrame, days: DataFrame, path: str) -> None:
     """Overwrite the `days` partitions (column `date`) of the daily table at `path` with `fresh`.
 
     `fresh` must hold every row of those days and must not be computed from this table, so the
     overwrite can write it directly.
     """
-    cols = fresh.columns
-    rows = fresh.withColumn(PLACEHOLDER, F.lit(False))
-    empty_days = days.join(fresh.select("date").distinct(), "date", "left_anti")
-    holders = empty_days.select(
-        *[F.col("date") if c == "date" else F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in cols],
+    holders = days.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in fresh.schema if f.name != "date"],
+        "date",
         F.lit(True).alias(PLACEHOLDER),
     )
-    rows.unionByName(holders).repartition("date").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("date").parquet(path)
+    _overwrite_touched(fresh.withColumn(PLACEHOLDER, F.lit(False)).unionByName(holders), path, "date")
+
+
+def read_daily(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A restated daily table without placeholders, in `schema` column order (empty if never written)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(StructType(schema.fields + [StructField(PLACEHOLDER, BooleanType())])).parquet(path)
+    return rows.where(~F.col(PLACEHOLDER)).select(*schema.fieldNames())
+
+
+def _versions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    extra = [StructField("live", BooleanType()), StructField("batch", LongType()), StructField("date", DateType())]
+    stored = StructType(schema.fields + extra)
+    return spark.read.schema(stored).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], stored)
 
 
-def restate_keys(spark: SparkSession, fresh: DataFrame, keys: DataFrame, key: str, path: str, stage: str) -> None:
-    """Replace the rows of the given `keys` in the bucketed table at `path` with `fresh` rows.
+def add_session_versions(fresh: DataFrame, before: DataFrame, batch_id: int, path: str) -> None:
+    """Add the `fresh` rows of the touched sessions as versions of batch `batch_id`.
 
-    Rows of other keys in the touched buckets are carried over unchanged; a key in `keys` with no
-    fresh row disappears.
+    `before` holds (session_id, date) of their versions before this batch. Each gets an entry that ends it,
+    which a fresh version on the same start day outranks.
     """
-    cols = fresh.columns
-    schema = _stored_schema(fresh.schema, "bucket")
-    touched = keys.select(bucket_of(key).alias("bucket")).distinct()
-    new_rows = fresh.withColumn(PLACEHOLDER, F.lit(False)).withColumn("bucket", bucket_of(key))
-    if path_exists(spark, path):
-        current = (
-            spark.read.schema(schema)
-            .parquet(path)
-            .join(touched, "bucket", "left_semi")
-            .where(~F.col(PLACEHOLDER))
-            .join(keys.select(key), key, "left_anti")
-        )
-        new_rows = current.select(*schema.fieldNames()).unionByName(new_rows.select(*schema.fieldNames()))
-    empty = touched.join(new_rows.select("bucket").distinct(), "bucket", "left_anti")
-    holders = empty.select(
-        *[F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in cols], F.lit(True).alias(PLACEHOLDER), "bucket"
+    rows = fresh.withColumns({"live": F.lit(True), "date": utc_date("started_at")})
+    ended = before.select(
+        "session_id",
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in fresh.schema if f.name != "session_id"],
+        F.lit(False).alias("live"),
+        "date",
     )
-    new_rows.select(*schema.fieldNames()).unionByName(holders).write.parquet(stage)
-    staged = spark.read.schema(schema).parquet(stage)
-    staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    versions = rows.unionByName(ended).withColumn("batch", F.lit(batch_id).cast("long"))
+    _overwrite_touched(versions, path, "batch", "date")
 
 
-def read_restated(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
-    """A restated table without placeholders, in `schema` column order (empty if never written)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(_stored_schema(schema, partition)).parquet(path)
-    return rows.where(~F.col(PLACEHOLDER)).select(*schema.fieldNames())
+def version_days(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
+    """Start days, old and new, of the sessions that batch `batch_id` touched."""
+    return _versions(spark, path, schema).where(F.col("batch") == F.lit(batch_id)).select("date").distinct()
+
+
+def read_sessions(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    days: DataFrame | None = None,
+    keys: DataFrame | None = None,
+    before_batch: int | None = None,
+) -> DataFrame:
+    """The latest version of each session, in `schema` column order.
+
+    `days` (column `date`) limits the read to sessions that start on those days, `keys` to the given session
+    ids, and `before_batch` to what was stored before that batch.
+    """
+    rows = _versions(spark, path, schema)
+    if before_batch is not None:
+        rows = rows.where(F.col("batch") < F.lit(before_batch))
+    if days is not None:
+        rows = on_days(rows, days)
+    if keys is not None:
+        rows = rows.join(keys.select("session_id"), "session_id", "left_semi")
+    values = [c for c in schema.fieldNames() if c != "session_id"]
+    latest = rows.groupBy("date", "session_id").agg(
+        F.max(F.struct("batch", "live", *values)).alias("v")
+    )
+    return latest.where(F.col("v.live")).select(*["session_id" if c == "session_id" else f"v.{c}" for c in schema.fieldNames()])

@@ -147,19 +147,3 @@ def test_time_rule_reads_offsets_and_skips_bad_times(spark):
         "b": (ts("2024-05-03 23:30:00"), dt.date(2024, 5, 3)),
         "c": (ts("2024-05-03 23:30:00.5"), dt.date(2024, 5, 3)),
     }
-
-
-def test_daily_tables_from_facts_equal_direct(golden_log, spark, data_dir):
-    import os
-
-    from siteflow.plans.tables import events
-
-    for ev in (to_events(golden_log), events(spark, os.path.join(data_dir, "sf0.001"))):
-        facts = metrics.daily_facts(ev)
-        for direct, derived in (
-            (metrics.page_engagement(ev), metrics.page_engagement_from_facts(facts)),
-            (metrics.session_metrics(ev), metrics.session_metrics_from_facts(facts)),
-            (metrics.click_through_rates(ev), metrics.click_through_rates_from_facts(facts)),
-        ):
-            assert direct.columns == derived.columns
-            assert direct.exceptAll(derived).isEmpty() and derived.exceptAll(direct).isEmpty()

@@ -54,7 +54,7 @@ def test_lookup_prunes_archive_days(spark, folder, scratch):
     path = f"{scratch}/archive"
     archive.archive_events(spark, events(spark, folder), path)
     start, end = dt.datetime(2024, 5, 10, tzinfo=dt.timezone.utc), dt.datetime(2024, 5, 12, tzinfo=dt.timezone.utc)
-    text = plan(tables.find_events(archive.read_archive(spark, path), "user_uptime_probe", start, end))
+    text = plan(tables.find_events(archive.read_archive(spark, path), start, end, user_id="user_uptime_probe"))
     assert "PartitionFilters: [isnotnull(date" in text and "date#" in text
     assert "EqualTo(user_id,user_uptime_probe)" in text
 
@@ -62,3 +62,15 @@ def test_lookup_prunes_archive_days(spark, folder, scratch):
 def test_aggregations_are_partial_before_exchange(spark, folder):
     text = plan(jobs.sessions_table(spark, folder))
     assert "partial_min_by" in text or "partial_min" in text
+
+
+def test_touched_days_prune_the_archive(spark, folder, scratch):
+    path = f"{scratch}/archive"
+    archive.archive_events(spark, events(spark, folder), path)
+    days = spark.createDataFrame([(dt.date(2024, 5, 10),)], "date DATE")
+    assert "dynamicpruning" in plan(archive.on_days(archive.read_archive(spark, path), days))
+
+
+def test_funnel_reads_the_log_once(spark, folder):
+    # The result reads only the staged visits; the one pass over the log has run by then.
+    assert "event_log" not in plan(jobs.session_funnel(spark, folder))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import shutil
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from siteflow.operators import metrics, sessions, topic
+from siteflow.operators.tables import dedupe_events
 from siteflow.schema import LOG_SCHEMA, TOPIC_SCHEMA
-from siteflow.sources.archive import archive_events
 from siteflow.sources.log import to_events
 from siteflow.sources.topic import topic_file_stream
 from siteflow.streaming import log_stream, metric_stream, monitors
@@ -64,13 +67,67 @@ def test_late_event_restates_only_its_day_and_redelivery_counts_once(spark, gold
     assert got[("/pricing", "buy")] == 2
 
 
-def test_replay_after_crash_between_archive_and_restatement(spark, golden_log, scratch):
-    landing, root, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
-    # The crashed attempt archived the whole log but restated nothing.
-    archive_events(spark, to_events(golden_log), metric_stream.table_path(root, "archive"))
-    _feed(golden_log, landing)
-    _refresh(spark, landing, root, ck, ("page_engagement",))
-    _same(_output(spark, root, "page_engagement"), metrics.page_engagement(to_events(golden_log)))
+class Crash(Exception):
+    """Stands for the loss of the job at a write."""
+
+
+def _crash_at_write(monkeypatch, n):
+    """Make the n-th Parquet write from now on fail (counting from 0)."""
+    write, calls = DataFrameWriter.parquet, iter(range(1000))
+
+    def failing(self, *args, **kwargs):
+        if next(calls) == n:
+            raise Crash
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+
+
+def test_replay_after_a_crash_at_any_write_equals_the_batch_result(spark, golden_log, scratch, monkeypatch):
+    outputs = ("page_engagement", "sessions", "session_metrics_measured")
+    metric_stream.refresh_batch(golden_log, 0, f"{scratch}/base", outputs)
+    # Earlier copies move the only events of a day and the start of a session to other days; one is new.
+    moved = spark.createDataFrame(
+        [
+            ("e21", "2023-12-30T10:00:00+00:00", "page_visited", "u3", "s3", "/home", None, "{}"),
+            ("e10", "2023-12-31T10:00:00+00:00", "page_visited", "u1", "s2", "/home", None, "{}"),
+            ("e99", "2024-01-03T10:00:00+00:00", "page_visited", "u9", "s9", "/new", None, "{}"),
+        ],
+        LOG_SCHEMA,
+    )
+    everything = dedupe_events(to_events(golden_log.unionByName(moved)), keep_date=True).persist()
+    table = sessions.sessions_table(everything)
+    expected = {
+        "page_engagement": metrics.page_engagement(everything),
+        "sessions": table,
+        "session_metrics_measured": sessions.session_metrics_measured(table),
+    }
+    crashes = 0
+    for n in range(3, 20):
+        root = f"{scratch}/crash-{n}"
+        shutil.copytree(f"{scratch}/base", root)
+        with monkeypatch.context() as patch:
+            _crash_at_write(patch, n)
+            try:
+                metric_stream.refresh_batch(moved, 1, root, outputs)
+            except Crash:
+                crashes += 1
+            else:
+                break
+        metric_stream.refresh_batch(moved, 1, root, outputs)
+        for name in outputs:
+            _same(_output(spark, root, name), expected[name])
+    assert crashes >= 7
+
+
+def test_untouched_sessions_are_not_rewritten(spark, golden_log, scratch):
+    metric_stream.refresh_batch(golden_log, 0, scratch, ("sessions",))
+    stored = sorted(glob.glob(f"{scratch}/sessions/**/*.parquet", recursive=True))
+    late = spark.createDataFrame([("e98", "2024-01-01T10:00:30+00:00", "page_visited", "u1", "s1", "/x", None, "{}")], LOG_SCHEMA)
+    metric_stream.refresh_batch(late, 1, scratch, ("sessions",))
+    assert set(stored) <= set(glob.glob(f"{scratch}/sessions/**/*.parquet", recursive=True))
+    new = spark.read.parquet(f"{scratch}/sessions").where("batch = 1")
+    assert {r.session_id for r in new.collect()} == {"s1"}
 
 
 def test_late_event_moves_session_start_day(spark, golden_log, scratch):
@@ -129,3 +186,27 @@ def test_type_counts_and_dedupe_stream(spark, golden_log, scratch):
     q = deduped.writeStream.format("parquet").option("path", f"{scratch}/dd").option("checkpointLocation", f"{scratch}/ck2").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.read.parquet(f"{scratch}/dd").count() == 22
+
+
+def test_no_event_is_too_late_for_the_monitors(spark, scratch):
+    """Rows come in an order of arrival in which some are days older than those before them."""
+    arrivals = [
+        [("a", "2024-05-10 12:00:00", "page_visited", "u1", "s1", "/a"), ("b", "2024-05-10 12:05:00", "page_visited", "u2", "s2", "/b")],
+        [("c", "2024-05-01 08:00:00", "page_visited", "u3", "s3", "/c"), ("a", "2024-05-10 12:00:00", "page_visited", "u1", "s1", "/a")],
+        [("d", "2024-05-10 11:50:00", "page_visited", "u1", "s1", "/old"), ("e", "2024-05-10 12:20:00", "session_ended", "u2", "s2", None)],
+        [("f", "2024-05-10 12:06:00", "page_visited", "u2", "s2", "/late"), ("g", "2024-05-02 08:00:00", "page_visited", None, None, None)],
+    ]
+    for rows in arrivals:
+        full = [(*r, None, "{}") for r in rows]
+        _feed(spark.createDataFrame(full, LOG_SCHEMA), f"{scratch}/in")
+    stream = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{scratch}/in")
+    ev = to_events(stream)
+    deduped = monitors.dedupe_stream(ev).writeStream.format("parquet").option("path", f"{scratch}/dd")
+    deduped.option("checkpointLocation", f"{scratch}/ck1").trigger(availableNow=True).start().awaitTermination()
+    assert sorted(r.event_id for r in spark.read.parquet(f"{scratch}/dd").collect()) == list("abcdefg")
+
+    monitors.live_sessions(ev, f"{scratch}/open", f"{scratch}/ck2", trigger={"availableNow": True}).awaitTermination()
+    # s1: its latest page stays though an older one came later, and the redelivery is a visit again; s2 has
+    # ended, and a late event doesn't open it again; s3 was silent for too long.
+    got = [tuple(r) for r in monitors.read_live_sessions(spark, f"{scratch}/open").collect()]
+    assert got == [("s1", "u1", "/a", 3, dt.datetime(2024, 5, 10, 12, 0))]
