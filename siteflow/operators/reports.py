@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 
 from siteflow.functions.events import SEARCH_PERFORMED, ctr_percent, is_type, share_percent
 from siteflow.functions.json import parse_object, variant_field
-from siteflow.functions.time import seconds_between
+from siteflow.functions.time import seconds_between, utc_date
 from siteflow.operators.metrics import DAILY_TABLES_SQL
 from siteflow.sources.log import CANONICAL_EVENTS_SQL
 
@@ -173,6 +173,25 @@ def hourly_traffic(ev: DataFrame) -> DataFrame:
     )
 
 
+def late_arrivals(received: DataFrame, grace_seconds: int = 3600) -> DataFrame:
+    """Per UTC day of events: how many arrived after the day's metrics were first computed.
+
+    `received` holds `event_time` and `arrived_at`. A day's metrics are first computed `grace_seconds` after
+    the day ends. `max_delay_seconds` is the longest time between an event and its arrival.
+    """
+    day = utc_date("event_time")
+    computed_at = F.unix_date(F.date_add(day, 1)).cast("long") * F.lit(86_400) + F.lit(grace_seconds)
+    late = F.unix_micros("arrived_at") > computed_at * F.lit(1_000_000)
+    per_day = received.where(F.col("event_time").isNotNull()).groupBy(day.alias("date")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(late).alias("late_events"),
+        F.max(seconds_between("event_time", "arrived_at")).alias("max_delay_seconds"),
+    )
+    return per_day.select(
+        "date", "events", "late_events", share_percent(F.col("late_events"), F.col("events")).alias("late_pct"), "max_delay_seconds"
+    )
+
+
 def approx_daily_unique_users(ev: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per day: estimated distinct users (HyperLogLog++, relative error about `rsd`) and exact rows."""
     return ev.groupBy("date").agg(

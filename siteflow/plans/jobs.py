@@ -11,7 +11,9 @@ import uuid
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from siteflow.functions.time import parse_event_time
 from siteflow.operators import intake, metrics, reports, routing, sessions, tables, topic
 from siteflow.plans import refresh
 from siteflow.plans.intake import checked_requests, run_intake
@@ -236,6 +238,16 @@ def decode_topic_records(spark: SparkSession, base: str) -> DataFrame:
     return decoded.drop("key", "value")
 
 
+def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per day: events that the topic received after the day's metrics were first computed; redeliveries count once."""
+    records = load(spark, base, "topic_records")
+    decoded = stage(spark, topic.decode_topic_records(records, keep=["timestamp"]), "received").where("accepted")
+    once = decoded.groupBy("partition", "offset").agg(F.min(F.struct("timestamp", "event_time")).alias("r"))
+    return reports.late_arrivals(
+        once.select(parse_event_time("r.event_time").alias("event_time"), F.col("r.timestamp").alias("arrived_at"))
+    )
+
+
 # Run time and lookup parameters used when a job is run over a data folder.
 RUN_TIME = datetime(2024, 6, 1, tzinfo=timezone.utc)
 PROBE_USER = "user_uptime_probe"
