@@ -25,8 +25,11 @@ from siteflow.llm.batches import sliced
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNITS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _BLANK = re.compile(f"[{_SPACE}]+")
+_CONTRACTION = re.compile("'[a-z]+")
 #: Units, prefixes and token pairs that a worker remembers before it starts afresh.
 REMEMBERED = 700_000
+#: Characters in the longest units and words that are remembered; longer ones are counted each time.
+LONGEST = 64
 
 
 class _Memory(dict):
@@ -37,6 +40,8 @@ class _Memory(dict):
         self.work = work
 
     def __missing__(self, key):
+        if len(key) > LONGEST:
+            return self.work(key)
         if len(self) >= REMEMBERED:
             self.clear()
         value = self[key] = self.work(key)
@@ -72,8 +77,11 @@ class PrefixCounter:
     def _count_word(self, word: str) -> int:
         """Tokens of `word`, a piece that no token crosses, spelt in the byte alphabet.
 
-        Counts and last tokens of all its prefixes are stored, so words that start alike share them.
+        Counts and last tokens of all its prefixes are stored, so words that start alike share them. That takes
+        memory by the square of the length, so long words are counted on their own.
         """
+        if len(word) > LONGEST:
+            return self._prefixes(word)[-1]
         if len(self._stored) > REMEMBERED:
             self._stored = {"": (0, "")}
         stored, known = self._stored, len(word)
@@ -93,8 +101,17 @@ class PrefixCounter:
 
     def _prefixes(self, word: str) -> list[int]:
         """Tokens of each prefix of `word`."""
-        self._count_word(word)
-        return [self._stored[word[:n]][0] for n in range(len(word) + 1)]
+        counts, last = [0] * (len(word) + 1), [""] * (len(word) + 1)
+        for end in range(1, len(word) + 1):
+            for start in range(end - 1, -1, -1):
+                token = word[start:end]
+                if token in self._vocabulary:
+                    if self._follows[last[start], token]:
+                        counts[end], last[end] = counts[start] + 1, token
+                        break
+                elif token not in self._endings:
+                    break
+        return counts
 
     def _parts(self, text: str) -> list[str]:
         """`text` between its special strings."""
@@ -119,23 +136,30 @@ class PrefixCounter:
 
     def _inside(self, unit: str) -> list[int]:
         """Tokens of the prefixes of a unit, the empty one left out."""
-        if "'" in unit:  # a contraction is one piece only when it is complete
-            return [self._units[unit[:n]] for n in range(1, len(unit) + 1)]
         by_byte = [0]
         for word, _ in self._split(unit):
-            by_byte += [by_byte[-1] + c for c in self._prefixes(word)[1:]]
+            if _CONTRACTION.fullmatch(word):  # one piece only when it is complete
+                counts = [self._units[word[:n]] for n in range(len(word) + 1)]
+            else:
+                counts = self._prefixes(word)
+            by_byte += [by_byte[-1] + c for c in counts[1:]]
         return [by_byte[n] for n in accumulate(len(c.encode()) for c in unit)]
 
     def fitting(self, text: str, budget: int) -> int:
         """Length in characters of the longest prefix of `text` with at most `budget` tokens."""
-        if self._special and self._special.search(text):
-            return max(n for n, c in enumerate(self.prefix_counts(text)) if c <= budget)
+        passed = 0
+        while special := self._special and self._special.search(text):
+            before = self.count(text[: special.end()])
+            if before > budget:
+                text = text[: special.end() - 1]  # an incomplete special string is plain text
+                break
+            passed, text, budget = passed + special.end(), text[special.end() :], budget - before
         units = _UNITS.findall(text)
         ends = [0, *accumulate(map(self._units.__getitem__, units))]
         at = bisect_right(ends, budget) - 1  # units before this one fit
         at -= at > 0 and bool(_BLANK.fullmatch(units[at - 1]))  # how white space counts depends on what follows
         tail = self.prefix_counts("".join(units[at : at + 3]))
-        return sum(map(len, units[:at])) + max(n for n, c in enumerate(tail) if ends[at] + c <= budget)
+        return passed + sum(map(len, units[:at])) + max(n for n, c in enumerate(tail) if ends[at] + c <= budget)
 
 
 @lru_cache(maxsize=2)

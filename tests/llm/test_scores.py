@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -44,6 +45,20 @@ def test_token_counts_of_documents(spark, docs, texts, library):
         assert count(text[:fits]) <= 20 and (fits == len(text) or count(text[: fits + 1]) > 20)
 
 
+@pytest.mark.parametrize("run", ["abcde", "-", " ", "it's", "<|endoftext|>abc"])
+def test_long_runs_take_memory_by_their_length(library, run):
+    text = "so " + run * (20_000 // len(run)) + "x" * 20_000  # made up for the test
+    count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
+    counter = token_counts.PrefixCounter(BYTE_BPE)
+    tracemalloc.start()
+    n_tokens, fits = counter.count(text), counter.fitting(text, 1000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_tokens == count(text)
+    assert count(text[:fits]) <= 1000 < count(text[: fits + 1])
+    assert peak < 30e6
+
+
 def test_edited_copies_follow_falling_ids(spark, docs, texts):
     got = {r["doc_id"]: r for r in fingerprints.compare_with_edits(spark, docs).collect()}
     order = sorted(texts, reverse=True)
