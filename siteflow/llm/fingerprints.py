@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from siteflow.llm.batches import sliced
 
-#: Characters in a hashed run, and hashes in a window.
+#: Characters in a hashed run, and hashes in a window: short enough for passages of 35 characters.
 GRAM = 16
-WINDOW = 85
+WINDOW = 20
 #: Documents that are sorted and read by one task at least, and tasks at most.
 DOCS_PER_BIN, MOST_BINS = 2_500, 16_384
 

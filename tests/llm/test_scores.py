@@ -85,6 +85,14 @@ def test_winnowing_picks_the_rightmost_least_hash():
     assert [(int(m) >> 32, int(m) & 0xFFFFFFFF) for m in marks] == want
 
 
+def test_short_texts_resemble_their_edited_copies():
+    rng = random.Random(3)
+    for size in range(70, 200):
+        text, donor = ("".join(rng.choices("abcdefgh ", k=size)) for _ in range(2))
+        copy = fingerprints.edited(text, donor)
+        assert fingerprints.likeness(fingerprints.winnow(text), fingerprints.winnow(copy)) > 0
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
