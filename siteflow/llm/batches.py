@@ -12,11 +12,11 @@ import pyarrow.compute as pc
 CHUNK = 1 << 23
 
 
-def sliced(batches: Iterator[pa.RecordBatch], text_column: int) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches in slices of about `CHUNK` bytes of text."""
+def sliced(batches: Iterator[pa.RecordBatch], text_column: int, chunk: int = CHUNK) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices of about `chunk` bytes of text."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(zero_copy_only=False))
-        cuts = [0, *(np.flatnonzero(np.diff(sizes // CHUNK)) + 1).tolist(), batch.num_rows]
+        cuts = [0, *(np.flatnonzero(np.diff(sizes // chunk)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)

@@ -117,6 +117,19 @@ def test_tree_scores_beat_word_frequencies(spark, data_dir):
     assert sum(r["score"] for r in scores) > sum(r["base_score"] for r in scores)
 
 
+def test_rare_passages_stay_in_the_tree_of_a_large_corpus(spark, monkeypatch):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(500)]
+    texts = [" ".join(rng.choices(vocabulary, k=2_500)) for _ in range(100)] + ["qrstu vwxyz"] * 6
+    texts += ["qrstu vwxyz", "vwxyz qrstu"]  # held out: in the order known, and in the other one
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id INT, text STRING")
+    scored = lambda: {r["doc_id"]: r["score"] for r in suffix_tree.score_documents(spark, rows, F.col("doc_id") > 105).collect()}
+    scores = scored()
+    assert scores[106] > scores[107] + 2
+    monkeypatch.setattr(suffix_tree, "COMMON_GRAMS", 1_000)  # the others are looked up by a join
+    assert scored() == pytest.approx(scores)
+
+
 def test_base_scores_and_counts(spark, docs, none, texts):
     tokens = {n: text.encode().lower().split() + [b"\n"] for n, text in texts.items()}
     counts = Counter(t for n, words in tokens.items() if n % 10 for t in words)
