@@ -230,7 +230,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     Documents are linked when the Jaccard similarity of their sets of five-word n-grams is 0.8 or more;
     `component_id` is the smallest id that links lead to, a document's own if there is none. Texts without
     words (null, too) have empty sets and are linked with nothing. Rows that repeat an id are rows of their
-    own with their own text; a null id is never the smallest.
+    own with their own text; a null id is never the smallest. The result is groups, not links: documents
+    known to be in one group are not compared with each other, so links per document are not counted.
     """
     key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), key.alias("text_key"), F.col(text).cast("string").alias("text"))
