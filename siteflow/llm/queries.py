@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.llm import exact_dedup as exact
-from siteflow.llm import fingerprints, mixing, ngram_join, packing, sharding, suffix_tree
+from siteflow.llm import filter_audit, fingerprints, maxscore, mixing, ngram_join, packing, sharding, suffix_tree, vector_codes
 from siteflow.llm import line_dedup as lines
 from siteflow.llm import quality as classifier
 from siteflow.llm import token_counts as counts
+from siteflow.sources.workspace import stage
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -99,3 +100,32 @@ def quality(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Groups of near-duplicate documents: the smallest document id in each one's group."""
     return ngram_join.near_duplicates(spark, _documents(spark, base))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five document filters remove from each source, at every step of every order of applying them."""
+    labels = spark.read.parquet(f"{base.rstrip('/')}/labels.parquet")
+    return filter_audit.filter_interactions(filter_audit.failed_filters(spark, _documents(spark, base)), labels)
+
+
+def _embeddings(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.parquet(f"{base.rstrip('/')}/embeddings.parquet")
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 vectors with the highest inner products, for each vector whose id is divisible by 20."""
+    return maxscore.top_k(spark, _embeddings(spark, base), "vec_id % 20 = 0", k=20, scale=64)
+
+
+def vector_codes_and_errors(spark: SparkSession, base: str) -> DataFrame:
+    """All vectors as 16-byte codes, with the error of each and of all vectors of its label."""
+    codes, codebooks = vector_codes.compress_vectors(spark, _embeddings(spark, base), n_parts=16, n_entries=64, rounds=2)
+    codes = stage(spark, codes, "codes")
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(stage(spark, by_label, "label-errors"), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"),
+    )
