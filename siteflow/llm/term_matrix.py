@@ -1,9 +1,9 @@
 """A sparse document-term matrix over globally numbered words.
 
-Each block of documents is first reduced to compressed rows over a word list of its own. The word lists of
-all blocks make up the dictionary, which gives every word of the corpus one number; then each block's
-columns are renumbered. So only distinct words of blocks are shuffled, never their occurrences, and no task
-or driver holds the whole dictionary.
+Each block of documents is first reduced to compressed rows over a word list of its own. A word's number in
+the whole corpus is its place in the first block that lists it; so only words that several blocks share have
+to be renumbered there. Only distinct words of blocks are shuffled, never their occurrences, and no task or
+driver holds the whole dictionary.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
@@ -22,6 +22,10 @@ from siteflow.llm.batches import sliced
 from siteflow.sources.workspace import stage
 
 
+#: Bits of a word's number that hold its place in a block, and of a block's that hold its place in a task.
+PLACE_BITS, BLOCK_BITS = 28, 14
+
+
 def _lists(values: pa.Array, starts: np.ndarray) -> pa.ListArray:
     """Consecutive runs of `values` as one list per matrix row."""
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), values)
@@ -29,7 +33,7 @@ def _lists(values: pa.Array, starts: np.ndarray) -> pa.ListArray:
 
 def _local_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of (row, text) as blocks with word numbers that hold within the block; its first row lists the words."""
-    first = TaskContext.get().partitionId() << 32
+    first = TaskContext.get().partitionId() << BLOCK_BITS
     for number, part in enumerate(sliced(batches, 1)):
         n_rows, split = len(part), pc.ascii_split_whitespace(part.column(1))
         words, owners = split.flatten(), np.repeat(np.arange(n_rows), split.value_lengths())
@@ -51,13 +55,14 @@ def _local_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _renumbered(block: pa.Table, entries: pa.Table) -> pa.Table:
-    """A block's rows with the numbers that the dictionary gives to its words."""
+def _renumbered(block: pa.Table, shared: pa.Table) -> pa.Table:
+    """A block's rows with the numbers that its words have in the whole corpus; `shared` lists those from other blocks."""
     block = block.combine_chunks()
-    known = np.zeros(entries.num_rows, np.int64)
-    known[entries.column("local").to_numpy()] = entries.column("term").to_numpy()
     local = block.column("terms").chunk(0)
-    terms = _lists(pa.array(known[local.flatten().to_numpy()]), np.r_[0, np.cumsum(local.value_lengths())])
+    places = local.flatten().to_numpy()
+    numbers = np.arange(places.max(initial=-1) + 1, dtype=np.int64) + (block.column("block")[0].as_py() << PLACE_BITS)
+    numbers[shared.column("place").to_numpy()] = shared.column("term").to_numpy()
+    terms = _lists(pa.array(numbers[places]), np.r_[0, np.cumsum(local.value_lengths())])
     return pa.table({"row": block.column("row"), "terms": terms, "times": block.column("times")})
 
 
@@ -74,14 +79,14 @@ def term_matrix(spark: SparkSession, docs: DataFrame, row: str = "row", text: st
     words = StructField("words", ArrayType(BinaryType()))
     local = StructType([StructField("block", LongType()), carried, terms, times, words])
     blocks = stage(spark, rows.mapInArrow(_local_blocks, local), "term-blocks")
-    listed = blocks.where(F.size("words") > 0).select("block", F.posexplode("words").alias("local", "word"))
-    # Written out, because numbers given by position would change if a lost task ran again.
-    dictionary = stage(spark, listed.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "dictionary")
-    entries = listed.join(dictionary, "word").select(F.col("block").alias("of_block"), "local", "term")
+    listed = blocks.where(F.size("words") > 0).select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word"))
+    number = F.shiftleft("of_block", PLACE_BITS) + F.col("place")
+    dictionary = listed.groupBy("word").agg(F.min(number).alias("term"))
+    renumbered = listed.withColumn("term", F.min(number).over(Window.partitionBy("word"))).where(F.col("term") != number)
     matrix = (
         blocks.select("block", "row", "terms", "times")
         .groupBy("block")
-        .cogroup(entries.groupBy("of_block"))
+        .cogroup(renumbered.select("of_block", "place", "term").groupBy("of_block"))
         .applyInArrow(_renumbered, StructType([blocks.schema["row"], StructField("terms", ArrayType(LongType())), times]))
     )
     return matrix, dictionary
