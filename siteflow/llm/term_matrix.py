@@ -22,6 +22,8 @@ from siteflow.llm.batches import sliced
 from siteflow.sources.workspace import stage
 
 
+#: Bytes of text in a block. Larger blocks repeat fewer words.
+BLOCK_BYTES = 1 << 25
 #: Bits of a word's number that hold its place in a block, and of a block's that hold its place in a task.
 PLACE_BITS, BLOCK_BITS = 28, 14
 
@@ -34,7 +36,7 @@ def _lists(values: pa.Array, starts: np.ndarray) -> pa.ListArray:
 def _local_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of (row, text) as blocks with word numbers that hold within the block; its first row lists the words."""
     first = TaskContext.get().partitionId() << BLOCK_BITS
-    for number, part in enumerate(sliced(batches, 1)):
+    for number, part in enumerate(sliced(batches, 1, BLOCK_BYTES)):
         n_rows, split = len(part), pc.ascii_split_whitespace(part.column(1))
         words, owners = split.flatten(), np.repeat(np.arange(n_rows), split.value_lengths())
         # White space at either end of a text leaves an empty piece.
@@ -61,7 +63,7 @@ def _renumbered(block: pa.Table, shared: pa.Table) -> pa.Table:
     local = block.column("terms").chunk(0)
     places = local.flatten().to_numpy()
     numbers = np.arange(places.max(initial=-1) + 1, dtype=np.int64) + (block.column("block")[0].as_py() << PLACE_BITS)
-    numbers[shared.column("place").to_numpy()] = shared.column("term").to_numpy()
+    numbers[shared.column("number").to_numpy() & (1 << PLACE_BITS) - 1] = shared.column("term").to_numpy()
     terms = _lists(pa.array(numbers[places]), np.r_[0, np.cumsum(local.value_lengths())])
     return pa.table({"row": block.column("row"), "terms": terms, "times": block.column("times")})
 
@@ -79,14 +81,14 @@ def term_matrix(spark: SparkSession, docs: DataFrame, row: str = "row", text: st
     words = StructField("words", ArrayType(BinaryType()))
     local = StructType([StructField("block", LongType()), carried, terms, times, words])
     blocks = stage(spark, rows.mapInArrow(_local_blocks, local), "term-blocks")
-    listed = blocks.where(F.size("words") > 0).select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word"))
-    number = F.shiftleft("of_block", PLACE_BITS) + F.col("place")
-    dictionary = listed.groupBy("word").agg(F.min(number).alias("term"))
-    renumbered = listed.withColumn("term", F.min(number).over(Window.partitionBy("word"))).where(F.col("term") != number)
+    places = blocks.where(F.size("words") > 0).select("block", F.posexplode("words").alias("place", "word"))
+    listed = places.select((F.shiftleft("block", PLACE_BITS) + F.col("place")).alias("number"), "word")
+    dictionary = listed.groupBy("word").agg(F.min("number").alias("term"))
+    shared = listed.withColumn("term", F.min("number").over(Window.partitionBy("word"))).where("term <> number")
     matrix = (
         blocks.select("block", "row", "terms", "times")
         .groupBy("block")
-        .cogroup(renumbered.select("of_block", "place", "term").groupBy("of_block"))
+        .cogroup(shared.select("number", "term").groupBy(F.shiftright("number", PLACE_BITS)))
         .applyInArrow(_renumbered, StructType([blocks.schema["row"], StructField("terms", ArrayType(LongType())), times]))
     )
     return matrix, dictionary
