@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from siteflow.schema import LOG_COLUMNS
 
@@ -25,16 +28,16 @@ _JSON = {
 def parse_object(text: Column | str) -> Column:
     """The variant of a JSON object text, or null when the text is not exactly one JSON object.
 
-    Spark's parser reads one value and ignores what follows. So the text is parsed as the only item of a
-    list and as a field of an object; text after the value breaks at least one of them. Of a repeated key
-    the last value counts, for which the session is set to allow repeated keys.
+    Spark's parser reads one value and ignores what follows. So the text is parsed as the first of two items,
+    the second being a mark made up for this expression: text after the value shifts or hides the mark. Of a
+    repeated key the last value counts, for which the session is set to allow repeated keys.
     """
     t = _col(text)
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "variant", _JSON)
-    wrapped = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), "variant", _JSON)
+    mark = uuid4().hex
+    listed = F.from_json(F.concat(F.lit("["), t, F.lit(f',"{mark}"]')), "variant", _JSON)
     starts = F.ltrim(t, F.lit(" \t\r\n")).startswith("{")
-    return F.when(starts & listed.isNotNull(), F.try_variant_get(wrapped, "$.v", "variant"))
+    return F.when(starts & (F.try_variant_get(listed, "$[1]", "string") == F.lit(mark)), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def with_object(df: DataFrame, text: Column | str, name: str) -> DataFrame:
@@ -57,6 +60,15 @@ def sent_json(text: Column | str, field: str, value: Column) -> Column:
     return F.when(nested, F.coalesce(copied, F.to_json(value))).otherwise(variant_json(value))
 
 
+def sent_fields(text: Column | str, fields: list[str]) -> Column:
+    """A struct of top-level fields of a JSON object as text, read in one pass.
+
+    Strings come as they are and other values as JSON text: whole numbers keep all their digits, and other
+    numbers their decimal point (1.0 stays 1.0; 1e2 is written 100.0). JSON null and absent fields are null.
+    """
+    return F.from_json(_col(text), StructType([StructField(f, StringType()) for f in fields]), _JSON)
+
+
 def with_field_kinds(df: DataFrame, obj: str, fields: list[str], prefix: str = "_kind_") -> DataFrame:
     """Add one column per field with its JSON kind (see `kind_of`), computed once per row."""
     return df.withColumns({f"{prefix}{c}": kind_of(variant_field(F.col(obj), c)) for c in fields})
@@ -78,16 +90,6 @@ def kind_of(value: Column) -> Column:
     )
 
 
-def variant_text(value: Column) -> Column:
-    """A JSON value as text: strings as they are, other values as JSON text, null for null or absent."""
-    present = value.isNotNull() & ~F.is_variant_null(value)
-    as_string = F.try_variant_get(value, "$", "string")
-    return F.when(
-        present,
-        F.when(F.schema_of_variant(value) == F.lit("STRING"), as_string).otherwise(F.to_json(value)),
-    )
-
-
 def variant_json(value: Column) -> Column:
     """JSON text of a value; null for JSON null or an absent value."""
     return F.when(value.isNotNull() & ~F.is_variant_null(value), F.to_json(value))
@@ -99,12 +101,14 @@ def prop(props: Column | str, path: str, data_type: str = "string") -> Column:
 
 
 def json_value_text(text: Column | str) -> Column:
-    """Text to embed as a JSON value: an object's own text (key order and number forms kept), the
-    compact form of any other JSON value, or 'null' for null or text that is not JSON."""
+    """Text to embed as a JSON value on one line: an object's own text (key order and number forms kept), the
+    compact form of any other JSON value, or 'null' for null or text that is not JSON.
+
+    Line ends in an object's text can only be white space between its parts, so they become blanks."""
     t = _col(text)
     as_object = parse_object(t)
     other = F.try_parse_json(t)
-    return F.when(as_object.isNotNull(), F.trim(t)).when(other.isNotNull(), F.to_json(other)).otherwise(F.lit("null"))
+    return F.when(as_object.isNotNull(), F.trim(F.translate(t, "\r\n", "  "))).when(other.isNotNull(), F.to_json(other)).otherwise(F.lit("null"))
 
 
 def encode_event(columns: list[str] | None = None) -> Column:

@@ -9,11 +9,9 @@ from pyspark.sql.types import TimestampType
 from siteflow.functions.events import route_of
 from siteflow.functions.json import (
     encode_event,
-    sent_json,
+    sent_fields,
     utf8_bytes,
     utf8_text,
-    variant_field,
-    variant_text,
     with_field_kinds,
     with_object,
 )
@@ -41,7 +39,7 @@ def decode_topic_records(records: DataFrame, keep: list[str] | None = None) -> D
     `props` as JSON text; rejected rows have null fields and a reason. `keep` names input columns
     to carry along (such as the raw `key` and `value` for a side table of rejects).
 
-    The value is decoded and parsed once per record into helper columns; every field reads them.
+    The value is parsed once to judge it, and once more, if it passes, to copy its fields as they were sent.
     """
     extra = list(keep or [])
     base = records.select("partition", "offset", "value", *[c for c in extra if c != "value"])
@@ -54,15 +52,10 @@ def decode_topic_records(records: DataFrame, keep: list[str] | None = None) -> D
         .when(~F.col("_kind_event_type").isin("absent", "string"), F.lit("event_type is not a string"))
     )
     checked = parsed.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
-    obj = F.col("_obj")
-    fields = [
-        F.when(
-            F.col("accepted"),
-            sent_json("_text", "props", variant_field(obj, c)) if c == "props" else variant_text(variant_field(obj, c)),
-        ).alias(c)
-        for c in LOG_COLUMNS
-    ]
-    return checked.select("partition", "offset", "accepted", "reject_reason", *fields, *[F.col(c) for c in extra])
+    sent = checked.withColumn("_sent", F.when(F.col("accepted"), sent_fields("_text", LOG_COLUMNS)))
+    return sent.select(
+        "partition", "offset", "accepted", "reject_reason", *[f"_sent.{c}" for c in LOG_COLUMNS], *[F.col(c) for c in extra]
+    )
 
 
 def log_lines(decoded: DataFrame) -> DataFrame:

@@ -71,14 +71,14 @@ def empty_events(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ARCHIVE_SCHEMA)
 
 
-def write_log(events: DataFrame, path: str) -> None:
-    """Append events as JSON Lines under `path`, one folder per route.
+def write_log(events: DataFrame, path: str, mode: str = "append") -> None:
+    """Write events as JSON Lines under `path`, one folder per route; `mode` as in Spark's writers.
 
     Every field is written, nulls included, and `props` as a nested object. Each task writes at most
     one file per route, so the write needs no shuffle.
     """
     lines = events.select(route_of("event_type").alias("route"), encode_event().alias("value"))
-    lines.write.mode("append").partitionBy("route").text(path)
+    lines.write.mode(mode).partitionBy("route").text(path)
 
 
 # Reference SQL (DuckDB) for canonical events over a view `event_log` of raw log rows: the same

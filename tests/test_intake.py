@@ -195,3 +195,18 @@ def test_exactly_one_object_without_size_limits(spark):
     long_text = F.concat(F.lit(start + '{"s":"'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}}'))
     checked = intake.check_payloads(spark.range(1).select(long_text.alias("body")))
     assert checked.select("accepted", F.length("props").alias("n")).first() == (True, 21_000_008)
+
+
+def test_decoded_numbers_keep_their_digits(spark):
+    """Made-up records with numbers where text belongs, and text after the object."""
+    long = "123456789012345678901234567890123456789012345"
+    values = [
+        f'{{"event_type": "a", "event_id": 1.0, "user_id": {long}, "session_id": 1e2, "page_path": true}}',
+        '{"event_type": "a"}, {}',
+        '{"event_type": "a"}], [{}',
+    ]
+    records = spark.createDataFrame([(0, n, v.encode()) for n, v in enumerate(values)], "partition INT, offset BIGINT, value BINARY")
+    got = {r.offset: r for r in topic.decode_topic_records(records).collect()}
+    assert (got[0].event_id, got[0].user_id, got[0].page_path) == ("1.0", long, "true")
+    assert float(got[0].session_id) == 100
+    assert [got[n].accepted for n in range(3)] == [True, False, False]
