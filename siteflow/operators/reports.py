@@ -173,23 +173,18 @@ def hourly_traffic(ev: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(received: DataFrame, grace_seconds: int = 3600) -> DataFrame:
-    """Per UTC day of events: how many arrived after the day's metrics were first computed.
+def late_arrivals(received: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per UTC day of events: how many arrived only after the day's metrics had first been computed.
 
-    `received` holds `event_time` and `arrived_at`. A day's metrics are first computed `grace_seconds` after
-    the day ends. `max_delay_seconds` is the longest time between an event and its arrival.
+    `received` holds `event_time` and `arrived_at`, and `metrics` the stored rows of a daily table. A day was
+    first computed at the earliest `created_at` of its rows; no event is late for a day that never was.
     """
-    day = utc_date("event_time")
-    computed_at = F.unix_date(F.date_add(day, 1)).cast("long") * F.lit(86_400) + F.lit(grace_seconds)
-    late = F.unix_micros("arrived_at") > computed_at * F.lit(1_000_000)
-    per_day = received.where(F.col("event_time").isNotNull()).groupBy(day.alias("date")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(late).alias("late_events"),
-        F.max(seconds_between("event_time", "arrived_at")).alias("max_delay_seconds"),
-    )
-    return per_day.select(
-        "date", "events", "late_events", share_percent(F.col("late_events"), F.col("events")).alias("late_pct"), "max_delay_seconds"
+    per_day = metrics.groupBy("date").agg(F.min("created_at").alias("first_computed_at"))
+    dated = received.where(F.col("event_time").isNotNull()).withColumn("date", utc_date("event_time"))
+    counted = dated.join(per_day, "date", "left").groupBy("date", "first_computed_at").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("arrived_at") > F.col("first_computed_at")).alias("late_events")
     )
+    return counted.withColumn("late_pct", share_percent("late_events", "events"))
 
 
 def approx_daily_unique_users(ev: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -459,21 +459,18 @@ FROM v WHERE to_page IS NOT NULL GROUP BY from_page, to_page
 )
 
 
-def session_funnel(ev: DataFrame, journeys: DataFrame, by_day: bool = False) -> DataFrame:
-    """Per journey and step: sessions that visited the journey's pages in step order (other pages
-    may come between), conversion from step 1 in percent, and drop-off from the previous step.
+def _steps_reached(ev: DataFrame, steps: DataFrame) -> DataFrame:
+    """`session_id`, `journey` and how many `steps` of the journey each session reached, if any.
 
-    Step k is reached at the session's earliest visit to page k that comes after the visit that
-    reached step k-1, in (time, id) order. Visits to journey pages are written to the shared folder once; each
-    step joins its visits to how far each session has come and keeps the earliest. Joins and aggregations
-    share the keys (session, journey). With `by_day`, one funnel for each UTC day on which sessions
-    reached step 1 (column `date`).
+    Step k is reached at the session's earliest visit to page k that comes after the visit that reached step
+    k-1, in (time, id, page) order; visits equal in all three are one. Visits to journey pages are written to
+    the shared folder once; each step joins its visits to how far each session has come and keeps the
+    earliest. Joins and aggregations share the keys (session, journey).
     """
-    steps = journeys.select("journey", "step", "page_path").dropDuplicates(["journey", "step"])
     max_steps = int(steps.agg(F.max("step")).first()[0] or 0)
     visits = ev.where(
         is_visit("event_type") & F.col("page_path").isNotNull() & F.col("session_id").isNotNull()
-    ).select("session_id", "page_path", event_order().alias("at"))
+    ).select("session_id", "page_path", F.struct(event_order().alias("order"), "page_path").alias("at"))
     found = visits.join(steps, "page_path").select("session_id", "journey", "step", "at")
     found = stage(ev.sparkSession, found, "funnel-visits")
 
@@ -481,7 +478,7 @@ def session_funnel(ev: DataFrame, journeys: DataFrame, by_day: bool = False) ->
         found.where(F.col("step") == 1)
         .groupBy("session_id", "journey")
         .agg(F.min("at").alias("last_at"))
-        .withColumns({"date": utc_date("last_at.event_time"), "steps": F.lit(1)})
+        .withColumn("steps", F.lit(1))
     )
     for k in range(2, max_steps + 1):
         step_visits = found.where(F.col("step") == k).select("session_id", "journey", "at")
@@ -489,33 +486,67 @@ def session_funnel(ev: DataFrame, journeys: DataFrame, by_day: bool = False) ->
         reached = (
             reached.join(step_visits, ["session_id", "journey"], "left")
             .groupBy("session_id", "journey")
-            .agg(
-                F.min(F.when(F.col("at") > F.col("last_at"), F.col("at"))).alias("last_at"),
-                F.min("date").alias("date"),
-                F.max("steps").alias("steps"),
-            )
+            .agg(F.min(F.when(F.col("at") > F.col("last_at"), F.col("at"))).alias("last_at"), F.max("steps").alias("steps"))
             .withColumn("steps", F.col("steps") + F.col("last_at").isNotNull().cast("int"))
         )
-    day = ["date"] if by_day else []
+    return reached.select("session_id", "journey", "steps")
+
+
+def _journey_steps(journeys: DataFrame) -> DataFrame:
+    return journeys.select("journey", "step", "page_path").dropDuplicates(["journey", "step"])
+
+
+def session_funnel(ev: DataFrame, journeys: DataFrame) -> DataFrame:
+    """Per journey and step: sessions that visited the journey's pages in step order (other pages
+    may come between), conversion from step 1 in percent, and drop-off from the previous step."""
+    steps = _journey_steps(journeys)
     counts = (
-        reached.withColumn("step", F.explode(F.sequence(F.lit(1), F.col("steps"))))
-        .groupBy(*day, "journey", "step")
+        _steps_reached(ev, steps)
+        .select("journey", F.explode(F.sequence(F.lit(1), F.col("steps"))).alias("step"))
+        .groupBy("journey", "step")
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
-    # Each day of a journey's sessions shows all the journey's steps.
-    wanted = counts.select("date", "journey").distinct().join(steps, "journey") if by_day else steps
-    table = wanted.join(counts, [*day, "journey", "step"], "left").withColumn(
-        "sessions", F.coalesce(F.col("sessions"), F.lit(0)).cast("long")
-    )
-    w = Window.partitionBy(*day, "journey").orderBy("step")
-    first = F.first("sessions").over(w)
-    previous = F.lag("sessions").over(w)
+    table = steps.join(counts, ["journey", "step"], "left").withColumn("sessions", F.coalesce("sessions", F.lit(0)))
+    in_order = Window.partitionBy("journey").orderBy("step")
     return table.select(
-        *day,
         "journey",
         "step",
         "page_path",
         "sessions",
-        share_percent(F.col("sessions"), first).alias("conversion_pct"),
-        F.coalesce(previous - F.col("sessions"), F.lit(0)).cast("long").alias("drop_off"),
+        share_percent(F.col("sessions"), F.first("sessions").over(in_order)).alias("conversion_pct"),
+        F.coalesce(F.lag("sessions").over(in_order) - F.col("sessions"), F.lit(0)).cast("long").alias("drop_off"),
+    )
+
+
+def daily_session_funnel(ev: DataFrame, journeys: DataFrame) -> DataFrame:
+    """The journey funnel for each UTC day on which sessions start, steps that none reach included.
+
+    A session starts with its earliest event of any type. `conversion_pct` is the share of the day's sessions
+    at the journey's first step, `drop_off_pct` the share of those at the previous step that went no further;
+    both are 0 without such sessions. `journeys` is the site's short list of known paths.
+    """
+    steps = _journey_steps(journeys)
+    starts = (
+        ev.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(utc_date(F.min("event_time")).alias("date"))
+    )
+    starts = stage(ev.sparkSession, starts, "session-starts")
+    counts = (
+        _steps_reached(ev, steps)
+        .join(starts, "session_id")
+        .select("date", "journey", F.explode(F.sequence(F.lit(1), F.col("steps"))).alias("step"))
+        .groupBy("date", "journey", "step")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    known = [F.struct(F.lit(r["journey"]).alias("journey"), F.lit(r["step"]).alias("step")) for r in steps.collect()]
+    every = starts.select("date").distinct().select("date", F.explode(F.array(*known)).alias("at")).select("date", "at.*")
+    table = every.join(counts, ["date", "journey", "step"], "left").withColumn("sessions", F.coalesce("n", F.lit(0)))
+    in_order = Window.partitionBy("date", "journey").orderBy("step")
+    previous = F.lag("sessions").over(in_order)
+    return table.select(
+        "date",
+        "journey",
+        "step",
+        "sessions",
+        share_percent(F.col("sessions"), F.first("sessions").over(in_order)).alias("conversion_pct"),
+        F.coalesce(share_percent(previous - F.col("sessions"), previous), F.lit(0.0)).alias("drop_off_pct"),
     )

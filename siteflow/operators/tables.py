@@ -56,7 +56,7 @@ def check_constraints(log: DataFrame) -> DataFrame:
 def offending_rows(log: DataFrame) -> DataFrame:
     """Rows of the raw log that break a rule of their own, with the names of the rules in `broken`.
 
-    Repeats of an event id aren't among them: archiving keeps one copy of each id.
+    Rows that break the primary key repeat an id; `repeated_ids` finds those.
     """
     rules = {
         "not_null(event_id)": F.col("event_id").isNull(),
@@ -69,6 +69,26 @@ def offending_rows(log: DataFrame) -> DataFrame:
     return log.withColumn("broken", broken).where(F.size("broken") > 0)
 
 
+def repeated_ids(log: DataFrame) -> DataFrame:
+    """Rows of the raw log beyond the first of their event id: each distinct row once, with its number of `copies`.
+
+    Of the rows that share an id, the first by text order of their time stays. Copies are counted before the
+    shuffle, so an id that is repeated very often costs no more than others.
+    """
+    rest = [c for c in LOG_COLUMNS if c not in ("event_id", "event_time")]
+    order = F.struct(F.col("event_time").isNull(), "event_time", *rest)
+    rows = log.where(F.col("event_id").isNotNull()).groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    firsts = (
+        rows.groupBy(F.col("event_id").alias("of_id"))
+        .agg(F.min(order).alias("first"), F.sum("copies").alias("total"))
+        .where("total > 1")
+    )
+    beyond = F.col("copies") - F.when(order.eqNullSafe(F.col("first")), 1).otherwise(0)
+    return (
+        rows.join(firsts, F.col("event_id") == F.col("of_id")).withColumn("copies", beyond).where("copies > 0")
+    ).select(*LOG_COLUMNS, "copies")
+
+
 def conform_page_engagement(pe: DataFrame, now: datetime) -> DataFrame:
     """Fresh page engagement in stored layout: int counts, a key-derived id, audit times = `now`."""
     return conform_table(pe, PAGE_ENGAGEMENT_SCHEMA, ["date", "page_path"], now)

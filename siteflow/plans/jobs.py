@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.functions.time import parse_event_time
-from siteflow.operators import intake, metrics, reports, routing, sessions, tables, topic
-from siteflow.plans import refresh
+from siteflow.operators import intake, metrics, reports, routing, sessions, tables, timelines, topic, visitors
+from siteflow.plans import audit, rebuild, refresh
 from siteflow.plans.intake import checked_requests, run_intake
 from siteflow.plans.tables import events, load, log_rows, table_path
 from siteflow.schema import LOG_COLUMNS, PAYLOAD_COLUMNS
 from siteflow.sources import archive
 from siteflow.sources.log import read_log, unusable_time_rows, write_log
+from siteflow.sources.timelines import find_timelines, write_timelines
 from siteflow.sources.topic import read_topic_files, write_topic_files
 from siteflow.sources.warehouse import (
     CLICK_THROUGH_RATES,
@@ -123,8 +124,8 @@ def session_funnel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_session_funnel(spark: SparkSession, base: str) -> DataFrame:
-    """The journey funnel for each day on which sessions entered it, for a trend of conversions."""
-    return sessions.session_funnel(events(spark, base), load(spark, base, "journeys"), by_day=True)
+    """The journey funnel for each day on which sessions start, for a trend of conversions."""
+    return sessions.daily_session_funnel(events(spark, base), load(spark, base, "journeys"))
 
 
 def page_transitions(spark: SparkSession, base: str) -> DataFrame:
@@ -132,6 +133,16 @@ def page_transitions(spark: SparkSession, base: str) -> DataFrame:
     return sessions.page_transitions(events(spark, base))
 
 
+def entry_exit_pages(spark: SparkSession, base: str) -> DataFrame:
+    """How often sessions enter, leave or bounce at each page."""
+    return visitors.entry_exit_pages(events(spark, base))
+
+
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly cohorts of users, and how many of them are active in later weeks."""
+    return visitors.user_retention(events(spark, base))
+
+
 def hourly_traffic(spark: SparkSession, base: str) -> DataFrame:
     """Events, visits, sessions and users per UTC hour."""
     return reports.hourly_traffic(events(spark, base))
@@ -241,11 +252,10 @@ def decode_topic_records(spark: SparkSession, base: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     """Per day: events that the topic received after the day's metrics were first computed; redeliveries count once."""
     records = load(spark, base, "topic_records")
-    decoded = stage(spark, topic.decode_topic_records(records, keep=["timestamp"]), "received").where("accepted")
-    once = decoded.groupBy("partition", "offset").agg(F.min(F.struct("timestamp", "event_time")).alias("r"))
-    return reports.late_arrivals(
-        once.select(parse_event_time("r.event_time").alias("event_time"), F.col("r.timestamp").alias("arrived_at"))
-    )
+    decoded = stage(spark, topic.decode_topic_records(records, keep=["topic", "timestamp"]), "received").where("accepted")
+    once = decoded.groupBy("topic", "partition", "offset").agg(F.min(F.struct("timestamp", "event_time")).alias("r"))
+    received = once.select(parse_event_time("r.event_time").alias("event_time"), F.col("r.timestamp").alias("arrived_at"))
+    return reports.late_arrivals(received, _stored(spark, base, "stored_session_metrics", SESSION_METRICS))
 
 
 # Run time and lookup parameters used when a job is run over a data folder.
@@ -268,7 +278,9 @@ def archive_events(spark: SparkSession, base: str) -> DataFrame:
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the log that would break each rule of the raw-events table; those rows are set aside in a table."""
     log = log_rows(spark, base)
-    tables.offending_rows(log).write.parquet(f"{new_work_dir(spark, 'broken-rules')}/rows")
+    aside = new_work_dir(spark, "broken-rules")
+    tables.offending_rows(log).write.parquet(f"{aside}/rows")
+    tables.repeated_ids(log).write.parquet(f"{aside}/repeats")
     return tables.check_constraints(log)
 
 
@@ -375,3 +387,37 @@ def refresh_metrics(spark: SparkSession, base: str, now: datetime = RUN_TIME) ->
         CLICK_THROUGH_RATES.name: _warehouse(spark, base, "stored_click_rates", CLICK_THROUGH_RATES),
     }
     return refresh.refresh_metrics(spark, log_rows(spark, base), paths, now)
+
+
+def session_timelines(spark: SparkSession, base: str) -> DataFrame:
+    """Every session's events in order with their context, stored for lookups by session, type or start.
+
+    The table is written first. Then it is read by each kind of lookup: the site's page visits, the sessions that
+    started in the second week of May 2024, and the session found first in that week; the results are written
+    beside the table.
+    """
+    work = new_work_dir(spark, "timelines")
+    path = f"{work}/timelines"
+    write_timelines(timelines.session_timelines(log_rows(spark, base)), path)
+    start, end = datetime(2024, 5, 6, tzinfo=timezone.utc), datetime(2024, 5, 13, tzinfo=timezone.utc)
+    week = find_timelines(spark, path, started_from=start, started_before=end)
+    week.write.parquet(f"{work}/by-start")
+    find_timelines(spark, path, event_type="page_visited").write.parquet(f"{work}/by-type")
+    session = spark.read.schema(week.schema).parquet(f"{work}/by-start").agg(F.min("session_id")).first()[0]
+    find_timelines(spark, path, session_id=session or "").write.parquet(f"{work}/by-session")
+    return find_timelines(spark, path)
+
+
+def audit_stored_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """The stored daily tables checked against the log; keys that need repair are written to a table."""
+    stored = {
+        PAGE_ENGAGEMENT.name: _stored(spark, base, "stored_page_engagement", PAGE_ENGAGEMENT),
+        SESSION_METRICS.name: _stored(spark, base, "stored_session_metrics", SESSION_METRICS),
+        CLICK_THROUGH_RATES.name: _stored(spark, base, "stored_click_rates", CLICK_THROUGH_RATES),
+    }
+    return audit.audit_stored_metrics(spark, log_rows(spark, base), stored, f"{new_work_dir(spark, 'audit')}/repairs")
+
+
+def rebuild_from_topic(spark: SparkSession, base: str, now: datetime = RUN_TIME) -> DataFrame:
+    """The log and daily tables restored from the topic's records; returns each day's totals."""
+    return rebuild.rebuild_from_topic(spark, load(spark, base, "topic_records"), new_work_dir(spark, "rebuild"), now)

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
-from siteflow.operators.sessions import session_funnel
-from siteflow.plans.tables import events, load
+import pytest
+
+from siteflow.operators.sessions import daily_session_funnel, session_funnel
+from siteflow.plans.tables import events, load, log_rows
+from siteflow.schema import LOG_SCHEMA
+from siteflow.sources.log import to_events
+from tests.plain import event_time, folders, last
 
 
 def _expected(visits_by_session, journeys):
@@ -47,3 +53,51 @@ def test_funnel_matches_direct_scan(spark, data_dir):
         for r in sorted(journeys_df.dropDuplicates(["journey", "step"]).collect(), key=lambda r: r.step):
             journeys.setdefault(r.journey, []).append(r.page_path)
         assert got == _expected(visits, journeys)
+
+
+# A made-up session that starts before midnight and first visits a page after it, one that repeats its only
+# visit, and one without visits.
+MIDNIGHT = [
+    ("a", "2024-05-01T23:59:00Z", "session_created", "u", "s1", None, None, None),
+    ("c", "2024-05-02T00:01:00Z", "page_visited", "u", "s1", "/two", None, None),
+    ("c", "2024-05-02T00:01:00Z", "page_visited", "u", "s1", "/one", None, None),
+    ("d", "2024-05-02T09:00:00Z", "page_visited", "u", "s2", "/one", None, None),
+    ("d", "2024-05-02T09:00:00+00:00", "page_visited", "u", "s2", "/one", None, None),
+    ("e", "2024-05-03T09:00:00Z", "scroll", "u", "s3", None, None, None),
+]
+
+
+@pytest.mark.parametrize("kind", ["given", "odd", "made up"])
+def test_daily_funnel(spark, data_dir, kind):
+    if kind == "made up":
+        log = spark.createDataFrame(MIDNIGHT, LOG_SCHEMA)
+        steps = spark.createDataFrame([("j", 1, "/one"), ("j", 2, "/two"), ("k", 1, "/one"), ("k", 2, "/one")], "journey STRING, step INT, page_path STRING")
+    else:
+        folder = folders(data_dir)[0 if kind == "given" else -1]
+        log, steps = log_rows(spark, folder), load(spark, folder, "journeys")
+    sessions, visits = {}, {}
+    for r in log.collect():
+        time = event_time(r.event_time)
+        if time is not None and r.session_id is not None:
+            sessions[r.session_id] = min(time, sessions.get(r.session_id, time))
+            if r.event_type == "page_visited" and r.page_path is not None:
+                visits.setdefault(r.session_id, set()).add((time, r.event_id, r.page_path))
+    pages = {}
+    for r in sorted({tuple(r) for r in steps.select("journey", "step", "page_path").collect()}, key=lambda r: r[1]):
+        pages.setdefault(r[0], []).append(r[2])
+    reached = Counter()
+    for session, start in sessions.items():
+        path = [v[2] for v in sorted(visits.get(session, ()), key=lambda v: (v[0], last(v[1]), v[2]))]
+        for journey, wanted in pages.items():
+            left, step = iter(path), 0
+            while step < len(wanted) and wanted[step] in left:
+                step += 1
+                reached[start.date(), journey, step] += 1
+    want = {}
+    for day in {start.date() for start in sessions.values()}:
+        for journey, wanted in pages.items():
+            for step in range(1, len(wanted) + 1):
+                n, first, before = (reached[day, journey, s] for s in (step, 1, step - 1))
+                lost = (before - n) / before * 100 if before and step > 1 else 0
+                want[day, journey, step] = (n, n / first * 100 if first else 0, lost)
+    assert {tuple(r[:3]): tuple(r[3:]) for r in daily_session_funnel(to_events(log), steps).collect()} == want

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import os
 import unicodedata
@@ -11,6 +10,7 @@ from collections import Counter, defaultdict
 from siteflow.operators.reports import late_arrivals
 from siteflow.plans import jobs
 from siteflow.plans.tables import events, load, log_rows
+from tests.plain import event_time, folders
 
 
 def test_top_search_terms(spark, data_dir):
@@ -41,29 +41,30 @@ def test_approximate_daily_users_are_close(spark, data_dir):
 
 
 def test_late_arrivals(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    first = {}
-    decoded = {(r.partition, r.offset): r for r in jobs.decode_topic_records(spark, folder).collect() if r.accepted}
-    for r in load(spark, folder, "topic_records").select("partition", "offset", "timestamp").collect():
-        at = first.get((r.partition, r.offset))
-        first[r.partition, r.offset] = r.timestamp if at is None else min(at, r.timestamp)
-    total, late = Counter(), Counter()
-    for place, record in decoded.items():
-        try:
-            time = dt.datetime.fromisoformat(record.event_time)
-        except (TypeError, ValueError):
-            continue
-        time = time.replace(tzinfo=time.tzinfo or dt.timezone.utc).astimezone(dt.timezone.utc)
-        computed = dt.datetime.combine(time.date() + dt.timedelta(days=1), dt.time(1), dt.timezone.utc)
-        total[time.date()] += 1
-        late[time.date()] += first[place].astimezone(dt.timezone.utc) > computed
-    got = jobs.late_arrival_report(spark, folder).collect()
-    assert {r.date: (r.events, r.late_events) for r in got} == {d: (total[d], late[d]) for d in total}
+    for folder in folders(data_dir):
+        computed = {}
+        for r in load(spark, folder, "stored_session_metrics").where("created_at IS NOT NULL").collect():
+            computed[r.date] = min(r.created_at, computed.get(r.date, r.created_at))
+        arrived = {(r.partition, r.offset): r.timestamp for r in load(spark, folder, "topic_records").collect()}
+        records = {(r.partition, r.offset): r for r in jobs.decode_topic_records(spark, folder).collect() if r.accepted}
+        total, late = Counter(), Counter()
+        for place, record in records.items():
+            time = event_time(record.event_time)
+            if time is not None:
+                total[time.date()] += 1
+                late[time.date()] += time.date() in computed and arrived[place] > computed[time.date()]
+        want = {(d, computed.get(d), n, late[d], late[d] / n * 100) for d, n in total.items()}
+        assert {tuple(r) for r in jobs.late_arrival_report(spark, folder).collect()} == want
 
 
-def test_late_arrivals_start_an_hour_after_the_day(spark):
-    rows = [("2024-05-01 23:59:59", "2024-05-02 01:00:00"), ("2024-05-01 10:00:00", "2024-05-02 01:00:01"), (None, "2024-05-02 09:00:00")]
-    received = spark.createDataFrame(rows, "event_time STRING, arrived_at STRING").selectExpr(
-        "CAST(event_time AS TIMESTAMP) AS event_time", "CAST(arrived_at AS TIMESTAMP) AS arrived_at"
+def test_events_are_late_after_the_first_computation(spark):
+    received = spark.sql(
+        "SELECT timestamp'2024-05-01 23:59:59Z' AS event_time, timestamp'2024-05-02 03:00:00Z' + make_interval(0,0,0,0,0,0,id) AS arrived_at "
+        "FROM range(4) UNION ALL SELECT timestamp'2024-05-02 10:00:00Z', timestamp'2025-01-01 00:00:00Z'"
+    )
+    metrics = spark.sql(
+        "SELECT date'2024-05-01' AS date, timestamp'2024-05-02 03:00:01Z' + make_interval(0,0,0,0,id) AS created_at FROM range(3) "
+        "UNION ALL SELECT date'2024-05-01', NULL"
     )
-    assert [tuple(r) for r in late_arrivals(received).collect()] == [(dt.date(2024, 5, 1), 2, 1, 50.0, 54_001)]
+    got = {r.date.day: (r.events, r.late_events, r.late_pct) for r in late_arrivals(received, metrics).collect()}
+    assert got == {1: (4, 2, 50.0), 2: (1, 0, 0.0)}
