@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from siteflow.llm.batches import sliced
 from siteflow.sources.workspace import stage
 
-#: Characters in the longest contexts: with the next one, they fill a 64-bit integer.
-DEPTH = 7
+#: Characters in the longest contexts; with the next one, they fit into a 64-bit integer.
+DEPTH = 5
 #: Occurrences of a context that can have a distribution of its own.
 LEAST_COUNT = 4
 #: Characters in context that are sent to all tasks, at most.
