@@ -23,7 +23,7 @@ from siteflow.sources.workspace import stage
 
 
 #: Bytes of text in a block. Larger blocks repeat fewer words.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 3 << 23
 #: Bits of a word's number that hold its place in a block, and of a block's that hold its place in a task.
 PLACE_BITS, BLOCK_BITS = 28, 14
 
@@ -38,11 +38,13 @@ def _local_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     first = TaskContext.get().partitionId() << BLOCK_BITS
     for number, part in enumerate(sliced(batches, 1, BLOCK_BYTES)):
         n_rows, split = len(part), pc.ascii_split_whitespace(part.column(1))
-        words, owners = split.flatten(), np.repeat(np.arange(n_rows), split.value_lengths())
+        words, cells = split.flatten(), np.repeat(np.arange(n_rows) << 32, split.value_lengths())
         # White space at either end of a text leaves an empty piece.
         real = pc.greater(pc.binary_length(words), 0)
-        owners, encoded = owners[real.to_numpy(zero_copy_only=False)], words.filter(real).dictionary_encode()
-        cells, times = np.unique(owners << 32 | encoded.indices.to_numpy(), return_counts=True)
+        encoded, cells = words.filter(real).dictionary_encode(), cells[real.to_numpy(zero_copy_only=False)]
+        del split, words, real
+        cells |= encoded.indices.to_numpy()
+        cells, times = np.unique(cells, return_counts=True)
         starts = np.searchsorted(cells, np.arange(n_rows + 1) << 32)
         listed = np.r_[0, np.full(n_rows, len(encoded.dictionary))]
         yield pa.RecordBatch.from_arrays(
