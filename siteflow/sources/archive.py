@@ -1,42 +1,62 @@
-"""The raw-event archive: one row per event id, partitioned by UTC day, appended incrementally.
+"""The raw-event archive: one row per event id, partitioned by UTC day, only ever added to.
 
-Each call dedupes its input (earliest time per id) and looks up the ids already archived, reading only the id
-column of the archive; whole rows are read only for the ids found, on their days. New ids are appended, and an
-archived copy is replaced only when the incoming copy of that id comes first in `copy_order`. A day whose every
-row moved out keeps one all-null placeholder row (null event id), so the partition overwrite clears it;
-`read_archive` drops placeholders.
+Each call reduces its input to one row per id (the earliest time) and looks those ids up in the archive. The
+ids of a micro-batch are few, so they are sent to the tasks that read the archive's id column and no stored id
+is shuffled; whole rows are read only for the ids found, on their days. New ids are appended. When an incoming
+copy comes before the archived one in `copy_order`, it is appended too, and the old one is listed in a table of
+replaced copies that readers leave out.
 
-What a call touches is written down before the archive changes, so a call repeated after a crash still knows
-the days and sessions that rows have left.
+Nothing is overwritten or deleted, so a crash at any point loses no row, and a call repeated after one adds only
+what is still missing. What a call touches is written down before the archive changes, so the repeated call
+still knows the days and sessions that rows have left.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from siteflow.operators.tables import dedupe_events
-from siteflow.schema import ARCHIVE_SCHEMA, LOG_COLUMNS
+from siteflow.schema import ARCHIVE_SCHEMA, EVENT_SCHEMA, LOG_COLUMNS
 from siteflow.sources.workspace import new_work_dir, path_exists
 
 TOUCHED_SCHEMA = StructType([StructField("date", DateType()), StructField("session_id", StringType())])
 
 
-def copy_order():
+# Copies that an earlier one has replaced, with all their fields beside the id in `copy_order`.
+REPLACED_SCHEMA = StructType(
+    [
+        StructField("event_id", StringType()),
+        StructField("date", DateType()),
+        StructField("copy", StructType([EVENT_SCHEMA["event_time"], *[f for f in EVENT_SCHEMA if f.name not in ("event_id", "event_time")]])),
+    ]
+)
+
+
+def copy_order(rows: DataFrame | None = None) -> Column:
     """Order among copies of one event id: earliest time first, then the other fields (nulls
     first), the same order batch dedupe takes its minimum in, so the archive ends with the same
     copy whatever order copies arrive in."""
-    return F.struct("event_time", *[c for c in LOG_COLUMNS if c not in ("event_id", "event_time")])
+    names = ["event_time", *[c for c in LOG_COLUMNS if c not in ("event_id", "event_time")]]
+    return F.struct(*[F.col(c) if rows is None else rows[c] for c in names])
+
+
+def _replaced(path: str) -> str:
+    return f"{path.rstrip('/')}-replaced"
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive with its fixed schema; an absent archive reads as empty."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], ARCHIVE_SCHEMA)
-    rows = spark.read.schema(ARCHIVE_SCHEMA).parquet(path).where(F.col("event_id").isNotNull())
-    return rows.select(*ARCHIVE_SCHEMA.fieldNames())
+    rows = spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_SCHEMA.fieldNames())
+    if not path_exists(spark, _replaced(path)):
+        return rows
+    gone = spark.read.schema(REPLACED_SCHEMA).parquet(_replaced(path))
+    same = (rows["date"] == gone["date"]) & (rows["event_id"] == gone["event_id"]) & (copy_order(rows) == gone["copy"])
+    return rows.join(gone, same, "left_anti")
 
 
 def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
@@ -46,6 +66,15 @@ def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     return rows.join(wanted, "date", "left_semi")
 
 
+def stored_days(spark: SparkSession, path: str, ids: DataFrame) -> DataFrame:
+    """`event_id` and `date` of archived rows with one of the cached `ids`.
+
+    Once counted, the size of the ids is known, and Spark sends them to all tasks if they are few.
+    """
+    ids.count()
+    return read_archive(spark, path).select("event_id", "date").join(ids, "event_id")
+
+
 def archive_events(
     spark: SparkSession, ev: DataFrame, path: str, stage: str | None = None, touched_path: str | None = None
 ) -> DataFrame:
@@ -61,9 +90,8 @@ def archive_events(
     # The deduped input depends only on `ev`, never on the archive, so a lost cached block is
     # simply recomputed; what depends on the archive (`matches`) is written to the stage folder.
     fresh = dedupe_events(ev, keep_date=True).persist(StorageLevel.MEMORY_AND_DISK)
-
-    ids = read_archive(spark, path).select("event_id", "date")
-    ids.join(fresh.select("event_id"), "event_id").write.parquet(f"{stage}/found")
+    fresh_ids = fresh.select("event_id").persist(StorageLevel.MEMORY_AND_DISK)
+    stored_days(spark, path, fresh_ids).write.parquet(f"{stage}/found")
     found = spark.read.schema("event_id STRING, date DATE").parquet(f"{stage}/found")
     archived = on_days(read_archive(spark, path), found).select(
         "event_id",
@@ -75,30 +103,23 @@ def archive_events(
     matches.write.parquet(f"{stage}/matches")
     matches = spark.read.schema(matches.schema).parquet(f"{stage}/matches")
 
+    # A call that died after adding a better copy leaves two, so an id is compared with its best one.
+    best = matches.groupBy("event_id").agg(F.min("old_key").alias("best_key"))
     to_add = (
-        fresh.join(matches.select("event_id", "old_key"), "event_id", "left")
-        .where(F.col("old_key").isNull() | (copy_order() < F.col("old_key")))
+        fresh.join(best, "event_id", "left")
+        .where(F.col("best_key").isNull() | (copy_order() < F.col("best_key")))
         .select(*ARCHIVE_SCHEMA.fieldNames())
     )
-    replaced = matches.where(F.col("new_key") < F.col("old_key")).select("event_id", "old_date", "old_session")
-    old_days = replaced.select(F.col("old_date").alias("date")).distinct()
+    replaced = matches.join(best, "event_id").where(F.col("old_key") > F.least("new_key", "best_key"))
 
     moved_out = replaced.select(F.col("old_date").alias("date"), F.col("old_session").alias("session_id"))
     fresh.select("date", "session_id").union(moved_out).distinct().write.mode("append").parquet(touched_path)
 
-    if not replaced.isEmpty():
-        kept = on_days(read_archive(spark, path), old_days).join(replaced.select("event_id"), "event_id", "left_anti")
-        rewrite = kept.unionByName(to_add.join(old_days, "date", "left_semi"))
-        holders = old_days.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in ARCHIVE_SCHEMA.fields if f.name != "date"], "date"
-        )
-        rewrite.unionByName(holders).write.parquet(f"{stage}/rewrite")
-        spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{stage}/rewrite").hint("rebalance", "date").write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
-        to_add = to_add.join(old_days, "date", "left_anti")
-
     # Rebalancing by day gives few files per day, and a large day still spreads over several tasks.
     to_add.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path)
+    if not replaced.isEmpty():
+        gone = replaced.select("event_id", F.col("old_date").alias("date"), F.col("old_key").alias("copy"))
+        gone.write.mode("append").parquet(_replaced(path))
+    fresh_ids.unpersist()
     fresh.unpersist()
     return spark.read.schema(TOUCHED_SCHEMA).parquet(touched_path)

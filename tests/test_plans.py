@@ -71,6 +71,15 @@ def test_touched_days_prune_the_archive(spark, folder, scratch):
     assert "dynamicpruning" in plan(archive.on_days(archive.read_archive(spark, path), days))
 
 
+def test_archiving_does_not_shuffle_stored_ids(spark, folder, scratch):
+    path = f"{scratch}/archive"
+    archive.archive_events(spark, events(spark, folder), path)
+    ids = events(spark, folder).limit(50).select("event_id").persist()
+    text = plan(archive.stored_days(spark, path, ids))
+    assert "BroadcastHashJoin" in text and "hashpartitioning(event_id" not in text.split("BroadcastHashJoin", 1)[1].split("InMemoryTableScan", 1)[0]
+    ids.unpersist()
+
+
 def test_funnel_reads_the_log_once(spark, folder):
     # The result reads only the staged visits; the one pass over the log has run by then.
     assert "event_log" not in plan(jobs.session_funnel(spark, folder))

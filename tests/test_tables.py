@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import json
 
 from pyspark.sql import functions as F
@@ -90,6 +91,25 @@ def test_archive_keeps_earliest_copy_and_reruns_add_nothing(spark, golden_log, s
     assert archive.read_archive(spark, path).count() == 22
 
 
+def test_archive_recovers_from_a_crash_between_its_writes(spark, golden_log, scratch):
+    path = f"{scratch}/archive"
+    ev = to_events(golden_log)
+    archive.archive_events(spark, ev, path)
+    before = sorted(os.listdir(f"{path}/date=2024-01-02"))
+    early = ev.where("event_id IN ('e22', 'e01')").withColumn("event_time", F.col("event_time") - F.expr("INTERVAL 1 HOUR"))
+    early = early.withColumn("date", F.to_date("event_time"))
+    # The earlier copy of e22 was added on its new day, but the call died before the old one was listed as replaced.
+    early.where("event_id = 'e22'").write.mode("append").partitionBy("date").parquet(path)
+    assert archive.read_archive(spark, path).count() == 23
+    touched = archive.archive_events(spark, early, path)
+    got = {r.event_id: r.event_time for r in archive.read_archive(spark, path).collect()}
+    want = {r.event_id: r.event_time for r in ev.collect()} | {r.event_id: r.event_time for r in early.collect()}
+    assert got == want and archive.read_archive(spark, path).count() == 22
+    assert {r.date for r in touched.collect()} == {dt.date(2024, 1, 1), dt.date(2024, 1, 2)}
+    # No stored file was rewritten.
+    assert sorted(os.listdir(f"{path}/date=2024-01-02")) == before
+
+
 def test_log_round_trip(spark, golden_log, scratch):
     path = f"{scratch}/log"
     write_log(golden_log, path)
