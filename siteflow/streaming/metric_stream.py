@@ -21,7 +21,14 @@ from siteflow.operators import metrics, sessions
 from siteflow.sources.archive import archive_events, on_days, read_archive
 from siteflow.sources.log import empty_events, to_events, unusable_time_rows
 from siteflow.sources.workspace import new_work_dir, remove_own_dir
-from siteflow.streaming.restate import add_session_versions, read_daily, read_sessions, restate_daily, version_days
+from siteflow.streaming.restate import (
+    add_session_versions,
+    merge_session_versions,
+    read_daily,
+    read_sessions,
+    restate_daily,
+    version_days,
+)
 
 DAILY = {
     "page_engagement": metrics.page_engagement,
@@ -69,6 +76,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, outputs: tuple[str
 
 def _restate_sessions(spark: SparkSession, touched: DataFrame, batch_id: int, root: str, stage: str, measured: bool) -> None:
     table, schema = table_path(root, SESSIONS), output_schema(spark, SESSIONS)
+    merge_session_versions(spark, table, schema, batch_id)
     keys = touched.where(F.col("session_id").isNotNull()).select("session_id").distinct()
     stored = read_sessions(spark, table, schema, keys=keys, before_batch=batch_id)
     stored.select("session_id", utc_date("started_at").alias("date"), utc_date("ended_at").alias("last_date")).write.parquet(

@@ -7,6 +7,10 @@ The sessions table is only ever added to: every micro-batch writes the new versi
 touched into partitions of its own, by batch id and the session's start day. Readers take a session's latest
 version. A session that leaves a start day gets an entry there that says so. One table belongs to one
 stream checkpoint, because batch ids order the versions.
+
+Every `MERGE_EVERY` batches a new folder is begun, with one merged version of each session so far. Readers and
+later batches use the newest folder whose merged versions are complete, so what they list and read does not grow
+with the number of batches, and readers of the folder before can finish. Older folders may be deleted at any time.
 """
 
 from __future__ import annotations
@@ -17,9 +21,11 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StructField, Stru
 
 from siteflow.functions.time import utc_date
 from siteflow.sources.archive import on_days
-from siteflow.sources.workspace import path_exists
+from siteflow.sources.workspace import folders_in, path_exists
 
 PLACEHOLDER = "placeholder"
+#: Micro-batches after which the versions of each session are merged into one.
+MERGE_EVERY = 50
 
 
 def _overwrite_touched(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -51,10 +57,38 @@ def read_daily(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return rows.where(~F.col(PLACEHOLDER)).select(*schema.fieldNames())
 
 
+def _folder(path: str, batch_id: int) -> str:
+    """The folder that holds the versions of a batch."""
+    return f"{path}/from-{batch_id // MERGE_EVERY * MERGE_EVERY:012d}"
+
+
+def _newest_folder(spark: SparkSession, path: str) -> str | None:
+    found = [f"{path}/{name}" for name in reversed(folders_in(spark, path))]
+    return next((folder for folder in found if folder == _folder(path, 0) or _is_merged(spark, folder)), None)
+
+
+def _is_merged(spark: SparkSession, folder: str) -> bool:
+    # Spark leaves this mark when the write of the merged versions ends; overwriting partitions leaves none.
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
 def _versions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     extra = [StructField("live", BooleanType()), StructField("batch", LongType()), StructField("date", DateType())]
     stored = StructType(schema.fields + extra)
-    return spark.read.schema(stored).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], stored)
+    folder = _newest_folder(spark, path)
+    return spark.read.schema(stored).parquet(folder) if folder else spark.createDataFrame([], stored)
+
+
+def merge_session_versions(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> None:
+    """Begin a new folder with the latest version of each session, if `batch_id` is the first to need it."""
+    folder = _folder(path, batch_id)
+    if batch_id < MERGE_EVERY or _is_merged(spark, folder):
+        return
+    latest = read_sessions(spark, path, schema).withColumns(
+        {"live": F.lit(True), "date": utc_date("started_at"), "batch": F.lit(batch_id // MERGE_EVERY * MERGE_EVERY - 1)}
+    )
+    # What a write that died has left is the same versions again, of which readers take one.
+    latest.hint("rebalance", "date").write.mode("append").partitionBy("batch", "date").parquet(folder)
 
 
 def add_session_versions(fresh: DataFrame, before: DataFrame, batch_id: int, path: str) -> None:
@@ -71,7 +105,7 @@ def add_session_versions(fresh: DataFrame, before: DataFrame, batch_id: int, pat
         "date",
     )
     versions = rows.unionByName(ended).withColumn("batch", F.lit(batch_id).cast("long"))
-    _overwrite_touched(versions, path, "batch", "date")
+    _overwrite_touched(versions, _folder(path, batch_id), "batch", "date")
 
 
 def version_days(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:

@@ -15,7 +15,7 @@ from siteflow.operators.tables import dedupe_events
 from siteflow.schema import LOG_SCHEMA, TOPIC_SCHEMA
 from siteflow.sources.log import to_events
 from siteflow.sources.topic import topic_file_stream
-from siteflow.streaming import log_stream, metric_stream, monitors
+from siteflow.streaming import log_stream, metric_stream, monitors, restate
 
 
 def _feed(df, landing):
@@ -85,6 +85,7 @@ def _crash_at_write(monkeypatch, n):
 
 def test_replay_after_a_crash_at_any_write_equals_the_batch_result(spark, golden_log, scratch, monkeypatch):
     outputs = ("page_engagement", "sessions", "session_metrics_measured")
+    monkeypatch.setattr(restate, "MERGE_EVERY", 1)  # so that the second batch also merges session versions
     metric_stream.refresh_batch(golden_log, 0, f"{scratch}/base", outputs)
     # Earlier copies move the only events of a day and the start of a session to other days; one is new.
     moved = spark.createDataFrame(
@@ -126,10 +127,20 @@ def test_untouched_sessions_are_not_rewritten(spark, golden_log, scratch):
     late = spark.createDataFrame([("e98", "2024-01-01T10:00:30+00:00", "page_visited", "u1", "s1", "/x", None, "{}")], LOG_SCHEMA)
     metric_stream.refresh_batch(late, 1, scratch, ("sessions",))
     assert set(stored) <= set(glob.glob(f"{scratch}/sessions/**/*.parquet", recursive=True))
-    new = spark.read.parquet(f"{scratch}/sessions").where("batch = 1")
+    new = spark.read.parquet(*glob.glob(f"{scratch}/sessions/*")).where("batch = 1")
     assert {r.session_id for r in new.collect()} == {"s1"}
 
 
+def test_what_batches_read_does_not_grow_with_their_number(spark, golden_log, scratch, monkeypatch):
+    monkeypatch.setattr(restate, "MERGE_EVERY", 3)
+    schema, files, rows = metric_stream.output_schema(spark, "sessions"), [], golden_log.collect()
+    for n in range(11):
+        metric_stream.refresh_batch(spark.createDataFrame(rows[2 * n : 2 * n + 2], LOG_SCHEMA), n, scratch, ("sessions",))
+        files.append(len(restate.read_sessions(spark, f"{scratch}/sessions", schema).inputFiles()))
+    _same(_output(spark, scratch, "sessions"), sessions.sessions_table(to_events(golden_log)))
+    assert max(files[6:]) <= max(files[:6]) + 2
+
+
 def test_late_event_moves_session_start_day(spark, golden_log, scratch):
     landing, root, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     _feed(golden_log, landing)
