@@ -2,7 +2,8 @@
 
 A size-weighted sample of keys gives splitters at its quantiles; they cut the key order into ranges of
 about equal bytes. The ranges are measured exactly, ranges too large for one shard (a key with very many
-rows) are subdivided, and the ranges are dealt to the shards by size.
+rows) are subdivided, and the ranges are dealt to the shards by size. Rows as large as a whole range, of which
+there can only be as many as ranges, are dealt by themselves.
 """
 
 from __future__ import annotations
@@ -53,16 +54,18 @@ def _range_of(key: Column, splitters: list[int], first: int = 0) -> Column:
     )
 
 
-def _deal(sizes: dict[int, int], n_shards: int) -> dict[int, list[int]]:
-    """The shards of each range: one, or several for the pieces of a range larger than a shard's share."""
-    share = sum(sizes.values()) / n_shards
+def _deal(sizes: dict, n_shards: int, share: float) -> dict:
+    """The shards of each range or row: one, or several for the pieces of a range larger than a shard's share.
+
+    Ranges have numbers, and rows text keys, which are never cut.
+    """
     pieces = []
     for number, size in sizes.items():
-        parts = 1 if size <= share else round(size / share * RANGES_PER_SHARD)
+        parts = 1 if size <= share or isinstance(number, str) else round(size / share * RANGES_PER_SHARD)
         pieces += [(size / parts, number)] * parts
     loads = [(0.0, shard) for shard in range(n_shards)]
-    dealt: dict[int, list[int]] = {number: [] for number in sizes}
-    for size, number in sorted(pieces, key=lambda p: (-p[0], p[1])):
+    dealt: dict = {number: [] for number in sizes}
+    for size, number in sorted(pieces, key=lambda p: (-p[0], str(p[1]))):
         load, shard = heapq.heappop(loads)
         dealt[number].append(shard)
         heapq.heappush(loads, (load + size, shard))
@@ -75,8 +78,8 @@ def assign_shards(
     """`doc_id`, `size`, `text_crc32`, `shard` (from 0) and `slot` (gapless from 0 in its shard) for each row.
 
     `size` is the text's UTF-8 bytes plus 1, so rows with null or empty texts have a place, too. Shards
-    get near-equal sums of `size`. Rows with equal texts share a shard unless they exceed a shard's fair
-    share; then they are spread by id. The same rows give the same shards in every run.
+    get near-equal sums of `size`, as far as single long texts allow. Rows with equal texts share a shard unless
+    they exceed a shard's fair share; then they are spread. The same rows give the same shards in every run.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = stage(
@@ -91,12 +94,27 @@ def assign_shards(
     )
     n_rows, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     splitters = _splitters(rows, total, n_shards * RANGES_PER_SHARD) if total else []
+    # A row of this size or more is dealt by itself; copies together, if one shard can take them all.
+    large, share = total / (n_shards * RANGES_PER_SHARD), total / n_shards
+    alone = F.concat_ws(":", "key", F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    found = rows.where(F.col("size") > large).groupBy("key", alone.alias("alone")).agg(F.sum("size").alias("size")).collect()
+    copies: dict[int, int] = {}
+    for row in found:
+        copies[row["key"]] = copies.get(row["key"], 0) + row["size"]
+    groups = {row["alone"]: row["alone"] if copies[row["key"]] > share else str(row["key"]) for row in found}
+    sizes: dict = {}
+    for row in found:
+        sizes[groups[row["alone"]]] = sizes.get(groups[row["alone"]], 0) + row["size"]
+
     ranged = rows.withColumn("range", _range_of(F.col("key"), splitters)).withColumn("spread", F.xxhash64("doc_id"))
-    sizes = {r["range"]: r["size"] for r in ranged.groupBy("range").agg(F.sum("size").alias("size")).collect()}
-    dealt = _deal(sizes, n_shards)
+    small = ranged.where(F.col("size") <= large).groupBy("range").agg(F.sum("size").alias("size"))
+    dealt = _deal(sizes | {r["range"]: r["size"] for r in small.collect()}, n_shards, share)
     shards = F.array(*[F.array(*[F.lit(s) for s in dealt.get(i, [0])]) for i in range(len(splitters) + 1)])
     piece = F.element_at(shards, F.col("range") + 1)
-    placed = ranged.withColumn("shard", F.element_at(piece, (F.pmod("spread", F.size(piece)) + 1).cast("int")))
+    by_range = F.element_at(piece, (F.pmod("spread", F.size(piece)) + 1).cast("int"))
+    by_row = F.create_map(*[F.lit(v) for row, group in groups.items() for v in (row, dealt[group][0])])
+    own = F.when(F.col("size") > large, F.try_element_at(by_row, alone)) if groups else F.lit(None)
+    placed = ranged.withColumn("shard", F.coalesce(own.cast("int"), by_range))
     placed = placed.withColumn("bin", hash_bin(F.col("spread"), n_rows))
     numbered = running_total(placed, "shard", "bin", ["doc_id", "text_crc32", "size"], F.lit(1), "slot")
     return numbered.select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -19,8 +19,7 @@ def tokenizer() -> str:
 
 
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark, docs, texts):
-    small = docs.where("n_chars < 10000")
-    got = sharding.assign_shards(spark, small, n_shards=4).collect()
+    got = sharding.assign_shards(spark, docs, n_shards=4).collect()
     sizes, slots, places = defaultdict(int), defaultdict(list), defaultdict(set)
     for r in got:
         data = texts[r["doc_id"]].encode()
@@ -28,10 +27,22 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark, docs, texts):
         sizes[r["shard"]] += r["size"]
         slots[r["shard"]].append(r["slot"])
         places[data].add(r["shard"])
-    assert len(got) == small.count() and all(len(p) == 1 for p in places.values())
-    assert max(sizes.values()) < 1.1 * min(sizes.values())
+    assert len(got) == len(texts) and all(len(p) == 1 for p in places.values())
+    # The longest text is larger than all others together, so it has a shard of its own.
+    longest = max(len(t.encode()) + 1 for t in texts.values())
+    *others, largest = sorted(sizes.values())
+    assert largest == longest and others[-1] < 1.1 * others[0]
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert sorted(sharding.assign_shards(spark, small, n_shards=4).collect()) == sorted(got)
+    assert sorted(sharding.assign_shards(spark, docs, n_shards=4).collect()) == sorted(got)
+
+
+def test_few_long_texts_do_not_unbalance_shards(spark):
+    short = [(n, f"short text {n} " * 13) for n in range(400)]
+    for long in ([(1000 + n, "x" * 9000) for n in range(4)], [(1000, "y" * 30_000)]):
+        rows = spark.createDataFrame(short + long, "doc_id INT, text STRING")
+        sizes = sorted(r[1] for r in sharding.assign_shards(spark, rows, n_shards=8).groupBy("shard").sum("size").collect())
+        share = sum(sizes) / 8
+        assert sizes[-1] < max(1.1 * share, len(long[0][1]) + 2)
 
 
 def test_a_text_larger_than_a_shard_is_spread(spark):
