@@ -115,7 +115,8 @@ def top_k(
     n_rows, n_queries, n_dims = index.agg(F.count("*"), F.count_if(F.expr(is_query)), F.coalesce(F.max(F.size("terms")), F.lit(0))).first()
     rounds = max(1, math.ceil(n_queries / QUERIES_PER_ROUND))
     turn = F.pmod(F.xxhash64("vec_id"), F.lit(rounds))
-    shards = max(1, n_rows // SHARD_ROWS)
+    # Spark runs a union of frames with one partition each as a single task, so there are two at least.
+    shards = max(2, n_rows // SHARD_ROWS)
     # With few shards, the queries of a round are split as well, so that all cores have work.
     slices = math.ceil(2 * spark.sparkContext.defaultParallelism / shards)
     results = []
