@@ -538,7 +538,8 @@ def daily_session_funnel(ev: DataFrame, journeys: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     known = [F.struct(F.lit(r["journey"]).alias("journey"), F.lit(r["step"]).alias("step")) for r in steps.collect()]
-    every = starts.select("date").distinct().select("date", F.explode(F.array(*known)).alias("at")).select("date", "at.*")
+    at = F.explode(F.array(*known).cast("array<struct<journey: string, step: int>>")).alias("at")
+    every = starts.select("date").distinct().select("date", at).select("date", "at.*")
     table = every.join(counts, ["date", "journey", "step"], "left").withColumn("sessions", F.coalesce("n", F.lit(0)))
     in_order = Window.partitionBy("date", "journey").orderBy("step")
     previous = F.lag("sessions").over(in_order)

@@ -101,3 +101,8 @@ def test_daily_funnel(spark, data_dir, kind):
                 lost = (before - n) / before * 100 if before and step > 1 else 0
                 want[day, journey, step] = (n, n / first * 100 if first else 0, lost)
     assert {tuple(r[:3]): tuple(r[3:]) for r in daily_session_funnel(to_events(log), steps).collect()} == want
+
+
+def test_daily_funnel_without_journeys(spark):
+    steps = spark.createDataFrame([], "journey STRING, step INT, page_path STRING")
+    assert daily_session_funnel(to_events(spark.createDataFrame(MIDNIGHT, LOG_SCHEMA)), steps).count() == 0
