@@ -34,6 +34,24 @@ def _buckets(spark: SparkSession, table: str) -> int:
     return int(described.first()["data_type"])
 
 
+def _digests(spark: SparkSession, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    digest = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).alias("digest")
+    return stage(spark, docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), digest), "digests")
+
+
+def _append_new(spark: SparkSession, groups: DataFrame, table: str) -> None:
+    """Stores those of `groups` (`digest`, `last_id`) whose digest the index lacks."""
+    known = spark.table(table)
+    fresh = groups.join(known.hint("merge"), "digest", "left_anti").select("digest", F.col("last_id").alias("keep_id"))
+    fresh.repartition(_buckets(spark, table), "digest").write.insertInto(table)
+
+
+def add_to_index(spark: SparkSession, docs: DataFrame, table: str, doc_id: str = "doc_id", text: str = "text") -> None:
+    """Adds the texts of `docs` that the index lacks, each with the largest id that has it. Null counts as empty."""
+    digests = _digests(spark, docs, doc_id, text)
+    _append_new(spark, digests.groupBy("digest").agg(F.max("doc_id").alias("last_id")), table)
+
+
 def dedup_against_index(
     spark: SparkSession, docs: DataFrame, table: str, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -45,18 +63,9 @@ def dedup_against_index(
     Adding the same batch again changes nothing, so a job that failed half way can simply be repeated.
     Rows repeated with the same id and text are marked alike. A null id stays only without other copies.
     """
-    digests = stage(
-        spark,
-        docs.select(
-            F.col(doc_id).cast("bigint").alias("doc_id"),
-            F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).alias("digest"),
-        ),
-        "digests",
-    )
+    digests = _digests(spark, docs, doc_id, text)
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("last_id"), F.count("*").alias("group_size"))
-    known = spark.table(table)
-    fresh = groups.join(known.hint("merge"), "digest", "left_anti").select("digest", F.col("last_id").alias("keep_id"))
-    fresh.repartition(_buckets(spark, table), "digest").write.insertInto(table)
+    _append_new(spark, groups, table)
     resolved = groups.join(spark.table(table).hint("merge"), "digest").drop("last_id")
     # Written out, so that a text with very many copies can be split between tasks in the join.
     return digests.join(stage(spark, resolved, "digest-groups"), "digest").select(

@@ -1,9 +1,9 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-The mix is a sequence of slots of equally many words. Slot k asks for the source under the k-th van der
-Corput point when the sources' shares are laid end to end, so that every stretch of the mix comes close to
-the target shares. A source's documents, in shuffled order, are cut into blocks of a slot's length; its
-n-th slot takes its n-th block, starting over when all its words are used.
+The mix is a sequence of slots of equally many words. Slot k goes to the source under the k-th van der
+Corput point when the sources' shares are laid end to end, so that every stretch of the mix, and the whole
+of it, comes within a few slots of the target shares. A source's documents, in shuffled order, are cut into
+blocks of a slot's length; its n-th slot takes its n-th block, starting over when all its words are used.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from siteflow.sources.workspace import stage
 
 #: Cells that the unit interval is cut into to look up the source under a point.
 CELLS = 1024
+#: A mix has at least so many slots (if it has so many words), which keeps a few slots too many or too few
+#: small beside any source's target.
+LEAST_SLOTS = 1 << 18
 #: Bits of a van der Corput point; the schedule can have as many slots as these can count.
 POINT_BITS = 44
 
@@ -57,33 +60,21 @@ def _point(slot: Column) -> Column:
     return F.conv(F.reverse(F.lpad(F.bin(slot), POINT_BITS, "0")), 2, 10).cast("bigint")
 
 
-def _schedule(spark: SparkSession, targets: DataFrame, block: int) -> DataFrame:
-    """`slot`, `nth`, `turn`: which source each slot takes from, and how many slots it had before.
-
-    Rounding can leave a source a few slots short of its target; those come at the end of the mix.
-    """
-    blocks = F.ceil(F.round("target") / block).cast("bigint")
-    wanted = targets.select("nth", "target", blocks.alias("blocks")).where("blocks > 0")
-    n_slots = wanted.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
+def slot_sources(spark: SparkSession, targets: DataFrame, n_slots: int) -> DataFrame:
+    """`slot`, `nth`, `turn`: the source that each slot takes from, and how many slots it had before."""
     scale = float(1 << POINT_BITS)
     upper = F.sum("target").over(Window.orderBy("nth")) / F.sum("target").over(Window.partitionBy()) * scale
-    shares = wanted.withColumn("upto", F.round(upper).cast("bigint")).withColumn(
+    shares = targets.where("target > 0").withColumn("upto", F.round(upper).cast("bigint")).withColumn(
         "from", F.coalesce(F.lag("upto").over(Window.orderBy("nth")), F.lit(0))
     )
     width = (1 << POINT_BITS) // CELLS
     cells = F.sequence((F.col("from") / width).cast("int"), (F.col("upto") / width).cast("int"))
-    shares = shares.withColumn("cell", F.explode(cells))
+    shares = shares.select("nth", "from", "upto", F.explode(cells).alias("cell"))
     points = spark.range(n_slots).select(F.col("id").alias("slot"), _point(F.col("id")).alias("point"))
     points = points.withColumn("cell", (F.col("point") / width).cast("int"))
     drawn = points.join(shares, "cell").where("point >= `from` AND point < upto")
-    drawn = drawn.select("slot", "nth", "blocks", (F.col("slot") / ROWS_PER_BIN).cast("int").alias("bin"))
-    turns = running_total(drawn, "nth", "bin", ["slot"], F.lit(1), "turn").where("turn < blocks")
-    had = turns.groupBy("nth").agg(F.count("*").alias("had"))
-    short = wanted.join(had, "nth", "left").withColumn("had", F.coalesce("had", F.lit(0))).where("had < blocks")
-    late = short.select("nth", F.explode(F.sequence("had", F.col("blocks") - 1)).alias("turn"))
-    return turns.select("slot", "nth", "turn").unionByName(
-        late.select((F.lit(n_slots) + F.col("turn")).alias("slot"), "nth", "turn")
-    )
+    drawn = drawn.select("slot", "nth", (F.col("slot") / ROWS_PER_BIN).cast("int").alias("bin"))
+    return running_total(drawn, "nth", "bin", ["slot"], F.lit(1), "turn").select("slot", "nth", "turn")
 
 
 def mix_sources(
@@ -101,8 +92,9 @@ def mix_sources(
 
     The first table has each row's `row_id`, `doc_id`, `size` (words), `source`, `source_size` and `target`;
     the second has `slot`, `row_id`, `lap` (0 the first time a source is read), `first_word` and `n_words`.
-    Documents are shuffled by a hash of their id, so every run gives the same mix. Each source's pieces add
-    up to its target, rounded to a word. Documents without words (or a null text) are never taken; rows that
+    Documents are shuffled by a hash of their id, so every run gives the same mix. A slot has `block` words,
+    or fewer in a small mix (see `LEAST_SLOTS`). Each source's pieces add up to its slots, which come within a
+    few of its target, and never to more than `most` times its words. Documents without words (or a null text) are never taken; rows that
     repeat an id are documents of their own; a null source is a source.
     """
     rows = stage(
@@ -120,13 +112,18 @@ def mix_sources(
     targets = stage(spark, source_targets(by_source, weights, share, most), "mix-targets")
     same_source = rows["source"].eqNullSafe(targets["source"])
     sized = rows.join(targets, same_source).drop(targets["source"])
+    n_words = int(targets.agg(F.coalesce(F.round(F.sum("target")), F.lit(0.0))).first()[0])
+    block = max(1, min(block, n_words // LEAST_SLOTS))
+    schedule = stage(spark, slot_sources(spark, targets, -(-n_words // block)), "mix-slots")
+    due = F.least(F.count("*") * block, F.floor(F.first("source_size") * most)).alias("due")
+    dues = stage(spark, schedule.join(targets, "nth").groupBy("nth").agg(due), "mix-dues")
     shuffled = sized.where("size > 0").withColumn("shuffle", F.xxhash64("doc_id"))
     shuffled = shuffled.withColumn("bin", hash_bin(F.col("shuffle"), n_rows))
     placed = running_total(shuffled, "nth", "bin", ["shuffle", "doc_id", "size", "row_id"], F.col("size"), "start")
 
-    last = F.round("target").cast("bigint")
+    last = F.col("due")
     laps = F.sequence(F.lit(0), F.greatest(F.ceil(last / F.col("source_size")).cast("int") - 1, F.lit(0)))
-    laid = placed.withColumn("lap", F.explode(laps)).withColumn("at", F.col("start") + F.col("lap") * F.col("source_size"))
+    laid = placed.join(dues, "nth").withColumn("lap", F.explode(laps)).withColumn("at", F.col("start") + F.col("lap") * F.col("source_size"))
     laid = laid.withColumn("end", F.least(F.col("at") + F.col("size"), last)).where("at < end")
     turns = F.sequence(F.floor(F.col("at") / block), F.floor((F.col("end") - 1) / block))
     cut = laid.withColumn("turn", F.explode(turns))
@@ -139,7 +136,7 @@ def mix_sources(
         (begin - F.col("at")).alias("first_word"),
         (F.least(F.col("end"), (F.col("turn") + 1) * block) - begin).alias("n_words"),
     )
-    mixed = pieces.join(_schedule(spark, targets, block), ["nth", "turn"])
+    mixed = pieces.join(schedule, ["nth", "turn"])
     return (
         sized.select("row_id", "doc_id", "size", "source", "source_size", "target"),
         mixed.select("slot", "row_id", "lap", "first_word", "n_words"),

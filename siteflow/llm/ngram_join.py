@@ -224,42 +224,57 @@ def _class_components(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return found.withColumnRenamed("node", "class")
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`doc_id`, `n_shingles` and `component_id` for every row of `docs`.
+def _grouped(spark: SparkSession, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """`doc_id`, `text_key` and `size` (n-grams) of every row, and `first`, the row that comes first in its group.
 
-    Documents are linked when the Jaccard similarity of their sets of five-word n-grams is 0.8 or more;
-    `component_id` is the smallest id that links lead to, a document's own if there is none. Texts without
-    words (null, too) have empty sets and are linked with nothing. Rows that repeat an id are rows of their
-    own with their own text; a null id is never the smallest. The result is groups, not links: documents
-    known to be in one group are not compared with each other, so links per document are not counted.
+    `first` holds `no_id`, `doc_id` and `text_key`: rows come in order of their ids, those without one last.
+    It is null for texts without words, which are in no group.
     """
     key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), key.alias("text_key"), F.col(text).cast("string").alias("text"))
     described = stage(spark, _described(rows), "ngram-sets")
-    one = F.min(F.struct("doc_id", "text_key")).alias("one")
-    classes = described.where("size > 0").groupBy("class").agg(one, F.min("doc_id").alias("least_id"), F.first("size").alias("size"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
+    classes = described.where("size > 0").groupBy("class").agg(first, F.first("size").alias("size"))
     classes = stage(spark, classes, "classes")
     n_ngrams = described.agg(F.coalesce(F.sum(F.octet_length("early") / 8), F.lit(0)).cast("bigint")).first()[0]
     suspects = classes.join(shared_counts(described, n_ngrams), "class").where("shared > floor(2 * size / 25)")
-    chosen = stage(spark, suspects.select("class", F.col("one.doc_id").alias("id"), F.col("one.text_key").alias("key")), "suspects")
+    chosen = stage(spark, suspects.select("class", F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key")), "suspects")
     if chosen.count() <= FEW_ROWS:
         chosen = F.broadcast(chosen)
     same = rows["doc_id"].eqNullSafe(F.col("id")) & (rows["text_key"] == F.col("key"))
     linked = _class_components(spark, rows.join(chosen, same).select("class", "text").dropDuplicates(["class"]))
-    linked = linked.join(classes.select("class", "least_id"), "class")
-    named = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    ids = classes.select("class", "least_id").join(linked.select("class", "component"), "class", "left").join(named, "component", "left")
+    linked = linked.join(classes.select("class", "first"), "class")
+    named = linked.groupBy("component").agg(F.min("first").alias("first_of_all"))
+    firsts = classes.select("class", "first").join(linked.select("class", "component"), "class", "left").join(named, "component", "left")
     # Written out, so that a text with very many copies can be split between tasks in the join.
-    ids = stage(spark, ids.select("class", F.coalesce("component_id", "least_id").alias("component_id")), "class-ids")
-    return described.join(ids, "class", "left").select(
+    firsts = stage(spark, firsts.select("class", F.coalesce("first_of_all", "first").alias("first")), "class-firsts")
+    return described.join(firsts, "class", "left").select("doc_id", "text_key", "size", "first")
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """`doc_id`, `n_shingles` and `component_id` for every row of `docs`.
+
+    Documents are linked when the Jaccard similarity of their sets of five-word n-grams is 0.8 or more;
+    `component_id` is the smallest id that links lead to, a document's own if there is none. Texts without
+    words (null, too) have empty sets and are linked with nothing. Rows that repeat an id are rows of their
+    own with their own text; a null id is never the smallest. The result is groups, not links: documents
+    known to be in one group are not compared with each other, so links per document are not counted.
+    """
+    return _grouped(spark, docs, doc_id, text).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with one document of each group of near duplicates, the one with the smallest id."""
-    found = near_duplicates(spark, docs, doc_id, text).where("doc_id <> component_id")
-    gone = found.select(F.col("doc_id").alias("gone_id")).distinct()
-    return restored(carried(docs, id=F.col(doc_id)).join(gone, F.col("id") == F.col("gone_id"), "left_anti"), docs)
+    """`docs` with one document of each group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by id and text together: one that repeats an id with a text of its own stays, and rows
+    that repeat both stay or go together. A document without an id stays only if no other of its group has one.
+    """
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    gone = _grouped(spark, docs, doc_id, text).where((F.col("size") > 0) & ~is_first)
+    gone = gone.select(F.col("doc_id").alias("gone_id"), "text_key").distinct()
+    keyed = carried(docs, id=F.col(doc_id).cast("bigint"), key=F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
+    return restored(keyed.join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("key") == F.col("text_key")), "left_anti"), docs)

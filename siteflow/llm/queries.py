@@ -40,9 +40,15 @@ def shards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """For every document, the one of the same text that stays, by way of a new digest index."""
+    """For every document, the one of the same text that stays.
+
+    The newer half of the documents is indexed first, so that older copies give way to what is stored.
+    """
     docs = _documents(spark, base)
-    verdicts = exact.dedup_against_index(spark, docs, exact.new_index(spark, docs.count()))
+    n_rows, middle = docs.agg(F.count("*"), F.avg("doc_id")).first()
+    index = exact.new_index(spark, n_rows)
+    exact.add_to_index(spark, docs.where(F.col("doc_id") > F.lit(middle)), index)
+    verdicts = exact.dedup_against_index(spark, docs, index)
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one window of a running total sorts, on average.
-ROWS_PER_BIN = 100_000
+ROWS_PER_BIN = 5_000
 
 
 def hash_bin(hashed: Column, n_rows: int) -> Column:

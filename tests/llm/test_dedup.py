@@ -51,6 +51,15 @@ def test_exact_copies_keep_the_largest_id_and_index_persists(spark, docs, texts)
     assert spark.table(table).count() == len(groups) + 1
 
 
+def test_copies_of_indexed_documents_give_way(spark, docs, texts):
+    table = exact_dedup.new_index(spark, docs.count())
+    exact_dedup.add_to_index(spark, docs.where("doc_id > 50"), table)
+    assert spark.table(table).count() == len({text for n, text in texts.items() if n > 50})
+    got = exact_dedup.dedup_against_index(spark, docs, table)
+    new = exact_dedup.dedup_against_index(spark, docs, exact_dedup.new_index(spark, docs.count()))
+    assert sorted(got.collect()) == sorted(new.collect())
+
+
 def test_repeated_rows_leave_one(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "doc_id BIGINT, text STRING")
     got = exact_dedup.drop_copies(spark, rows, exact_dedup.new_index(spark, 4)).collect()
@@ -83,6 +92,14 @@ def test_near_duplicates_equal_all_pairs(spark, docs, texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_near_copies_go_by_id_and_text(spark):
+    text = " ".join(f"word{n}" for n in range(60))
+    near, own = text + " end", " ".join(f"other{n}" for n in range(20))
+    rows = [(1, text), (2, near), (2, own), (None, text + " more"), (None, own + " x y z a b c d e f g"), (None, None), (3, None)]
+    kept = ngram_join.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    assert {tuple(r) for r in kept.collect()} == {rows[n] for n in (0, 2, 4, 5, 6)}
+
+
 def test_tables_without_rows(spark, none):
     assert line_dedup.dedup_lines(spark, none).count() == 0
     assert exact_dedup.drop_copies(spark, none, exact_dedup.new_index(spark, 0)).count() == 0

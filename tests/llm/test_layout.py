@@ -67,8 +67,10 @@ def water_levels(sizes: dict, weights=(5, 2, 1), share=1.5, most=2.0) -> dict:
         full |= above
 
 
-def test_mix_meets_its_targets(spark, docs, rows, texts):
-    sized, pieces = mixing.mix_sources(spark, docs, block=64)
+@pytest.mark.parametrize("least_slots", [1 << 18, 1 << 10])
+def test_mix_meets_its_targets(spark, docs, rows, texts, monkeypatch, least_slots):
+    monkeypatch.setattr(mixing, "LEAST_SLOTS", least_slots)
+    sized, pieces = mixing.mix_sources(spark, docs)
     sizes = defaultdict(int)
     for r in rows:
         sizes[r[3]] += len(texts[r[0]].encode().split())
@@ -81,12 +83,21 @@ def test_mix_meets_its_targets(spark, docs, rows, texts):
         words[p["row_id"], p["lap"]] += range(p["first_word"], p["first_word"] + p["n_words"])
     for r in found.values():
         assert r["target"] == pytest.approx(want[r["source"]])
-    assert all(abs(taken[s] - want[s]) <= 1 for s in sizes)
+    # Low-discrepancy points miss a share by a few slots, however many there are.
+    block = max(1, int(sum(want.values())) // least_slots)
+    assert all(abs(taken[s] - want[s]) <= 12 * block for s in sizes)
+    assert all(taken[s] <= 2 * sizes[s] for s in sizes)
     for (row, lap), read in words.items():  # no word twice in a lap, so none more than twice in all
         assert lap < 2 and len(read) == len(set(read)) and max(read) < found[row]["size"]
     assert mixing.mixed_documents(spark, docs).columns == docs.columns
 
 
+def test_the_schedule_decides_what_is_taken(spark, docs, monkeypatch):
+    monkeypatch.setattr(mixing, "_point", lambda slot: slot * 0)
+    sized, pieces = mixing.mix_sources(spark, docs)
+    assert {r["source"] for r in sized.join(pieces, "row_id").select("source").distinct().collect()} == {"s0"}
+
+
 def test_packed_pieces_give_back_every_document(spark, docs, texts, tokenizer):
     library = Tokenizer.from_file(tokenizer)
     got = packing.pack_documents(spark, docs, tokenizer, end_id=2, capacity=512, longest=128, with_ids=True).collect()
