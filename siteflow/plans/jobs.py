@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.functions.time import parse_event_time
-from siteflow.operators import intake, metrics, reports, routing, sessions, tables, timelines, topic, visitors
-from siteflow.plans import audit, rebuild, refresh
+from siteflow.operators import capacity, intake, metrics, people, properties, reports, retries, routing, sessions, tables
+from siteflow.operators import timelines, topic, visitors
+from siteflow.plans import audit, erasure, rebuild, refresh
 from siteflow.plans.intake import checked_requests, run_intake
 from siteflow.plans.tables import events, load, log_rows, table_path
 from siteflow.schema import LOG_COLUMNS, PAYLOAD_COLUMNS
@@ -421,3 +422,31 @@ def audit_stored_metrics(spark: SparkSession, base: str) -> DataFrame:
 def rebuild_from_topic(spark: SparkSession, base: str, now: datetime = RUN_TIME) -> DataFrame:
     """The log and daily tables restored from the topic's records; returns each day's totals."""
     return rebuild.rebuild_from_topic(spark, load(spark, base, "topic_records"), new_work_dir(spark, "rebuild"), now)
+
+
+def erase_users(spark: SparkSession, base: str, user_ids: tuple[str, ...] = ("user_uptime_probe",)) -> DataFrame:
+    """All stored tables written without the given users, whatever form their events have there."""
+    names = ["event_log", "topic_records", "api_requests", "stored_users", "stored_sessions"]
+    stored = {name: load(spark, base, name) for name in names}
+    messages = {"topic_records": "value", "api_requests": "body"}
+    return erasure.erase_users(spark, stored, messages, list(user_ids), new_work_dir(spark, "erased"))
+
+
+def merge_client_retries(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted events with the number of attempts that the client made to post each."""
+    return retries.merge_retries(checked_requests(spark, load(spark, base, "api_requests")))
+
+
+def link_users(spark: SparkSession, base: str) -> DataFrame:
+    """The person behind each user id, found through shared sessions."""
+    return people.link_users(log_rows(spark, base))
+
+
+def peak_open_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, the most sessions open at once, and when."""
+    return capacity.peak_open_sessions(events(spark, base))
+
+
+def props_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """The properties that each event type carries, with value types, frequency and period."""
+    return properties.props_catalog(log_rows(spark, base))
