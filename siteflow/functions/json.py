@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,12 @@ _JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+#: How a JSON number that was read as a double is written.
+_DOUBLE_TEXT = r'^"?-?(\d+\.\d+(E-?\d+)?|Infinity)"?$'
+
+#: The next number of a JSON text outside its strings, and all that comes before it since the last one.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
+
 
 def parse_object(text: Column | str) -> Column:
     """The variant of a JSON object text, or null when the text is not exactly one JSON object.
@@ -60,13 +67,21 @@ def sent_json(text: Column | str, field: str, value: Column) -> Column:
     return F.when(nested, F.coalesce(copied, F.to_json(value))).otherwise(variant_json(value))
 
 
-def sent_fields(text: Column | str, fields: list[str]) -> Column:
-    """A struct of top-level fields of a JSON object as text, read in one pass.
+def with_sent_fields(df: DataFrame, text: str, fields: list[str], name: str, where: Column) -> DataFrame:
+    """Add column `name`: a struct of top-level fields of the JSON object in column `text`, as text.
 
-    Strings come as they are and other values as JSON text: whole numbers keep all their digits, and other
-    numbers their decimal point (1.0 stays 1.0; 1e2 is written 100.0). JSON null and absent fields are null.
+    Strings come as they are and other values as JSON text; numbers are written just as they were sent. JSON
+    null and absent fields are null, and so is the struct of rows not in `where`. Spark reads a number with a
+    fraction or an exponent as a double, so the few rows with such a field are read again as strings.
     """
-    return F.from_json(_col(text), StructType([StructField(f, StringType()) for f in fields]), _JSON)
+    schema = StructType([StructField(f, StringType()) for f in fields])
+    read = df.withColumn(name, F.when(where, F.from_json(_col(text), schema, _JSON)))
+    is_double = {f: F.coalesce(F.col(name).getField(f).rlike(_DOUBLE_TEXT), F.lit(False)) for f in fields}
+    quoted = F.regexp_replace(_col(text), _NEXT_NUMBER, '$1"$2"')
+    again = F.when(reduce(Column.__or__, is_double.values()), F.from_json(quoted, schema, _JSON))
+    exact = read.withColumn("_exact", again)
+    values = [F.when(is_double[f], F.col("_exact").getField(f)).otherwise(F.col(name).getField(f)).alias(f) for f in fields]
+    return exact.withColumn(name, F.struct(*values)).drop("_exact")
 
 
 def with_field_kinds(df: DataFrame, obj: str, fields: list[str], prefix: str = "_kind_") -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql.types import TimestampType
 from siteflow.functions.events import route_of
 from siteflow.functions.json import (
     encode_event,
-    sent_fields,
     utf8_bytes,
     utf8_text,
     with_field_kinds,
     with_object,
+    with_sent_fields,
 )
 from siteflow.functions.time import iso_utc
 from siteflow.schema import LOG_COLUMNS
@@ -52,7 +52,7 @@ def decode_topic_records(records: DataFrame, keep: list[str] | None = None) -> D
         .when(~F.col("_kind_event_type").isin("absent", "string"), F.lit("event_type is not a string"))
     )
     checked = parsed.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
-    sent = checked.withColumn("_sent", F.when(F.col("accepted"), sent_fields("_text", LOG_COLUMNS)))
+    sent = with_sent_fields(checked, "_text", LOG_COLUMNS, "_sent", F.col("accepted"))
     return sent.select(
         "partition", "offset", "accepted", "reject_reason", *[f"_sent.{c}" for c in LOG_COLUMNS], *[F.col(c) for c in extra]
     )

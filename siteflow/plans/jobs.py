@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.functions.time import parse_event_time
-from siteflow.operators import capacity, intake, metrics, people, properties, reports, retries, routing, sessions, tables
-from siteflow.operators import timelines, topic, visitors
+from siteflow.operators import capacity, intake, metrics, paths, people, properties, reports, retries, routing, sessions
+from siteflow.operators import tables, timelines, topic, visitors
 from siteflow.plans import audit, erasure, rebuild, refresh
 from siteflow.plans.intake import checked_requests, run_intake
 from siteflow.plans.tables import events, load, log_rows, table_path
@@ -450,3 +450,8 @@ def peak_open_sessions(spark: SparkSession, base: str) -> DataFrame:
 def props_catalog(spark: SparkSession, base: str) -> DataFrame:
     """The properties that each event type carries, with value types, frequency and period."""
     return properties.props_catalog(log_rows(spark, base))
+
+
+def frequent_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Page sequences that at least 1% of the sessions follow, and the journeys that are known already."""
+    return paths.frequent_paths(events(spark, base), load(spark, base, "journeys"), least_pct=1)

@@ -208,5 +208,16 @@ def test_decoded_numbers_keep_their_digits(spark):
     records = spark.createDataFrame([(0, n, v.encode()) for n, v in enumerate(values)], "partition INT, offset BIGINT, value BINARY")
     got = {r.offset: r for r in topic.decode_topic_records(records).collect()}
     assert (got[0].event_id, got[0].user_id, got[0].page_path) == ("1.0", long, "true")
-    assert float(got[0].session_id) == 100
+    assert got[0].session_id == "1e2"
     assert [got[n].accepted for n in range(3)] == [True, False, False]
+
+
+@pytest.mark.parametrize("number", ["1e2", "-0.10", "1E+400", "0.12345678901234567890123", "-7", "1.0"])
+def test_decoded_numbers_are_written_as_sent(spark, number):
+    # Made up: numbers and quotes inside strings around the number that is looked for.
+    text = f'{{"x\\\\\\" 5": {{"user_id": 3.0}}, "event_type": "a 1.50 \\" 2.5", "page_path": "2.0", "user_id":{number}, "props": {{"n": 1e2}}}}'
+    assert json.loads(text)["page_path"] == "2.0"
+    rows = spark.createDataFrame([(0, 1, bytearray(text.encode()))], "partition INT, offset BIGINT, value BINARY")
+    got = topic.decode_topic_records(rows).first()
+    assert (got.user_id, got.event_type, got.page_path) == (number, 'a 1.50 " 2.5', "2.0")
+    assert json.loads(got.props) == {"n": 100.0}
