@@ -63,7 +63,8 @@ def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Rows of a table partitioned by `date` that lie on `days`; only those partitions are read."""
     # The filter holds for every day; Spark prunes a scan by a join only when the other side has one.
     wanted = days.select("date").distinct().where(F.col("date") >= F.lit("0001-01-01").cast("date"))
-    return rows.join(wanted, "date", "left_semi")
+    # Days are few: sent to every task, they spare the table a shuffle that would gather each day in one task.
+    return rows.join(F.broadcast(wanted), "date", "left_semi")
 
 
 def stored_days(spark: SparkSession, path: str, ids: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from siteflow.operators import metrics, sessions, topic
 from siteflow.operators.tables import dedupe_events
 from siteflow.schema import LOG_SCHEMA, TOPIC_SCHEMA
+from siteflow.sources.archive import on_days
 from siteflow.sources.log import to_events
 from siteflow.sources.topic import topic_file_stream
 from siteflow.streaming import log_stream, metric_stream, monitors, restate
@@ -157,6 +158,19 @@ def test_late_event_moves_session_start_day(spark, golden_log, scratch):
     assert {r.date for r in measured.collect()} == {dt.date(2023, 12, 31), dt.date(2024, 1, 1)}
 
 
+def test_choosing_days_of_a_table_does_not_shuffle_it(spark, golden_log, scratch):
+    to_events(golden_log).write.partitionBy("date").parquet(f"{scratch}/events")
+    rows = spark.read.parquet(f"{scratch}/events")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the size of the days were unknown
+    try:
+        chosen = on_days(rows, rows.where("event_id = 'e20'").select("date"))
+        assert "SortMergeJoin" not in chosen._jdf.queryExecution().executedPlan().toString()
+        assert {r.event_id for r in chosen.collect()} == {"e20", "e21", "e22"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def _records(spark, golden_log):
     encoded = topic.encode_topic_records(golden_log).withColumn("offset", F.monotonically_increasing_id())
     bad = spark.createDataFrame([(None, bytearray(b"\xff\xfe")), (None, bytearray(b'{"event_type": 5}'))], "key BINARY, value BINARY")
