@@ -74,10 +74,20 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, outputs: tuple[str
     remove_own_dir(spark, stage)
 
 
+def sessions_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The sessions table of events `rows`, limited to the session ids in the cached `keys`.
+
+    Choosing sessions after they are summed up lets tasks combine a session's events before the shuffle. Once
+    counted, the size of the ids is known, and if they are few, Spark sends them to all tasks and chooses first.
+    """
+    keys.count()
+    return sessions.sessions_table(rows).join(keys, "session_id", "left_semi")
+
+
 def _restate_sessions(spark: SparkSession, touched: DataFrame, batch_id: int, root: str, stage: str, measured: bool) -> None:
     table, schema = table_path(root, SESSIONS), output_schema(spark, SESSIONS)
     merge_session_versions(spark, table, schema, batch_id)
-    keys = touched.where(F.col("session_id").isNotNull()).select("session_id").distinct()
+    keys = touched.where(F.col("session_id").isNotNull()).select("session_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     stored = read_sessions(spark, table, schema, keys=keys, before_batch=batch_id)
     stored.select("session_id", utc_date("started_at").alias("date"), utc_date("ended_at").alias("last_date")).write.parquet(
         f"{stage}/before"
@@ -86,8 +96,9 @@ def _restate_sessions(spark: SparkSession, touched: DataFrame, batch_id: int, ro
     # All events of the touched sessions lie on the batch's days or within the sessions' stored spans.
     spans = before.select("date", "last_date").distinct().select(F.explode(F.sequence("date", "last_date")).alias("date"))
     days = touched.select("date").union(spans).distinct()
-    rows = on_days(read_archive(spark, table_path(root, "archive")), days).join(keys, "session_id", "left_semi")
-    add_session_versions(sessions.sessions_table(rows), before, batch_id, table)
+    rows = on_days(read_archive(spark, table_path(root, "archive")), days)
+    add_session_versions(sessions_of(rows, keys), before, batch_id, table)
+    keys.unpersist()
     if measured:
         start_days = version_days(spark, table, schema, batch_id)
         starting = read_sessions(spark, table, schema, days=start_days)

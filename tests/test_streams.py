@@ -171,6 +171,24 @@ def test_choosing_days_of_a_table_does_not_shuffle_it(spark, golden_log, scratch
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_events_of_many_sessions_are_combined_before_they_are_shuffled(spark, scratch):
+    made = {"event_id": "concat('e', id)", "event_time": "timestamp '2024-01-01 10:00:00'", "event_type": "'page_visited'"}
+    made |= {"user_id": "'u'", "session_id": "concat('s', id % 4)"}
+    events = spark.range(0, 1000, 1, 2).selectExpr(*[f"{value} AS {name}" for name, value in made.items()])
+    events.write.parquet(f"{scratch}/events")
+    keys = spark.createDataFrame([("s0",), ("s1",), ("s2",)], "session_id STRING").persist()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ids were too many to send to all tasks
+    try:
+        found = metric_stream.sessions_of(spark.read.parquet(f"{scratch}/events"), keys)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Join LeftSemi") < plan.index("Aggregate")
+        assert {(r.session_id, r.page_views) for r in found.collect()} == {("s0", 250), ("s1", 250), ("s2", 250)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        keys.unpersist()
+
+
 def _records(spark, golden_log):
     encoded = topic.encode_topic_records(golden_log).withColumn("offset", F.monotonically_increasing_id())
     bad = spark.createDataFrame([(None, bytearray(b"\xff\xfe")), (None, bytearray(b'{"event_type": 5}'))], "key BINARY, value BINARY")
